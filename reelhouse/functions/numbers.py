@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelhouse.functions.text import trim_spaces
+
 # A plain decimal number: optional sign, digits, optional fraction.  \z anchors at the
 # very end, so a trailing line break does not pass.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _trimmed(text: Column) -> Column:
-    return F.trim(text)
+    return trim_spaces(text)
 
 
 def is_decimal_text(text: Column) -> Column:

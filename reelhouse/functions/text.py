@@ -22,6 +22,16 @@ WHITESPACE_CLASS = (
 _EDGES = rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+\z"
 
 
+# Space separators (Unicode category Zs): U+0020, U+00A0, U+1680, U+2000-U+200A,
+# U+202F, U+205F, U+3000.  "Trimming spaces" removes these, not tabs or line breaks.
+SPACE_CHARS = " \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u202f\u205f\u3000"
+
+
+def trim_spaces(text: Column) -> Column:
+    """Remove leading and trailing space characters (category Zs)."""
+    return F.btrim(text, F.lit(SPACE_CHARS))
+
+
 def strip_whitespace(text: Column) -> Column:
     """Remove leading and trailing Unicode whitespace."""
     return F.regexp_replace(text, _EDGES, "")

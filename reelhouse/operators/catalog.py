@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from reelhouse.functions.numbers import nan_to_null, to_double, to_int_truncated
 from reelhouse.functions.ratings import min_age
 
-VERSION_ORDER = [F.col("exported_at").desc(), F.col("source_file").desc()]
+def version_order() -> list[F.Column]:
+    """Newest export first; on equal times the greatest source_file first."""
+    return [F.col("exported_at").desc(), F.col("source_file").desc()]
 
 
 def latest_versions(records: DataFrame, key: str = "id") -> DataFrame:
     """Per key, the row of the newest export (ties: greatest source_file)."""
-    w = Window.partitionBy(key).orderBy(*VERSION_ORDER)
+    w = Window.partitionBy(key).orderBy(*version_order())
     return records.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
@@ -34,7 +36,7 @@ def latest_with_version_count(records: DataFrame, key: str = "id") -> DataFrame:
     Both windows share the same partitioning, so there is still a single shuffle.  A title
     has at most one version per export, which bounds the set collected per id.
     """
-    ordered = Window.partitionBy(key).orderBy(*VERSION_ORDER)
+    ordered = Window.partitionBy(key).orderBy(*version_order())
     whole = Window.partitionBy(key)
     return (
         records.withColumn("_rn", F.row_number().over(ordered))

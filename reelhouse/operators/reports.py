@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse.functions.lists import is_list_literal, parse_compact, parse_lenient, parse_words, token_set
 from reelhouse.functions.numbers import decade_of, to_decimal, year_to_date
@@ -278,3 +279,59 @@ def catalog_exploration(catalog: DataFrame) -> DataFrame:
         F.lit("genre_contains").alias("metric"), F.col("genre").alias("key"), F.col("n_titles").cast("double").alias("value")
     )
     return scalars.unionByName(by_type).unionByName(contains)
+
+
+# The three exported reports and the schema of each CSV dataset.
+REPORT_SCHEMAS = {
+    "titles_per_year": T.StructType(
+        [T.StructField("release_year", T.DateType()), T.StructField("n_titles", T.LongType())]
+    ),
+    "avg_score_by_type": T.StructType(
+        [T.StructField("type", T.StringType()), T.StructField("avg_imdb_score", T.DoubleType())]
+    ),
+    "genre_counts": T.StructType(
+        [T.StructField("genre", T.StringType()), T.StructField("n_titles", T.LongType())]
+    ),
+}
+
+
+def catalog_reports(catalog: DataFrame) -> dict[str, DataFrame]:
+    """Titles per year (sorted by year), mean score per type, and genre counts."""
+    per_year = count_by_year(catalog).select(F.col("release_date").alias("release_year"), "n_titles")
+    return {
+        "titles_per_year": per_year.orderBy(F.col("release_year").asc_nulls_first()),
+        "avg_score_by_type": avg_score_by_type(catalog),
+        "genre_counts": count_by_genre(catalog),
+    }
+
+
+def export_reports(catalog: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write each report as its own CSV dataset with a header; returns the paths.
+
+    The catalog is computed once per report write; each write replaces earlier output
+    of the same report only.
+    """
+    from reelhouse.sources.csv_files import write_csv
+
+    paths = {}
+    for name, df in catalog_reports(catalog).items():
+        paths[name] = f"{out_dir.rstrip('/')}/{name}"
+        write_csv(df, paths[name])
+    return paths
+
+
+def read_reports(spark, paths: dict[str, str]) -> DataFrame:
+    """The written reports as (report, group_key, value) rows, read back with schemas."""
+    from reelhouse.sources.csv_files import read_csv
+
+    parts = []
+    for name, path in paths.items():
+        schema = REPORT_SCHEMAS[name]
+        df = read_csv(spark, path, schema=schema)
+        key, value = schema.fieldNames()
+        key_col = F.date_format(key, "yyyy-MM-dd") if name == "titles_per_year" else F.col(key)
+        parts.append(df.select(F.lit(name).alias("report"), key_col.alias("group_key"), F.col(value).cast("double").alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

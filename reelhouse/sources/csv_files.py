@@ -36,7 +36,9 @@ def read_csv(
     ``multiLine`` defaults to true because descriptions may hold line breaks inside
     quotes; the empty string and NULL stay apart (``""`` versus an empty field).
     """
-    opts = dict(CSV_OPTIONS, multiLine="true", nullValue=None, emptyValue="")
+    # An unquoted empty field is NULL and a quoted "" the empty string; the null marker
+    # is set to a NUL character so that the empty string is not also read as NULL.
+    opts = dict(CSV_OPTIONS, multiLine="true", nullValue="\u0000", emptyValue="")
     opts.update(options)
     opts = {k: v for k, v in opts.items() if v is not None}
     reader = spark.read.options(**opts)
