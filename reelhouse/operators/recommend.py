@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import contains_any, contains_count
 from reelhouse.functions.numbers import expand_decades
+from reelhouse.functions.ratings import DEFAULT_MIN_AGE, DEFAULT_MIN_AGES
 from reelhouse.operators.filters import (
     filter_age,
     filter_countries,
@@ -47,6 +48,7 @@ from reelhouse.operators.filters import (
     filter_type,
 )
 from reelhouse.operators.ranking import top_k, top_k_per_group
+from reelhouse.session import materialize
 
 
 @dataclass(frozen=True)
@@ -117,15 +119,28 @@ def _clean_choices(arr: Column) -> Column:
     return F.when(F.size(cleaned) > 0, cleaned)
 
 
+def _age_cap(age: Column, mapping: dict[str, int] | None = None, default: int = DEFAULT_MIN_AGE) -> Column:
+    """The greatest minimum age a viewer of ``age`` may watch; -1 when none.
+
+    Viewers whose ages give the same cap see the same titles, so they can share a
+    signature.
+    """
+    levels = sorted(set((DEFAULT_MIN_AGES if mapping is None else mapping).values()) | {default}, reverse=True)
+    expr = None
+    for level in levels:
+        expr = (F.when if expr is None else expr.when)(age >= F.lit(level), F.lit(level))
+    return expr.otherwise(F.lit(-1))
+
+
 def profile_signatures(profiles: DataFrame, span: int = 10) -> DataFrame:
     """One row per profile_id with its normalised preference signature ``sig``.
 
-    Profiles with the same answers share a signature and are answered once.
+    Profiles with the same effective answers share a signature and are answered once.
     """
     one = profiles.dropDuplicates(["profile_id"])
     s_type = F.when(F.col("type") != "", F.col("type"))
     sig = F.struct(
-        F.col("age").alias("age"),
+        _age_cap(F.col("age")).alias("age"),
         s_type.alias("type"),
         F.when(s_type.isNotNull() & F.col("duration").isin("shorter", "longer"), F.col("duration")).alias("duration"),
         F.when(
@@ -157,62 +172,159 @@ def _mean_minutes_by_type(catalog: DataFrame, sigs: DataFrame) -> DataFrame:
     )
 
 
-def _common_predicate(sig: str = "sig") -> Column:
-    """Every filter but the decades one, for a catalog row against a signature."""
+def _sig(name: str) -> Column:
+    return F.col(f"sig.{name}")
 
-    def s(name: str) -> Column:
-        return F.col(f"{sig}.{name}")
 
+def _base_predicate() -> Column:
+    """Age, type and duration filters of a signature against a catalog row."""
     m = F.col("m")
     duration_ok = (
-        s("duration").isNull()
-        | ((s("duration") == "shorter") & (F.col("minutes") < m - 1))
-        | ((s("duration") == "longer") & (F.col("minutes") > m + 1))
+        _sig("duration").isNull()
+        | ((_sig("duration") == "shorter") & (F.col("minutes") < m - 1))
+        | ((_sig("duration") == "longer") & (F.col("minutes") > m + 1))
     )
     return (
-        (F.col("min_age") <= s("age"))
-        & (s("type").isNull() | F.col("type").contains(s("type")))
+        (F.col("min_age") <= _sig("age"))
+        & (_sig("type").isNull() | F.col("type").contains(_sig("type")))
         & duration_ok
-        & (s("countries").isNull() | F.exists(s("countries"), lambda c: F.col("production_countries").contains(c)))
-        & (s("genres").isNull() | F.exists(s("genres"), lambda g: F.col("genres").contains(g)))
     )
 
 
-def matched_pairs(catalog: DataFrame, signatures: DataFrame) -> DataFrame:
-    """(signature, title) pairs where the title passes every filter of the signature."""
-    sigs = signatures.select("sig").distinct()
-    means = _mean_minutes_by_type(catalog, sigs)
-    sigs = sigs.join(means, F.col("sig.type") == F.col("choice"), "left").drop("choice")
-    titles = catalog.select(
-        "id", "type", "minutes", "year", "min_age", "score", "production_countries", "genres"
+def _set_bridge(sigs: DataFrame, choices: str, titles: DataFrame, text_col: str) -> DataFrame:
+    """(choice set, list text, hits) for every chosen set and catalog text sharing a match.
+
+    ``hits`` is how many of the set's choices the text contains.  It is built from
+    distinct values only: chosen tokens against distinct texts (a small non-equi join
+    bounded by the vocabularies), then an equi-join back to the sets and a count, so no
+    profile is ever compared with every title.
+    """
+    sets = sigs.where(_sig(choices).isNotNull()).select(_sig(choices).alias("_set")).distinct()
+    set_tokens = sets.select("_set", F.explode("_set").alias("_tok"))
+    tokens = set_tokens.select("_tok").distinct()
+    texts = titles.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("_text")).distinct()
+    token_texts = tokens.join(texts, F.col("_text").contains(F.col("_tok")))
+    return set_tokens.join(token_texts, "_tok").groupBy("_set", "_text").agg(F.count(F.lit(1)).alias("_hits"))
+
+
+def prepare(catalog: DataFrame, profiles: DataFrame, span: int = 10) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Materialised inputs of the batch recommender: titles, signatures, profiles.
+
+    Returns ``titles`` (the catalog columns the filters need), ``sigs`` (one row per
+    distinct signature with a unique ``sig_id`` and the mean runtime ``m`` of its type)
+    and ``signed`` (``profile_id, sig_id``).  They feed several joins, so each is written
+    once to the shared folder: the newest-version window and the profile
+    de-duplication run a single time, and the planner sees the real table sizes.
+    """
+    titles = materialize(
+        catalog.select("id", "type", "minutes", "year", "min_age", "score", "production_countries", "genres"),
+        "recommend-titles",
+    )
+    signed = materialize(profile_signatures(profiles, span), "recommend-profiles")
+    distinct_sigs = signed.select("sig").distinct()
+    means = _mean_minutes_by_type(titles, distinct_sigs)
+    sigs = materialize(
+        distinct_sigs.join(means, _sig("type") == F.col("choice"), "left")
+        .drop("choice")
+        .withColumn("sig_id", F.monotonically_increasing_id()),
+        "recommend-signatures",
+    )
+    # The one join on the full signature; everything after uses the compact id.
+    signed_ids = signed.join(sigs.select("sig", "sig_id"), "sig").select("profile_id", "sig_id")
+    return titles, sigs, signed_ids
+
+
+def matched_pairs(titles: DataFrame, sigs: DataFrame) -> DataFrame:
+    """(signature, title) pairs where the title passes every filter of the signature.
+
+    Substring choices are resolved through bridges of (choice set, list text) matches,
+    so every join below is on an equality key:
+
+    * signatures with genres join the genre bridge on their genre set, then the titles
+      on genre text (``nb_genre`` is the bridge's hit count); with countries too, the
+      pair must also appear in the country bridge;
+    * else with countries: the country bridge, then titles on country text;
+    * else with decades: titles on release year (signatures expanded to their years);
+    * else (age, type and duration only): a non-equi join with the few such
+      signatures, which AQE broadcasts when they are small.
+
+    Age, type, duration and decade tests are plain column comparisons on the joined rows.
+    """
+    genre_bridge = materialize(
+        _set_bridge(sigs, "genres", titles, "genres").select(
+            F.col("_set").alias("_gset"), F.col("_text").alias("_gtext"), F.col("_hits").alias("nb_genre")
+        ),
+        "recommend-genre-bridge",
+    )
+    country_bridge = materialize(
+        _set_bridge(sigs, "countries", titles, "production_countries").select(
+            F.col("_set").alias("_cset"), F.col("_text").alias("_ctext")
+        ),
+        "recommend-country-bridge",
+    )
+    has_genres = _sig("genres").isNotNull()
+    has_countries = _sig("countries").isNotNull()
+    has_years = _sig("years").isNotNull()
+    in_years = ~has_years | F.array_contains(_sig("years"), F.col("year"))
+    keep = _base_predicate() & in_years
+
+    by_genre = (
+        sigs.where(has_genres)
+        .join(genre_bridge, _sig("genres") == F.col("_gset"))
+        .join(titles, F.col("genres") == F.col("_gtext"))
+        .where(keep)
+        .join(
+            country_bridge,
+            (_sig("countries") == F.col("_cset")) & (F.col("production_countries") == F.col("_ctext")),
+            "left",
+        )
+        .where(~has_countries | F.col("_cset").isNotNull())
+        .drop("_gset", "_gtext", "_cset", "_ctext")
+    )
+    by_country = (
+        sigs.where(~has_genres & has_countries)
+        .join(country_bridge, _sig("countries") == F.col("_cset"))
+        .join(titles, F.col("production_countries") == F.col("_ctext"))
+        .where(keep)
+        .drop("_cset", "_ctext")
+        .withColumn("nb_genre", F.lit(0))
+    )
+    by_year = (
+        sigs.where(~has_genres & ~has_countries & has_years)
+        .select("*", F.explode(_sig("years")).alias("_year"))
+        .join(titles, F.col("year") == F.col("_year"))
+        .where(_base_predicate())
+        .drop("_year")
+        .withColumn("nb_genre", F.lit(0))
+    )
+    plain = (
+        sigs.where(~has_genres & ~has_countries & ~has_years)
+        .join(titles, _base_predicate())
+        .withColumn("nb_genre", F.lit(0))
     )
-    with_years = sigs.where(F.col("sig.years").isNotNull()).select("*", F.explode("sig.years").alias("_year"))
-    by_year = titles.join(with_years, (F.col("year") == F.col("_year")) & _common_predicate()).drop("_year")
-    without_years = sigs.where(F.col("sig.years").isNull())
-    any_year = titles.join(without_years, _common_predicate())
-    pairs = by_year.unionByName(any_year)
-    nb_genre = F.when(F.col("sig.genres").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("sig.genres", lambda g: F.col("genres").contains(g)))
+    pairs = (
+        by_genre.unionByName(by_country)
+        .unionByName(by_year)
+        .unionByName(plain)
     )
-    return pairs.withColumn("nb_genre", nb_genre.cast("int"))
+    return pairs.withColumn("nb_genre", F.col("nb_genre").cast("int"))
 
 
 def recommend_batch(catalog: DataFrame, profiles: DataFrame, k: int = 10, span: int = 10) -> DataFrame:
     """Up to ``k`` titles per profile: ``profile_id, rank, id, nb_genre, imdb_score``."""
-    signed = profile_signatures(profiles, span)
-    pairs = matched_pairs(catalog, signed)
-    by_score = F.col("sig.genres").isNotNull() | F.col("sig.popular")
-    ranked = top_k_per_group(pairs, ["sig"], ranking_order(by_score), k).select(
-        "sig", F.col("rank").cast("int").alias("rank"), "id", "nb_genre", F.col("score").alias("imdb_score")
+    titles, sigs, signed = prepare(catalog, profiles, span)
+    pairs = matched_pairs(titles, sigs).withColumn("_by_score", _sig("genres").isNotNull() | _sig("popular"))
+    ranked = top_k_per_group(pairs, ["sig_id"], ranking_order(F.col("_by_score")), k).select(
+        "sig_id", F.col("rank").cast("int").alias("rank"), "id", "nb_genre", F.col("score").alias("imdb_score")
     )
-    return signed.join(ranked, "sig").select("profile_id", "rank", "id", "nb_genre", "imdb_score")
+    return signed.join(ranked, "sig_id").select("profile_id", "rank", "id", "nb_genre", "imdb_score")
 
 
 def candidate_counts(catalog: DataFrame, profiles: DataFrame, span: int = 10) -> DataFrame:
     """Per profile, how many titles pass all its filters (0 when none)."""
-    signed = profile_signatures(profiles, span)
-    counts = matched_pairs(catalog, signed).groupBy("sig").agg(F.count(F.lit(1)).alias("n_candidates"))
-    return signed.join(counts, "sig", "left").select(
+    titles, sigs, signed = prepare(catalog, profiles, span)
+    counts = matched_pairs(titles, sigs).groupBy("sig_id").agg(F.count(F.lit(1)).alias("n_candidates"))
+    return signed.join(counts, "sig_id", "left").select(
         "profile_id", F.coalesce(F.col("n_candidates"), F.lit(0)).cast("bigint").alias("n_candidates")
     )
 

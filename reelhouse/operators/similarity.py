@@ -2,68 +2,87 @@
 
 Comparing every title with every other title, or every pair of titles sharing a genre,
 grows with the square of the catalog and of its biggest genre.  This job works on
-*distinct genre sets* instead, which the genre vocabulary bounds:
+*distinct genre sets* instead, which the genre vocabulary bounds, not the catalog size:
 
-1. each title's set is its distinct lenient genre elements, '' excluded, sorted;
+1. each title's set is its distinct lenient genre elements, '' excluded; distinct sets
+   get a numeric id and are written once to the shared folder;
 2. per set, only its best six titles (score desc, nulls last, id) can ever be chosen
    (six, because a title may have to skip itself);
-3. pairs of distinct sets that share a genre are found with an equi-join on genre, and
-   their similarity is |A ∩ B| / |A ∪ B|;
-4. per set A, the six best candidates over all sets B are kept, ordered by similarity,
-   score and id, as a short array;
-5. every title takes its set's array, drops itself and keeps the first five.
+3. set pairs sharing a genre come from an equi-join on genre; the number of joined rows
+   per pair is the size of the intersection, and |A ∪ B| = |A| + |B| - |A ∩ B|;
+4. per set A, candidate sets B are taken in falling similarity until they hold six
+   titles (ties at the boundary kept), and only those sets' best titles are ranked;
+5. every title takes its set's six best candidates, drops itself and keeps five.
 
-Step 5 is a join on the set key; a set held by a third of all titles is a skewed key,
-which AQE splits.  Each title's output is bounded by five rows.
+Step 5 joins titles to a table with one short row per set; a set held by a third of all
+titles is a skewed key there, which AQE splits.  Each title's output is five rows at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import parse_lenient, token_set
 from reelhouse.operators.ranking import top_k_per_group
-
-PER_SET = 6
+from reelhouse.session import materialize
 
 
 def genre_sets(catalog: DataFrame) -> DataFrame:
-    """``id, score, gset`` for titles with a non-empty genre set."""
+    """``id, score, gset`` for titles with a non-empty genre set (sorted, distinct)."""
     gset = F.array_sort(token_set(parse_lenient(F.col("genres"))))
     return catalog.select("id", "score", gset.alias("gset")).where(F.size("gset") > 0)
 
 
 def similar_titles(catalog: DataFrame, k: int = 5) -> DataFrame:
     """``id, rank, other_id, similarity`` for the ``k`` most similar other titles."""
+    need = k + 1
     titles = genre_sets(catalog)
-    best = top_k_per_group(titles, ["gset"], [F.col("score").desc_nulls_last(), F.col("id")], k + 1, "_r").select(
-        F.col("gset").alias("b_set"), F.col("id").alias("other_id"), F.col("score").alias("other_score")
+    sets = materialize(
+        titles.groupBy("gset")
+        .agg(F.count(F.lit(1)).alias("n_titles"))
+        .select("gset", F.size("gset").alias("set_size"), "n_titles", F.monotonically_increasing_id().alias("set_id")),
+        "similar-sets",
+    )
+    titles = materialize(titles.join(sets.select("gset", "set_id"), "gset").select("id", "score", "set_id"), "similar-titles")
+
+    best = top_k_per_group(titles, ["set_id"], [F.col("score").desc_nulls_last(), F.col("id")], need, "_r").select(
+        F.col("set_id").alias("b_id"), F.col("id").alias("other_id"), F.col("score").alias("other_score")
+    )
+    members = sets.select("set_id", F.explode("gset").alias("genre"))
+    a = members.select(F.col("set_id").alias("a_id"), "genre")
+    b = members.select(F.col("set_id").alias("b_id"), "genre")
+    sizes_a = sets.select(F.col("set_id").alias("a_id"), F.col("set_size").alias("a_size"))
+    sizes_b = sets.select(
+        F.col("set_id").alias("b_id"), F.col("set_size").alias("b_size"), F.least("n_titles", F.lit(need)).alias("b_take")
     )
-    sets = titles.select("gset").distinct()
-    by_genre = sets.select("gset", F.explode("gset").alias("genre"))
     pairs = (
-        by_genre.alias("a")
-        .join(by_genre.alias("b"), "genre")
-        .select(F.col("a.gset").alias("a_set"), F.col("b.gset").alias("b_set"))
-        .distinct()
+        a.join(b, "genre")
+        .groupBy("a_id", "b_id")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .join(sizes_a, "a_id")
+        .join(sizes_b, "b_id")
         .withColumn(
             "similarity",
-            F.size(F.array_intersect("a_set", "b_set")).cast("double")
-            / F.size(F.array_union("a_set", "b_set")).cast("double"),
+            F.col("shared").cast("double") / (F.col("a_size") + F.col("b_size") - F.col("shared")).cast("double"),
         )
     )
+    by_sim = Window.partitionBy("a_id").orderBy(F.col("similarity").desc(), F.col("b_id"))
+    before = F.sum("b_take").over(by_sim.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = pairs.withColumn("_before", F.coalesce(before, F.lit(0)))
+    threshold = F.min(F.when(F.col("_before") < need, F.col("similarity"))).over(Window.partitionBy("a_id"))
+    useful = flagged.withColumn("_thr", threshold).where(F.col("similarity") >= F.col("_thr"))
     ranked = top_k_per_group(
-        pairs.join(best, "b_set"),
-        ["a_set"],
+        useful.join(best, "b_id"),
+        ["a_id"],
         [F.col("similarity").desc(), F.col("other_score").desc_nulls_last(), F.col("other_id")],
-        k + 1,
+        need,
         "_r",
     )
-    per_set = ranked.groupBy("a_set").agg(
+    per_set = ranked.groupBy("a_id").agg(
         F.array_sort(F.collect_list(F.struct("_r", "other_id", "similarity"))).alias("cands")
     )
-    joined = titles.join(per_set, titles["gset"] == per_set["a_set"])
+    joined = titles.join(per_set, titles["set_id"] == per_set["a_id"])
     others = F.slice(F.filter("cands", lambda c: c["other_id"] != F.col("id")), 1, k)
     return joined.select("id", F.posexplode(others).alias("pos", "c")).select(
         "id",

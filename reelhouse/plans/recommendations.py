@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.numbers import expand_decades
 from reelhouse.operators.recommend import Preferences, candidate_counts, recommend, recommend_batch
 from reelhouse.plans.common import load_catalog
+from reelhouse.plans.reference_sql import FEATURES
 from reelhouse.sources.tables import read_viewer_profiles
 
 # The flagship viewer: an 18-year-old wanting action or drama movies from the US or
@@ -76,3 +77,92 @@ def profile_decade_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each profile's chosen decades as the distinct, ascending years they cover."""
     profiles = read_viewer_profiles(spark, base_dir).dropDuplicates(["profile_id"])
     return profiles.select("profile_id", expand_decades(F.col("decades")).alias("years"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL
+
+_W = f"WITH {FEATURES}"
+
+
+def _single_viewer_sql(where: str, nb_genre: str, order: str, cols: str, mean_type: str | None = None) -> str:
+    mean = ""
+    if mean_type:
+        mean = f", m AS (SELECT CAST(trunc(avg(minutes)) AS INTEGER) AS m FROM feat WHERE contains(type, '{mean_type}')) "
+    source = "feat, m" if mean_type else "feat"
+    return f"""{_W}{mean}
+SELECT {cols} FROM (
+  SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, id, title, description,
+         CAST({nb_genre} AS INTEGER) AS nb_genre, score AS imdb_score
+  FROM {source} WHERE {where}) WHERE rank <= 10"""
+
+
+_ACTION_DRAMA = "(CASE WHEN contains(genres, 'action') THEN 1 ELSE 0 END + CASE WHEN contains(genres, 'drama') THEN 1 ELSE 0 END)"
+_RANKED_COLS = "rank, id, title, nb_genre, imdb_score"
+
+RECOMMEND_TITLES_SQL = _single_viewer_sql(
+    "min_age <= 18 AND contains(type, 'MOVIE') AND year BETWEEN 1990 AND 2009 "
+    "AND (contains(production_countries, 'US') OR contains(production_countries, 'FR')) "
+    "AND (contains(genres, 'action') OR contains(genres, 'drama'))",
+    _ACTION_DRAMA,
+    f"{_ACTION_DRAMA} DESC, score DESC NULLS LAST, id",
+    "rank, id, title, description, nb_genre, imdb_score",
+)
+RECOMMEND_POPULAR_SQL = _single_viewer_sql("min_age <= 30", "0", "score DESC NULLS LAST, id", _RANKED_COLS)
+RECOMMEND_UNRANKED_SQL = _single_viewer_sql("min_age <= 30", "0", "id", _RANKED_COLS)
+RECOMMEND_SHORTER_SHOWS_SQL = _single_viewer_sql(
+    "min_age <= 13 AND contains(type, 'SHOW') AND minutes < m - 1", "0", "score DESC NULLS LAST, id", _RANKED_COLS, "SHOW"
+)
+RECOMMEND_LONGER_MUSIC_SQL = _single_viewer_sql(
+    "min_age <= 19 AND contains(type, 'MOVIE') AND minutes > m + 1 AND contains(genres, 'music')",
+    "1",
+    "score DESC NULLS LAST, id",
+    _RANKED_COLS,
+    "MOVIE",
+)
+
+_PROFILE_PAIRS = f"""{_W},
+p AS (SELECT DISTINCT ON (profile_id) * FROM viewer_profiles),
+ps AS (
+  SELECT profile_id, age, nullif(type, '') AS t,
+         CASE WHEN nullif(type, '') IS NOT NULL AND duration IN ('shorter', 'longer') THEN duration END AS dur,
+         list_filter(decades, lambda d: d IS NOT NULL) AS decs,
+         list_distinct(list_filter(countries, lambda c: c IS NOT NULL)) AS cs,
+         list_distinct(list_filter(genres, lambda g: g IS NOT NULL)) AS gs,
+         coalesce(popular, true) AS pop
+  FROM p
+),
+m AS (
+  SELECT c.t, CAST(trunc(avg(f.minutes)) AS INTEGER) AS m
+  FROM (SELECT DISTINCT t FROM ps WHERE t IS NOT NULL) c LEFT JOIN feat f ON contains(f.type, c.t)
+  GROUP BY c.t
+),
+pairs AS (
+  SELECT ps.profile_id, f.id, f.score,
+         CASE WHEN gs IS NULL OR len(gs) = 0 THEN 0
+              ELSE len(list_filter(gs, lambda g: contains(f.genres, g))) END AS nb_genre,
+         (gs IS NOT NULL AND len(gs) > 0) OR pop AS by_score
+  FROM ps JOIN feat f ON f.min_age <= ps.age
+  LEFT JOIN m ON m.t = ps.t
+  WHERE (ps.t IS NULL OR contains(f.type, ps.t))
+    AND (ps.dur IS NULL OR (ps.dur = 'shorter' AND f.minutes < m.m - 1) OR (ps.dur = 'longer' AND f.minutes > m.m + 1))
+    AND (decs IS NULL OR len(decs) = 0 OR len(list_filter(decs, lambda d: f.year BETWEEN d AND d + 9)) > 0)
+    AND (cs IS NULL OR len(cs) = 0 OR len(list_filter(cs, lambda c: contains(f.production_countries, c))) > 0)
+    AND (gs IS NULL OR len(gs) = 0 OR len(list_filter(gs, lambda g: contains(f.genres, g))) > 0)
+)"""
+
+RECOMMEND_FOR_PROFILES_SQL = f"""{_PROFILE_PAIRS}
+SELECT profile_id, rank, id, nb_genre, imdb_score FROM (
+  SELECT profile_id, id, CAST(nb_genre AS INTEGER) AS nb_genre, score AS imdb_score,
+         CAST(row_number() OVER (PARTITION BY profile_id
+              ORDER BY nb_genre DESC, CASE WHEN by_score THEN score END DESC NULLS LAST, id) AS INTEGER) AS rank
+  FROM pairs) WHERE rank <= 10"""
+RECOMMEND_PROFILE_STREAM_SQL = RECOMMEND_FOR_PROFILES_SQL
+PROFILE_CANDIDATE_COUNTS_SQL = f"""{_PROFILE_PAIRS}
+SELECT p.profile_id, CAST(count(pairs.id) AS BIGINT) AS n_candidates
+FROM (SELECT DISTINCT profile_id FROM viewer_profiles) p LEFT JOIN pairs USING (profile_id)
+GROUP BY p.profile_id"""
+PROFILE_DECADE_YEARS_SQL = """
+SELECT profile_id, CAST(list_sort(list_distinct(flatten(list_transform(list_filter(decades, lambda d: d IS NOT NULL),
+                                  lambda d: generate_series(d, d + 9))))) AS INTEGER[]) AS years
+FROM (SELECT DISTINCT ON (profile_id) * FROM viewer_profiles)"""

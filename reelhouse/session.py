@@ -36,3 +36,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{work_dir(spark)}/reelhouse/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, job: str):
+    """Write ``df`` as a Parquet table in a fresh run folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, survives the loss of executors, and
+    unlike a checkpoint gives the optimizer the table's real size, so small
+    intermediate tables are broadcast instead of shuffled.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

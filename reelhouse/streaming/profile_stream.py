@@ -40,4 +40,4 @@ def start_profile_answers(
 
 
 def read_answers(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(ANSWERS_SCHEMA).parquet(f"{table_dir}/answers")
+    return spark.read.schema(ANSWERS_SCHEMA).parquet(f"{table_dir}/answers").select(*ANSWERS_SCHEMA.fieldNames())
