@@ -42,7 +42,8 @@ def title_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (exact forms; the sketch jobs are checked against them with tolerance)
+# Reference SQL.  The EXACT_* statements give the exact answers the sketch jobs estimate;
+# tests check the estimates against them within the allowed error.
 
 _W = f"WITH {FEATURES}"
 
@@ -63,14 +64,14 @@ SELECT id, rank, other_id, similarity FROM (
   SELECT id, other_id, similarity,
          CAST(row_number() OVER (PARTITION BY id ORDER BY similarity DESC, other_score DESC NULLS LAST, other_id) AS INTEGER) AS rank
   FROM pairs) WHERE rank <= 5"""
-APPROX_DISTINCT_TITLES_BY_COUNTRY_SQL = """
+EXACT_DISTINCT_TITLES_BY_COUNTRY_SQL = """
 SELECT country, count(DISTINCT id) AS n_ids FROM (
   SELECT id, unnest(string_split(translate(production_countries, '[]'' ', ''), ',')) AS country
   FROM title_records WHERE starts_with(production_countries, '[') AND ends_with(production_countries, ']'))
 WHERE country <> '' GROUP BY country"""
-APPROX_SCORE_QUANTILES_BY_TYPE_SQL = f"""{_W}
+EXACT_SCORE_QUANTILES_BY_TYPE_SQL = f"""{_W}
 SELECT type, quantile_disc(score, 0.5) AS p50_score, quantile_disc(score, 0.9) AS p90_score
 FROM feat WHERE score IS NOT NULL GROUP BY type"""
-APPROX_MEDIAN_RUNTIME_BY_GENRE_SQL = f"""{_W},
+EXACT_MEDIAN_RUNTIME_BY_GENRE_SQL = f"""{_W},
 e AS (SELECT DISTINCT id, minutes, unnest({lenient('genres')}) AS genre FROM feat)
 SELECT genre, CAST(quantile_disc(minutes, 0.5) AS INTEGER) AS median_minutes FROM e WHERE minutes IS NOT NULL GROUP BY genre"""
