@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import parse_lenient
 from reelhouse.operators.reports import country_tokens_of
+from reelhouse.session import materialize
 
 # Relative accuracy: HLL++ standard error, and 1/accuracy rank error for quantiles.
 DISTINCT_RSD = 0.01
@@ -89,6 +90,9 @@ def cluster_titles(catalog: DataFrame, k: int = 8, seed: int = 7, max_iter: int
         ),
         F.coalesce(F.array_distinct(parse_lenient(F.col("genres"))), F.array().cast("array<string>")).alias("genre_bag"),
     )
+    # The features feed several passes (means, scaler, vocabulary, every k-means
+    # iteration), so they are written once to the shared folder.
+    base = materialize(base, "cluster-features")
     means = base.agg(*[F.avg(c).alias(c) for c in numeric])
     filled = base.select(
         "id",

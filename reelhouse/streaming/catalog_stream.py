@@ -49,6 +49,11 @@ def compact_catalog(spark: SparkSession, table_dir: str, out_dir: str) -> str:
     return out_dir
 
 
+def utc_day(ts: F.Column) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
 DAILY_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("export_day", T.DateType()),
@@ -64,7 +69,7 @@ def start_daily_type_counts(spark: SparkSession, base_dir: str, table_dir: str,
     counts = (
         records.select("id", "source_file", "type", "exported_at")
         .dropDuplicates(["id", "source_file"])
-        .groupBy(F.to_date("exported_at").alias("export_day"), "type")
+        .groupBy(utc_day(F.col("exported_at")).alias("export_day"), "type")
         .agg(F.count(F.lit(1)).alias("n_versions"))
     )
 
