@@ -335,3 +335,25 @@ def read_reports(spark, paths: dict[str, str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def score_histogram_by_type(catalog: DataFrame, width: float = 0.5) -> DataFrame:
+    """Titles per score bucket of ``width`` points and type; unknown scores excluded.
+
+    ``bucket`` is the bucket's lower edge, ``floor(score / width) * width``.
+    """
+    bucket = F.floor(F.col("score") / F.lit(width)) * F.lit(width)
+    return (
+        catalog.where(F.col("score").isNotNull())
+        .groupBy("type", bucket.cast("double").alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("n_titles"))
+    )
+
+
+def genre_score_by_decade(catalog: DataFrame) -> DataFrame:
+    """Titles and mean score per exact genre element and release decade (known years)."""
+    return (
+        genre_elements(catalog.where(F.col("year").isNotNull()), "year", "score", distinct=True)
+        .groupBy("genre", decade_of(F.col("year")).alias("decade"))
+        .agg(F.count(F.lit(1)).alias("n_titles"), F.avg("score").alias("avg_imdb_score"))
+    )

@@ -208,3 +208,23 @@ TOP_TITLES_PER_DECADE_SQL = f"""{_W},
 d AS (SELECT id, score, year - ((year % 10) + 10) % 10 AS decade FROM feat WHERE year IS NOT NULL)
 SELECT * FROM (SELECT decade, CAST(row_number() OVER (PARTITION BY decade ORDER BY score DESC NULLS LAST, id) AS INTEGER) AS rank,
                       id, score AS imdb_score FROM d) WHERE rank <= 10"""
+
+
+def top_titles_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best-scored titles per production-country token (well-formed lists).
+
+    One country may be on a third of all titles; the partial top-k on every task keeps
+    that group from landing whole in one task.
+    """
+    from reelhouse.operators.reports import country_tokens_of
+
+    catalog = load_catalog(spark, base_dir)
+    per_country = catalog.select("id", "score", F.explode(country_tokens_of(F.col("production_countries"))).alias("country"))
+    top = ranking.top_k_per_group(per_country, ["country"], ranking.score_order(), 10)
+    return top.select("country", F.col("rank").cast("int").alias("rank"), "id", F.col("score").alias("imdb_score"))
+
+
+TOP_TITLES_PER_COUNTRY_SQL = f"""{_W},
+c AS (SELECT DISTINCT id, score, unnest({compact('production_countries')}) AS country FROM feat)
+SELECT * FROM (SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY score DESC NULLS LAST, id) AS INTEGER) AS rank,
+                      id, score AS imdb_score FROM c WHERE country <> '') WHERE rank <= 10"""

@@ -213,3 +213,22 @@ SELECT 'titles_per_year' AS report,
        CAST(count(*) AS DOUBLE) AS value FROM feat GROUP BY 2
 UNION ALL SELECT 'avg_score_by_type', type, avg(score) FROM feat GROUP BY type
 UNION ALL SELECT 'genre_counts', genre, CAST(count(*) AS DOUBLE) FROM ({_ELEMENTS}) GROUP BY genre"""
+
+
+def score_histogram_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles per half-point IMDb score bucket and type."""
+    return reports.score_histogram_by_type(load_catalog(spark, base_dir), 0.5)
+
+
+def genre_score_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles and mean IMDb score per exact genre element and release decade."""
+    return reports.genre_score_by_decade(load_catalog(spark, base_dir))
+
+
+SCORE_HISTOGRAM_BY_TYPE_SQL = f"""{_W}
+SELECT type, CAST(floor(score / 0.5) * 0.5 AS DOUBLE) AS bucket, count(*) AS n_titles
+FROM feat WHERE score IS NOT NULL GROUP BY 1, 2"""
+GENRE_SCORE_BY_DECADE_SQL = f"""{_W},
+e AS (SELECT DISTINCT id, score, year, unnest({lenient('genres')}) AS genre FROM feat WHERE year IS NOT NULL)
+SELECT genre, year - ((year % 10) + 10) % 10 AS decade, count(*) AS n_titles, avg(score) AS avg_imdb_score
+FROM e GROUP BY 1, 2"""
