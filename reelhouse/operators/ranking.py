@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.session import materialize
+
 
 def score_order() -> list[Column]:
     """Best score first, unknown scores last, then id."""
@@ -39,13 +41,15 @@ def top_k_per_group(
 def with_global_position(df: DataFrame, order: Sequence[Column], col: str = "position") -> DataFrame:
     """Add a 1-based position in a total ``order`` (which must have no ties).
 
-    The range exchange is shared by both uses of ``ranged`` (exchange reuse), and the
-    sort is total, so the partition-local numbering is the same in both branches.
+    Rows are range-partitioned and sorted, tagged with their partition and local index,
+    and written once to the shared folder; the per-partition counts and the final
+    numbering both read that one copy, so they always agree.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).select(
-        "*",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
+    ranged = materialize(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")),
+        "global-position",
     )
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
