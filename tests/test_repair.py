@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.operators import repair
@@ -110,14 +112,28 @@ def _write_split(folder: str, sf_dir: str, parts: int) -> None:
         pq.write_table(pa.Table.from_pandas(chunk, preserve_index=False), os.path.join(folder, f"export_lines_{p:03d}.parquet"))
 
 
-def test_ingest_stream_equals_batch_repair(spark, sf001, tmp_path):
-    source = tmp_path / "source"
+@pytest.mark.parametrize("parts,per_trigger", [(4, 2), (9, 1)])
+def test_ingest_stream_equals_batch_repair(spark, sf001, tmp_path, parts, per_trigger):
+    staging, source = tmp_path / "staging", tmp_path / "source"
+    staging.mkdir()
     source.mkdir()
-    _write_split(str(source), sf001, 4)
+    _write_split(str(staging), sf001, parts)
+    files = sorted(os.listdir(staging))
     table = str(tmp_path / "table")
     checkpoint = str(tmp_path / "checkpoint")
-    # Two files per micro-batch, then a restart on the same checkpoint with nothing new.
-    export_stream.start_export_ingest(spark, str(source), table, checkpoint, max_files_per_trigger=2)
-    export_stream.start_export_ingest(spark, str(source), table, checkpoint, max_files_per_trigger=2)
+    # The first files arrive, the stream stops; the rest arrive and it resumes from its
+    # checkpoint; a last restart finds nothing new.
+    # Files are picked up in modification-time order, so each gets its own second.
+    def arrive(names):
+        for name in names:
+            shutil.copy(staging / name, source / name)
+            stamp = 1_700_000_000 + files.index(name)
+            os.utime(source / name, (stamp, stamp))
+
+    arrive(files[: len(files) // 2])
+    export_stream.start_export_ingest(spark, str(source), table, checkpoint, max_files_per_trigger=per_trigger)
+    arrive(files[len(files) // 2 :])
+    export_stream.start_export_ingest(spark, str(source), table, checkpoint, max_files_per_trigger=per_trigger)
+    export_stream.start_export_ingest(spark, str(source), table, checkpoint, max_files_per_trigger=per_trigger)
     streamed = export_stream.read_repaired(spark, table)
     assert_same(streamed, sf001, export_repair.REPAIR_EXPORT_FILES_SQL)
