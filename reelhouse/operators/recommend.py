@@ -36,7 +36,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.lists import contains_any, contains_count
+from reelhouse.functions.lists import contains_count
 from reelhouse.functions.numbers import expand_decades
 from reelhouse.functions.ratings import DEFAULT_MIN_AGE, DEFAULT_MIN_AGES
 from reelhouse.operators.filters import (
@@ -348,5 +348,5 @@ __all__ = [
     "candidate_counts",
     "profile_signatures",
     "matched_pairs",
-    "contains_any",
+    "prepare",
 ]

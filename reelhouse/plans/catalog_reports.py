@@ -8,7 +8,6 @@ DuckDB SQL over the raw table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.operators import reports
 from reelhouse.plans.common import load_catalog

@@ -61,11 +61,21 @@ def write_csv(df: DataFrame, path: str, **options: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read UTF-8 text files as ``(file_name, line)`` rows, one per line."""
+    """Read UTF-8 text files as ``(file_name, line_no, line)`` rows, one per line.
+
+    Files are split across tasks like any text source.  ``line_no`` ascends with the
+    line's position in its file (with gaps): it is the byte offset where the line's
+    split starts plus the line's index inside its task.  Every line takes at least one
+    byte, so a split's numbers stay below the next split's offset.  Lines end at LF,
+    CR LF or CR, and a byte-order mark at the start of a file is dropped.
+    """
     from pyspark.sql import functions as F
 
+    local_index = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
+        F.col("_metadata.file_path").alias("file_name"),
+        (F.col("_metadata.file_block_start") + local_index).alias("line_no"),
+        F.col("value").alias("line"),
     )
 
 
@@ -75,7 +85,8 @@ def write_lines(df: DataFrame, path: str, column: str = "value", partition_by: s
     Only the folders of keys present in ``df`` are replaced (dynamic partition
     overwrite), so writing some files leaves the others untouched.
     """
-    writer = df.select(*( [partition_by] if partition_by else []), column).write.mode("overwrite")
+    cols = [partition_by, column] if partition_by else [column]
+    writer = df.select(*cols).write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
     writer.text(path)

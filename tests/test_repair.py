@@ -137,3 +137,41 @@ def test_ingest_stream_equals_batch_repair(spark, sf001, tmp_path, parts, per_tr
     export_stream.start_export_ingest(spark, str(source), table, checkpoint, max_files_per_trigger=per_trigger)
     streamed = export_stream.read_repaired(spark, table)
     assert_same(streamed, sf001, export_repair.REPAIR_EXPORT_FILES_SQL)
+
+
+def test_read_lines_then_repair_with_tiny_splits(spark, tmp_path):
+    # Made-up export files written as text; tiny splits put one file in many tasks.
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    long_a = FILE_A + [f"tm{100 + i},Title {i},\"part one" for i in range(40) for _ in (0,)]
+    body = []
+    for i, line in enumerate(long_a):
+        body.append(line)
+        if line.startswith("tm1") and "part one" in line:
+            body.append(f"  part two of {i}\"")
+    (folder / "a.csv").write_text("\n".join(body) + "\n", encoding="utf-8")
+    # The text reader ends lines at CR LF, so the lines come back without their CR.
+    plain_b = [line.rstrip("\r") for line in FILE_B]
+    (folder / "b.csv").write_text("\r\n".join(plain_b), encoding="utf-8")
+    from reelhouse.sources.csv_files import read_lines
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        lines = read_lines(spark, str(folder))
+        assert lines.rdd.getNumPartitions() > 4
+        got = repair.repair_records(lines).withColumn("file_name", F.regexp_extract("file_name", r"([ab])\.csv$", 1))
+        rows = sorted(tuple(r) for r in got.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    expected_lines = {
+        # Spark's text reader drops the byte-order mark at the start of a file.
+        "a": [(i + 1, text.lstrip("\ufeff") if i == 0 else text) for i, text in enumerate(body)],
+        "b": [(i + 1, text) for i, text in enumerate(plain_b)],
+    }
+    rows_local = []
+    for name, numbered in expected_lines.items():
+        df = spark.createDataFrame([(name, n, t) for n, t in numbered], EXPORT_LINES_SCHEMA)
+        rows_local += [tuple(r) for r in repair.repair_records(df).collect()]
+    assert rows == sorted(rows_local)
