@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from reelhouse.operators import history, quality
 from reelhouse.session import new_run_dir
 from reelhouse.sources.csv_files import read_csv, write_csv
+from reelhouse.sources.catalog_table import CurrentCatalogTable
 from reelhouse.sources.tables import TITLE_RECORDS_SCHEMA, read_title_records
 from reelhouse.plans.reference_sql import CATALOG, number, truncated
 
-# Batches the upsert job merges, by export month parity and a late replay.
+# Batches the upsert job merges, by hash of the export file.
 UPSERT_ROUNDS = 3
 
 
@@ -40,35 +41,20 @@ def score_drift_between_exports(spark: SparkSession, base_dir: str) -> DataFrame
     return history.score_drift(read_title_records(spark, base_dir))
 
 
-def upsert_into_table(spark: SparkSession, table_dir: str, incoming: DataFrame, version: int) -> str:
-    """Merge ``incoming`` into the table version before ``version``; write the new version.
+def catalog_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the exports into the current-catalog table in several batches.
 
-    Versions are separate folders, so a reader of the previous version is never
-    disturbed, and re-running a version rewrites the same content.
+    Records are split into batches by export file; the newest exports are merged first,
+    so older rows arrive late, and the last batch is merged a second time to show that
+    re-running a batch changes nothing.
     """
-    path = f"{table_dir}/v{version:06d}"
-    if version == 0:
-        merged = history.merge_latest(incoming.limit(0), incoming)
-    else:
-        previous = spark.read.schema(TITLE_RECORDS_SCHEMA).parquet(f"{table_dir}/v{version - 1:06d}")
-        merged = history.merge_latest(previous, incoming)
-    merged.repartition("id").write.mode("overwrite").parquet(path)
-    return path
-
-
-def catalog_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the exports in several batches (one replayed, late rows included)."""
     records = read_title_records(spark, base_dir)
-    table_dir = new_run_dir(spark, "catalog_upsert_latest")
+    table = CurrentCatalogTable(spark, new_run_dir(spark, "catalog_upsert_latest"))
     bucket = F.abs(F.hash("source_file")) % UPSERT_ROUNDS
-    version = 0
-    path = ""
-    # Newer exports first in some batches, so older rows arrive late; the last batch
-    # is replayed to show that re-running a batch changes nothing.
-    for b in [2, 0, 1, 1]:
-        path = upsert_into_table(spark, table_dir, records.where(bucket == b), version)
-        version += 1
-    return spark.read.schema(TITLE_RECORDS_SCHEMA).parquet(path)
+    for batch_id, b in enumerate([2, 0, 1]):
+        table.merge(records.where(bucket == b), batch_id)
+    table.merge(records.where(bucket == 1), 2)
+    return table.read()
 
 
 def catalog_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:

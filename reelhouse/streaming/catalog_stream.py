@@ -1,12 +1,9 @@
 """Streaming maintenance of the current catalog and of export-day counts.
 
 ``start_catalog_upsert`` keeps the current catalog from a stream of loaded title
-records.  Each micro-batch is reduced to its newest row per id and appended to a
-changelog folder keyed by batch id; the current table is the newest row per id over
-the changelog (``read_current_catalog``).  "Newest per id" is associative, commutative
-and idempotent, so late rows from older exports never win, repeated rows change
-nothing, and a replayed batch rewrites its own folder identically.
-``compact_catalog`` folds the changelog into one snapshot.
+records: every micro-batch is merged into a ``CurrentCatalogTable`` under its batch id.
+Late rows from older exports never win, repeated rows change nothing, and a replayed
+batch rewrites its own folder identically.
 
 ``start_daily_type_counts`` keeps distinct (id, source_file) counts per UTC export day
 and type: a streaming de-duplication on (id, source_file) feeds a streaming count in
@@ -20,17 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.operators.catalog import latest_versions
-from reelhouse.sources.tables import TITLE_RECORDS_SCHEMA
+from reelhouse.sources.catalog_table import CurrentCatalogTable
 from reelhouse.streaming.common import batch_folder, latest_emission, read_batches, read_table_stream, run_until_caught_up
 
 
 def start_catalog_upsert(spark: SparkSession, base_dir: str, table_dir: str, checkpoint_dir: str) -> None:
     """Run the upsert stream over the title records of ``base_dir`` until caught up."""
     records = read_table_stream(spark, base_dir, "title_records")
+    table = CurrentCatalogTable(spark, table_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        latest_versions(batch).write.mode("overwrite").parquet(batch_folder(f"{table_dir}/changes", batch_id))
+        table.merge(batch, batch_id)
 
     run_until_caught_up(
         records.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
@@ -39,14 +36,7 @@ def start_catalog_upsert(spark: SparkSession, base_dir: str, table_dir: str, che
 
 def read_current_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current catalog: the newest row per id over every batch written so far."""
-    changes = read_batches(spark, f"{table_dir}/changes", TITLE_RECORDS_SCHEMA)
-    return latest_versions(changes.drop("batch_id"))
-
-
-def compact_catalog(spark: SparkSession, table_dir: str, out_dir: str) -> str:
-    """Write the current catalog as one snapshot folder and return its path."""
-    read_current_catalog(spark, table_dir).repartition("id").write.mode("overwrite").parquet(out_dir)
-    return out_dir
+    return CurrentCatalogTable(spark, table_dir).read()
 
 
 def utc_day(ts: F.Column) -> F.Column:
