@@ -66,3 +66,23 @@ def with_global_position(df: DataFrame, order: Sequence[Column], col: str = "pos
         .withColumn(col, F.col("_offset") + local_index + 1)
         .drop("_pid", "_mid", "_offset")
     )
+
+
+def sort_by_year(df: DataFrame) -> DataFrame:
+    """Oldest first, unknown years first, ties by id (a total, repeatable order)."""
+    return df.orderBy(F.col("year").asc_nulls_first(), F.col("id").asc())
+
+
+def top_by_score(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-scored rows, unknown scores last, ties by id."""
+    return top_k(df, score_order(), k)
+
+
+def top_by_match(df: DataFrame, k: int = 10) -> DataFrame:
+    """Most matched genres first (``nb_genre``), then best score, then id."""
+    return top_k(df, [F.col("nb_genre").desc()] + score_order(), k)
+
+
+def first_n(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` rows with the smallest ids: the unranked list or a preview."""
+    return top_k(df, [F.col("id").asc()], k)

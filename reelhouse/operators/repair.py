@@ -169,3 +169,16 @@ def parse_records(records: DataFrame) -> DataFrame:
         "record_no",
         *[casts[c](F.col(c)).alias(c) if c in casts else F.col(c) for c in CATALOG_COLUMNS],
     )
+
+
+def load_repaired(spark, path: str, start_pattern: str = START_PREFIX) -> tuple[DataFrame, DataFrame]:
+    """Raw CSV export files at ``path`` -> (typed title rows, malformed records).
+
+    Reads the files as text (split across tasks), rebuilds broken records, drops each
+    file's header record and parses the rest; records that are not well-formed come back
+    separately for quarantine.
+    """
+    from reelhouse.sources.csv_files import read_lines
+
+    records = repair_records(read_lines(spark, path), start_pattern)
+    return parse_records(records), unparseable_records(records)

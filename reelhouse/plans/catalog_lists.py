@@ -117,20 +117,18 @@ def sort_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_by_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    top = ranking.top_k(load_catalog(spark, base_dir), ranking.score_order(), 10)
+    top = ranking.top_by_score(load_catalog(spark, base_dir), 10)
     return top.select(F.col("rank").cast("int").alias("rank"), "id", F.col("score").alias("imdb_score"))
 
 
 def top_by_match(spark: SparkSession, base_dir: str) -> DataFrame:
-    catalog = load_catalog(spark, base_dir).withColumn(
-        "nb_genre", contains_count(F.col("genres"), CHOSEN_GENRES)
-    )
-    top = ranking.top_k(catalog, [F.col("nb_genre").desc()] + ranking.score_order(), 10)
+    catalog = filters.with_match_count(load_catalog(spark, base_dir), CHOSEN_GENRES)
+    top = ranking.top_by_match(catalog, 10)
     return top.select(F.col("rank").cast("int").alias("rank"), "id", "nb_genre", F.col("score").alias("imdb_score"))
 
 
 def first_n(spark: SparkSession, base_dir: str) -> DataFrame:
-    top = ranking.top_k(load_catalog(spark, base_dir), [F.col("id").asc()], 20)
+    top = ranking.first_n(load_catalog(spark, base_dir), 20)
     return top.select(F.col("rank").cast("int").alias("rank"), "id", "title")
 
 

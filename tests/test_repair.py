@@ -175,3 +175,49 @@ def test_read_lines_then_repair_with_tiny_splits(spark, tmp_path):
         df = spark.createDataFrame([(name, n, t) for n, t in numbered], EXPORT_LINES_SCHEMA)
         rows_local += [tuple(r) for r in repair.repair_records(df).collect()]
     assert rows == sorted(rows_local)
+
+
+def test_load_repaired_restores_a_broken_export(spark, sf0001, tmp_path):
+    """Round trip: catalog -> CSV text with descriptions broken over two lines -> repair."""
+    import csv
+    import io
+
+    from reelhouse.operators.catalog import latest_versions
+    from reelhouse.sources.tables import CATALOG_COLUMNS, TITLE_RECORDS_SCHEMA
+
+    rows = [r.asDict() for r in latest_versions(spark.read.schema(TITLE_RECORDS_SCHEMA).parquet(f"{sf0001}/title_records.parquet")).collect()]
+
+    def broken(text):
+        if text is None:
+            return None
+        for i in range(len(text) // 2, len(text) - 2):
+            if not text[i - 1].isspace() and not text[i].isspace() and text[i : i + 2] not in ("tm", "ts"):
+                return text[:i] + "\n" + text[i:]
+        return text
+
+    def cell(v):
+        if v is None:
+            return ""
+        if isinstance(v, float):
+            return repr(v)
+        return v
+
+    buf = io.StringIO()
+    writer = csv.writer(buf, lineterminator="\n")
+    writer.writerow(CATALOG_COLUMNS)
+    for r in rows:
+        values = dict(r, description=broken(r["description"]))
+        writer.writerow([cell(values[c]) for c in CATALOG_COLUMNS])
+    (tmp_path / "export.csv").write_text(buf.getvalue(), encoding="utf-8")
+
+    titles, bad = repair.load_repaired(spark, str(tmp_path / "export.csv"))
+    assert bad.count() == 0
+    got = {r["id"]: r for r in titles.collect()}
+    assert len(got) == len(rows)
+    for r in rows:
+        g = got[r["id"]]
+        for c in ("title", "type", "description", "age_certification", "genres", "production_countries", "imdb_id"):
+            assert g[c] == (r[c] if r[c] != "" else None), (r["id"], c)
+        for c in ("imdb_votes", "tmdb_popularity", "tmdb_score"):
+            want = r[c] if r[c] is not None and r[c] == r[c] else None
+            assert g[c] == want, (r["id"], c)
