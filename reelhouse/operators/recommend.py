@@ -14,14 +14,16 @@ production countries.  A title qualifies when it passes every stated filter:
 Qualifying titles are ranked by how many chosen genres they contain, then by score
 (unless no genre is chosen and ranking by popularity is declined), then by id.
 
-``recommend`` answers one viewer with literal predicates that reach the scan.
+``recommend`` answers one viewer with literal predicates and a top-k, no joins.
 ``recommend_batch`` answers a table of profiles in one distributed job:
 
-1. identical preference sets are answered once (profiles -> distinct signatures);
+1. profiles with the same effective answers (ages that allow the same certifications,
+   the same choice sets) share a signature and are answered once;
 2. the per-type mean runtimes are computed over distinct type values only;
-3. signatures with decades are equi-joined to titles on release year (each signature
-   expanded to the years it covers); only the rest need a non-equi join, and those
-   signatures carry no year list, age/type/duration/country/genre choices only;
+3. substring choices go through bridges between distinct choice sets and distinct list
+   texts, so signatures meet titles on equality keys (genre set and text, country set
+   and text, or release year); only signatures with no genre, country or decade choice
+   use a non-equi join, and there are few of those;
 4. a partial per-signature top-k runs before the shuffle, so each task ships at most
    ``k`` rows per signature;
 5. answers are joined back to profile ids (AQE splits a signature shared by very many

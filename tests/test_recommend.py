@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from reelhouse.operators.recommend import Preferences, candidates, preferences_frame, recommend, recommend_batch
 from reelhouse.plans.common import load_catalog
 
+# Made-up viewers covering every ranking branch, both durations, a viewer too young
+# for any title and a country no title has.
 PROFILES = [
     (1, Preferences(age=18, type="MOVIE", genres=("action", "drama"), decades=(1990, 2000), countries=("US", "FR"))),
     (2, Preferences(age=30)),
