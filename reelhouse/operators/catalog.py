@@ -7,7 +7,7 @@ the row of the newest export (greatest ``exported_at``, ties to the greatest
 which Spark turns into a partial per-partition top-1 before the exchange, so repeated
 versions are thinned out map-side.
 
-``catalog_features`` adds the typed columns most jobs need: ``score``, ``year``,
+``with_features`` adds the typed columns most jobs need: ``score``, ``year``,
 ``minutes`` and ``min_age``.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.numbers import to_double, to_int_truncated
 from reelhouse.functions.ratings import min_age
 
+
 def version_order() -> list[F.Column]:
     """Newest export first; on equal times the greatest source_file first."""
     return [F.col("exported_at").desc(), F.col("source_file").desc()]

@@ -1,15 +1,22 @@
 """Linking title ids that are the same work listed more than once.
 
 Two ids are linked when rows of each carry the same IMDb id; groups are the connected
-components of those links, however long the chains.  The graph is bipartite (title ids
-and IMDb ids) and the components are found by min-label propagation:
+components of those links, however long the chains.
 
-    label(imdb) = min label of its titles;  label(title) = min label of its IMDb ids
+Each IMDb id first links its titles to the smallest of them (a star per IMDb id, so
+an IMDb id shared by very many titles never produces all its pairs).  Components of
+that id graph are then found with the alternating *large-star* and *small-star*
+operations (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014):
 
-repeated until no label changes.  Every step is an aggregate with partial aggregation,
-so an IMDb id shared by very many titles never needs all its pairs; each round ends in
-a reliable checkpoint to the shared folder, which cuts the lineage and survives the loss
-of executors.  The number of rounds is bounded by the longest chain in the graph.
+* large-star: every node u links each larger neighbour to m(u), the smallest of u and
+  its neighbours;
+* small-star: every node u links each smaller neighbour, and itself, to m(u).
+
+Both keep the components and shrink every component towards a star around its
+smallest id; the number of rounds grows with the logarithm of the component size, not
+with the length of the longest chain.  Each step is one aggregate (the minimum
+neighbour, combined map-side) and one join, and each round ends in a reliable
+checkpoint to the shared folder, which cuts the lineage and survives executor loss.
 """
 
 from __future__ import annotations
@@ -19,28 +26,48 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 100
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Undirected edges as (u, v) rows in both directions, no self-loops, distinct."""
+    forward = pairs.select(F.col("a").alias("u"), F.col("b").alias("v"))
+    backward = pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    return forward.unionByName(backward).where(F.col("u") != F.col("v")).distinct()
+
+
+def _min_neighbour(edges: DataFrame) -> DataFrame:
+    """m(u) = the smallest of u and its neighbours."""
+    return edges.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    m = _min_neighbour(edges)
+    linked = edges.join(m, "u").where(F.col("v") > F.col("u"))
+    return _both_ways(linked.select(F.col("v").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    m = _min_neighbour(edges)
+    smaller = edges.join(m, "u").where(F.col("v") < F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
+    itself = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    return _both_ways(smaller.unionByName(itself))
 
 
-def link_ids(records: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def link_ids(records: DataFrame) -> DataFrame:
     """``id, group_id, group_size`` for every distinct id of the records."""
     spark = records.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = records.where(F.col("imdb_id").isNotNull()).select("id", "imdb_id").distinct().checkpoint()
-    labels = records.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        imdb_labels = edges.join(labels, "id").groupBy("imdb_id").agg(F.min("label").alias("label"))
-        pulled = edges.join(imdb_labels, "imdb_id").groupBy("id").agg(F.min("label").alias("pulled"))
-        updated = (
-            labels.join(pulled, "id", "left")
-            .select("id", F.least("label", F.coalesce("pulled", "label")).alias("label"), (F.col("pulled") < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+    nodes = records.select("id").distinct()
+    pairs = records.where(F.col("imdb_id").isNotNull()).select("id", "imdb_id").distinct()
+    hubs = pairs.groupBy("imdb_id").agg(F.min("id").alias("hub"))
+    edges = _both_ways(pairs.join(hubs, "imdb_id").select(F.col("id").alias("a"), F.col("hub").alias("b"))).checkpoint()
+    while True:
+        updated = _small_star(_large_star(edges)).checkpoint()
+        same = updated.subtract(edges).limit(1).count() == 0 and edges.subtract(updated).limit(1).count() == 0
+        edges = updated
+        if same:
             break
-    else:
-        raise RuntimeError(f"id groups did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
+    labels = nodes.join(_min_neighbour(edges).withColumnRenamed("u", "id"), "id", "left").select(
+        "id", F.coalesce("m", "id").alias("group_id")
+    )
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("id", "group_id", "group_size")

@@ -50,11 +50,16 @@ def test_link_ids_matches_union_find(spark, sf001):
 
 
 def test_link_ids_follows_long_chains(spark):
-    # Made-up chain t0 - i0 - t1 - i1 - ... - t9: one group, however long the chain.
-    rows = [(f"t{n}", f"i{n}") for n in range(10)] + [(f"t{n + 1}", f"i{n}") for n in range(9)] + [("lone", None)]
+    # Made-up chain t000 - i0 - t001 - i1 - ... - t299 with the smallest id in the
+    # middle, plus a title without links: one group, however long the chain.
+    n = 300
+    names = [f"t{k:03d}" for k in range(n)]
+    names[150], names[0] = names[0], names[150]
+    rows = [(names[k], f"i{k}") for k in range(n)] + [(names[k + 1], f"i{k}") for k in range(n - 1)] + [("lone", None)]
     df = spark.createDataFrame(rows, "id string, imdb_id string")
     got = {r["id"]: (r["group_id"], r["group_size"]) for r in link_ids(df).collect()}
-    assert got["t9"] == ("t0", 10)
+    assert got[names[-1]] == ("t000", n)
+    assert got[names[0]] == ("t000", n)
     assert got["lone"] == ("lone", 1)
 
 
