@@ -14,30 +14,37 @@ TITLE_CLUSTERS = 8
 
 
 def approx_distinct_titles_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct title ids that ever listed each country token, over all exports."""
     return modeling.approx_distinct_ids_by_country(read_title_records(spark, base_dir))
 
 
 def approx_score_quantiles_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated median and 90th-percentile IMDb score per type."""
     return modeling.approx_score_quantiles_by_type(load_catalog(spark, base_dir))
 
 
 def approx_median_runtime_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated median runtime per exact genre element of the current catalog."""
     return modeling.approx_median_runtime_by_genre(load_catalog(spark, base_dir))
 
 
 def link_ids_by_imdb(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of ids that share IMDb ids, directly or through chains, with group size."""
     return linking.link_ids(read_title_records(spark, base_dir))
 
 
 def similar_titles_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every title, the five other titles with the most similar genre sets."""
     return similarity.similar_titles(load_catalog(spark, base_dir), 5)
 
 
 def impute_missing_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """IMDb score predicted from the TMDB score for titles lacking one (least-squares line)."""
     return modeling.impute_scores(load_catalog(spark, base_dir))
 
 
 def title_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """K-means cluster of every current title by score, runtime, popularity and genres."""
     return modeling.cluster_titles(load_catalog(spark, base_dir), k=TITLE_CLUSTERS)
 
 

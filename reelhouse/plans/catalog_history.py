@@ -22,22 +22,27 @@ UPSERT_ROUNDS = 3
 
 
 def catalog_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest row of every title, unchanged, with its number of versions."""
     return history.latest_snapshot(read_title_records(spark, base_dir))
 
 
 def coerce_catalog_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year, runtime and score of every title version read as numbers."""
     return history.coerce_numbers(read_title_records(spark, base_dir))
 
 
 def catalog_column_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULL, blank and unreadable value counts per catalog column over every loaded row."""
     return quality.column_quality(read_title_records(spark, base_dir))
 
 
 def title_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per title: versions, first and last export, score then and now, repeated rows."""
     return history.version_history(read_title_records(spark, base_dir))
 
 
 def score_drift_between_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score and vote change of each title version since its previous export."""
     return history.score_drift(read_title_records(spark, base_dir))
 
 

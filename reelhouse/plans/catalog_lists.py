@@ -22,94 +22,115 @@ CHOSEN_GENRES = ["action", "drama"]
 
 
 def distinct_genre_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct raw genre texts of the current catalog."""
     return facets.distinct_values(load_catalog(spark, base_dir), "genres")
 
 
 def genre_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The genre menu: distinct compact genre tokens."""
     return facets.genre_vocabulary(load_catalog(spark, base_dir))
 
 
 def country_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct country tokens of the well-formed country lists."""
     return facets.country_tokens(load_catalog(spark, base_dir))
 
 
 def country_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The country menu: country tokens that are not also genre tokens."""
     return facets.country_vocabulary(load_catalog(spark, base_dir))
 
 
 def decade_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The period menu: release decades of the current catalog."""
     return facets.decade_vocabulary(load_catalog(spark, base_dir))
 
 
 def facet_menus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The genre, decade and country choices the questionnaire offers."""
     return facets.facet_menus(load_catalog(spark, base_dir))
 
 
 def parse_genres_compact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every genre text read as compact tokens (the menus' reading)."""
     return load_catalog(spark, base_dir).select("id", parse_compact(F.col("genres")).alias("tokens"))
 
 
 def parse_genres_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every genre text read as word tokens (the exploration figures' reading)."""
     return load_catalog(spark, base_dir).select("id", parse_words(F.col("genres")).alias("tokens"))
 
 
 def parse_genres_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every genre text read leniently into elements (the genre report's reading)."""
     return load_catalog(spark, base_dir).select("id", parse_lenient(F.col("genres")).alias("tokens"))
 
 
 def min_age_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minimum viewer age of every title from its certification."""
     return load_catalog(spark, base_dir).select("id", "age_certification", "min_age")
 
 
 def genre_match_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every title, how many of action and drama its genre text contains."""
     return load_catalog(spark, base_dir).select(
         "id", contains_count(F.col("genres"), CHOSEN_GENRES).alias("nb_genre")
     )
 
 
 def well_formed_genre_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles whose genre value is a well-formed list literal."""
     return filters.filter_list_literals(load_catalog(spark, base_dir), "genres").select("id", "genres")
 
 
 def filter_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles a 16-year-old may watch, with their minimum age."""
     return filters.filter_age(load_catalog(spark, base_dir), 16).select("id", "min_age")
 
 
 def filter_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles whose type contains SHOW."""
     return filters.filter_type(load_catalog(spark, base_dir), "SHOW").select("id", "type")
 
 
 def filter_runtime_shorter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movies clearly shorter than the mean movie runtime."""
     return filters.filter_runtime(load_catalog(spark, base_dir), "MOVIE", "shorter").select(
         "id", "minutes", "mean_minutes"
     )
 
 
 def filter_runtime_longer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shows clearly longer than the mean show runtime."""
     return filters.filter_runtime(load_catalog(spark, base_dir), "SHOW", "longer").select(
         "id", "minutes", "mean_minutes"
     )
 
 
 def filter_decades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles released in the 1990s or 2000s (ten-year decades)."""
     return filters.filter_decades(load_catalog(spark, base_dir), [1990, 2000]).select("id", "year")
 
 
 def filter_decades_span9(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles released in the 1990s or 2000s under the nine-year decade rule."""
     return filters.filter_decades(load_catalog(spark, base_dir), [1990, 2000], span=9).select("id", "year")
 
 
 def filter_countries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles whose country text contains US or FR."""
     return filters.filter_countries(load_catalog(spark, base_dir), ["US", "FR"]).select(
         "id", "production_countries"
     )
 
 
 def filter_genres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles whose genre text contains music (musical matches too)."""
     return filters.filter_genres(load_catalog(spark, base_dir), ["music"]).select("id", "genres")
 
 
 def sort_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every title's position in release-year order, unknown years first."""
     catalog = load_catalog(spark, base_dir).select("id", "year")
     return ranking.with_global_position(catalog, [F.col("year").asc_nulls_first(), F.col("id").asc()]).select(
         "id", "year", "position"
@@ -117,28 +138,33 @@ def sort_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_by_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best-scored titles."""
     top = ranking.top_by_score(load_catalog(spark, base_dir), 10)
     return top.select(F.col("rank").cast("int").alias("rank"), "id", F.col("score").alias("imdb_score"))
 
 
 def top_by_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten titles matching most of action and drama, best score first."""
     catalog = filters.with_match_count(load_catalog(spark, base_dir), CHOSEN_GENRES)
     top = ranking.top_by_match(catalog, 10)
     return top.select(F.col("rank").cast("int").alias("rank"), "id", "nb_genre", F.col("score").alias("imdb_score"))
 
 
 def first_n(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A preview of the twenty titles with the smallest ids."""
     top = ranking.first_n(load_catalog(spark, base_dir), 20)
     return top.select(F.col("rank").cast("int").alias("rank"), "id", "title")
 
 
 def top_titles_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best-scored titles of every exact genre element."""
     elements = genre_elements(load_catalog(spark, base_dir), "id", "score", distinct=True)
     top = ranking.top_k_per_group(elements, ["genre"], ranking.score_order(), 10)
     return top.select("genre", F.col("rank").cast("int").alias("rank"), "id", F.col("score").alias("imdb_score"))
 
 
 def top_titles_per_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best-scored titles of every release decade."""
     catalog = load_catalog(spark, base_dir).where(F.col("year").isNotNull())
     with_decade = catalog.select("id", "score", decade_of(F.col("year")).alias("decade"))
     top = ranking.top_k_per_group(with_decade, ["decade"], ranking.score_order(), 10)

@@ -18,94 +18,117 @@ UNION_GENRES = ("action", "comedy", "drama", "filmnoir", "music")
 
 
 def count_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of titles in the current catalog."""
     return reports.count_rows(load_catalog(spark, base_dir))
 
 
 def avg_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean IMDb score of the current catalog."""
     return reports.avg_score(load_catalog(spark, base_dir))
 
 
 def total_runtime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total runtime of all titles, movies and shows alike."""
     return reports.total_runtime(load_catalog(spark, base_dir))
 
 
 def catalog_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size, mean IMDb score and total runtime in one row."""
     return reports.catalog_summary(load_catalog(spark, base_dir))
 
 
 def count_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles per type value."""
     return reports.count_by_type(load_catalog(spark, base_dir))
 
 
 def avg_score_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean IMDb score per type value."""
     return reports.avg_score_by_type(load_catalog(spark, base_dir))
 
 
 def avg_runtime_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Truncated mean runtime of movies and of shows."""
     return reports.avg_runtime_by_type_choice(load_catalog(spark, base_dir))
 
 
 def count_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles per release year, keyed by 1 January of the year."""
     return reports.count_by_year(load_catalog(spark, base_dir))
 
 
 def avg_score_by_genre_combo(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean IMDb score per raw genre text."""
     return reports.avg_score_by_genre_combo(load_catalog(spark, base_dir))
 
 
 def count_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of each exact genre element."""
     return reports.count_by_genre(load_catalog(spark, base_dir))
 
 
 def avg_score_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean IMDb score per exact genre element, over all occurrences."""
     return reports.avg_score_by_genre(load_catalog(spark, base_dir))
 
 
 def decimal_avg_score_for_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact decimal mean score of the titles listing the action genre."""
     return reports.decimal_avg_score_for_genre(load_catalog(spark, base_dir), "action", match="element")
 
 
 def decimal_avg_score_whole_string(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decimal mean score of the titles whose whole genre text is action."""
     return reports.decimal_avg_score_for_genre(load_catalog(spark, base_dir), "action", match="whole")
 
 
 def count_by_genre_contains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles whose genre text contains each genre word."""
     return reports.count_by_genre_contains(load_catalog(spark, base_dir))
 
 
 def avg_score_by_genre_contains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean IMDb score of the titles whose genre text contains each genre word."""
     return reports.avg_score_by_genre_contains(load_catalog(spark, base_dir))
 
 
 def union_genre_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One mean-score row for each genre of a fixed list, matched or not."""
     return reports.union_genre_scores(load_catalog(spark, base_dir), UNION_GENRES)
 
 
 def genre_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles per pair of genres they carry together."""
     return reports.genre_pair_counts(load_catalog(spark, base_dir))
 
 
 def genre_year_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles per exact genre element and release year."""
     return reports.genre_year_counts(load_catalog(spark, base_dir))
 
 
 def genre_type_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles and mean score per exact genre element and type."""
     return reports.genre_type_scores(load_catalog(spark, base_dir))
 
 
 def country_genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles per country token and exact genre element."""
     return reports.country_genre_counts(load_catalog(spark, base_dir))
 
 
 def decade_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles and mean runtime per release decade and type."""
     return reports.decade_type_counts(load_catalog(spark, base_dir))
 
 
 def catalog_exploration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size, mean score, titles per type, total runtime and titles per genre word."""
     return reports.catalog_exploration(load_catalog(spark, base_dir))
 
 
 def explode_genres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per title and element of its lenient genre list, with position."""
     return reports.explode_genres(load_catalog(spark, base_dir))
 
 

@@ -19,24 +19,29 @@ from reelhouse.sources.tables import read_export_lines
 
 
 def number_export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every export line with whether it starts a record and its record number."""
     return repair.number_lines(read_export_lines(spark, base_dir)).select(
         "file_name", "line_no", "is_start", "record_no"
     )
 
 
 def strip_export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every export line stripped of Unicode whitespace, flagged when blank."""
     return repair.strip_lines(read_export_lines(spark, base_dir))
 
 
 def rebuild_records_strict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records rebuilt with the strict start rule, fragments joined by a space."""
     return repair.repair_records(read_export_lines(spark, base_dir), repair.STRICT_START, sep=" ")
 
 
 def export_file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per export file: lines, blank lines, CR endings, records and joined records."""
     return repair.export_file_stats(read_export_lines(spark, base_dir))
 
 
 def unparseable_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuilt data records that are not well-formed 14-field CSV rows."""
     return repair.unparseable_records(repair.repair_records(read_export_lines(spark, base_dir)))
 
 

@@ -16,6 +16,7 @@ from reelhouse.streaming import catalog_stream, export_stream, profile_stream
 
 
 def catalog_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current catalog maintained from title records read as a stream."""
     run = new_run_dir(spark, "catalog_upsert_stream")
     for _ in range(2):
         catalog_stream.start_catalog_upsert(spark, base_dir, run + "/table", run + "/checkpoint")
@@ -23,6 +24,7 @@ def catalog_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_daily_type_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running distinct version counts per UTC export day and type, from a stream."""
     run = new_run_dir(spark, "export_daily_type_counts_stream")
     for _ in range(2):
         catalog_stream.start_daily_type_counts(spark, base_dir, run + "/table", run + "/checkpoint")
@@ -30,6 +32,7 @@ def export_daily_type_counts_stream(spark: SparkSession, base_dir: str) -> DataF
 
 
 def ingest_export_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export lines repaired incrementally from a stream into a records table."""
     run = new_run_dir(spark, "ingest_export_stream")
     for _ in range(2):
         export_stream.start_export_ingest(spark, base_dir, run + "/table", run + "/checkpoint")
@@ -37,6 +40,7 @@ def ingest_export_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recommend_profile_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to ten titles for each viewer profile arriving on a stream, once per profile."""
     run = new_run_dir(spark, "recommend_profile_stream")
     catalog_path = run + "/catalog"
     load_catalog(spark, base_dir).write.parquet(catalog_path)
