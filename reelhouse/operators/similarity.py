@@ -10,11 +10,17 @@ grows with the square of the catalog and of its biggest genre.  This job works o
    (six, because a title may have to skip itself);
 3. set pairs sharing a genre come from an equi-join on genre; the number of joined rows
    per pair is the size of the intersection, and |A ∪ B| = |A| + |B| - |A ∩ B|;
-4. per set A, candidate sets B are taken in falling similarity until they hold six
-   titles (ties at the boundary kept), and only those sets' best titles are ranked;
-5. every title takes its set's six best candidates, drops itself and keeps five.
+4. a set A holding at least six titles needs no other set: its own titles have
+   similarity 1 and every other set less, so its best six titles are its candidates;
+5. only for the smaller sets, candidate sets B are taken in falling similarity until
+   they hold six titles (ties at the boundary kept), and only those sets' best titles
+   are ranked;
+6. every title takes its set's six best candidates, drops itself and keeps five.
 
-Step 5 joins titles to a table with one short row per set; a set held by a third of all
+Step 4 removes the popular genre sets, the ones that would pair with the most other
+sets, from the pair step entirely.
+
+Step 6 joins titles to a table with one short row per set; a set held by a third of all
 titles is a skewed key there, which AQE splits.  Each title's output is five rows at most.
 """
 
@@ -47,10 +53,15 @@ def similar_titles(catalog: DataFrame, k: int = 5) -> DataFrame:
     titles = materialize(titles.join(sets.select("gset", "set_id"), "gset").select("id", "score", "set_id"), "similar-titles")
 
     best = top_k_per_group(titles, ["set_id"], [F.col("score").desc_nulls_last(), F.col("id")], need, "_r").select(
-        F.col("set_id").alias("b_id"), F.col("id").alias("other_id"), F.col("score").alias("other_score")
+        F.col("set_id").alias("b_id"), F.col("id").alias("other_id"), F.col("score").alias("other_score"), "_r"
     )
     members = sets.select("set_id", F.explode("gset").alias("genre"))
-    a = members.select(F.col("set_id").alias("a_id"), "genre")
+    self_sufficient = F.col("n_titles") >= need
+    own = (
+        best.join(sets.where(self_sufficient).select(F.col("set_id").alias("b_id")), "b_id")
+        .select(F.col("b_id").alias("a_id"), "_r", "other_id", F.lit(1.0).alias("similarity"))
+    )
+    a = members.join(sets.where(~self_sufficient).select("set_id"), "set_id").select(F.col("set_id").alias("a_id"), "genre")
     b = members.select(F.col("set_id").alias("b_id"), "genre")
     sizes_a = sets.select(F.col("set_id").alias("a_id"), F.col("set_size").alias("a_size"))
     sizes_b = sets.select(
@@ -73,13 +84,13 @@ def similar_titles(catalog: DataFrame, k: int = 5) -> DataFrame:
     threshold = F.min(F.when(F.col("_before") < need, F.col("similarity"))).over(Window.partitionBy("a_id"))
     useful = flagged.withColumn("_thr", threshold).where(F.col("similarity") >= F.col("_thr"))
     ranked = top_k_per_group(
-        useful.join(best, "b_id"),
+        useful.join(best.drop("_r"), "b_id"),
         ["a_id"],
         [F.col("similarity").desc(), F.col("other_score").desc_nulls_last(), F.col("other_id")],
         need,
         "_r",
     )
-    per_set = ranked.groupBy("a_id").agg(
+    per_set = ranked.select("a_id", "_r", "other_id", "similarity").unionByName(own).groupBy("a_id").agg(
         F.array_sort(F.collect_list(F.struct("_r", "other_id", "similarity"))).alias("cands")
     )
     joined = titles.join(per_set, titles["set_id"] == per_set["a_id"])
