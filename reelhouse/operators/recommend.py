@@ -193,7 +193,39 @@ def _base_predicate() -> Column:
     )
 
 
-def _set_bridge(sigs: DataFrame, choices: str, titles: DataFrame, text_col: str) -> DataFrame:
+@dataclass(frozen=True)
+class TitleIndex:
+    """The title side of the batch recommender, written once and reused.
+
+    ``titles`` holds the catalog columns the filters need; ``genre_texts`` and
+    ``country_texts`` hold the distinct list texts the choice bridges are built from.
+    A stream of profiles builds it once and answers every micro-batch against it.
+    """
+
+    titles: DataFrame
+    genre_texts: DataFrame
+    country_texts: DataFrame
+
+
+def index_titles(catalog: DataFrame) -> TitleIndex:
+    """Write the title side of the batch recommender to the shared folder."""
+    titles = materialize(
+        catalog.select("id", "type", "minutes", "year", "min_age", "score", "production_countries", "genres"),
+        "recommend-titles",
+    )
+    genre_texts = materialize(
+        titles.where(F.col("genres").isNotNull()).select(F.col("genres").alias("_text")).distinct(), "recommend-genre-texts"
+    )
+    country_texts = materialize(
+        titles.where(F.col("production_countries").isNotNull())
+        .select(F.col("production_countries").alias("_text"))
+        .distinct(),
+        "recommend-country-texts",
+    )
+    return TitleIndex(titles, genre_texts, country_texts)
+
+
+def _set_bridge(sigs: DataFrame, choices: str, texts: DataFrame) -> DataFrame:
     """(choice set, list text, hits) for every chosen set and catalog text sharing a match.
 
     ``hits`` is how many of the set's choices the text contains.  It is built from
@@ -204,27 +236,21 @@ def _set_bridge(sigs: DataFrame, choices: str, titles: DataFrame, text_col: str)
     sets = sigs.where(_sig(choices).isNotNull()).select(_sig(choices).alias("_set")).distinct()
     set_tokens = sets.select("_set", F.explode("_set").alias("_tok"))
     tokens = set_tokens.select("_tok").distinct()
-    texts = titles.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("_text")).distinct()
     token_texts = tokens.join(texts, F.col("_text").contains(F.col("_tok")))
     return set_tokens.join(token_texts, "_tok").groupBy("_set", "_text").agg(F.count(F.lit(1)).alias("_hits"))
 
 
-def prepare(catalog: DataFrame, profiles: DataFrame, span: int = 10) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Materialised inputs of the batch recommender: titles, signatures, profiles.
+def prepare(index: TitleIndex, profiles: DataFrame, span: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Materialised profile side: ``sigs`` and ``signed``.
 
-    Returns ``titles`` (the catalog columns the filters need), ``sigs`` (one row per
-    distinct signature with a unique ``sig_id`` and the mean runtime ``m`` of its type)
-    and ``signed`` (``profile_id, sig_id``).  They feed several joins, so each is written
-    once to the shared folder: the newest-version window and the profile
-    de-duplication run a single time, and the planner sees the real table sizes.
+    ``sigs`` has one row per distinct signature with a unique ``sig_id`` and the mean
+    runtime ``m`` of its type; ``signed`` maps ``profile_id`` to ``sig_id``.  Both feed
+    several joins, so they are written once to the shared folder, where the planner also
+    sees their real (small) sizes.
     """
-    titles = materialize(
-        catalog.select("id", "type", "minutes", "year", "min_age", "score", "production_countries", "genres"),
-        "recommend-titles",
-    )
     signed = materialize(profile_signatures(profiles, span), "recommend-profiles")
     distinct_sigs = signed.select("sig").distinct()
-    means = _mean_minutes_by_type(titles, distinct_sigs)
+    means = _mean_minutes_by_type(index.titles, distinct_sigs)
     sigs = materialize(
         distinct_sigs.join(means, _sig("type") == F.col("choice"), "left")
         .drop("choice")
@@ -233,10 +259,10 @@ def prepare(catalog: DataFrame, profiles: DataFrame, span: int = 10) -> tuple[Da
     )
     # The one join on the full signature; everything after uses the compact id.
     signed_ids = signed.join(sigs.select("sig", "sig_id"), "sig").select("profile_id", "sig_id")
-    return titles, sigs, signed_ids
+    return sigs, signed_ids
 
 
-def matched_pairs(titles: DataFrame, sigs: DataFrame) -> DataFrame:
+def matched_pairs(index: TitleIndex, sigs: DataFrame) -> DataFrame:
     """(signature, title) pairs where the title passes every filter of the signature.
 
     Substring choices are resolved through bridges of (choice set, list text) matches,
@@ -252,14 +278,15 @@ def matched_pairs(titles: DataFrame, sigs: DataFrame) -> DataFrame:
 
     Age, type, duration and decade tests are plain column comparisons on the joined rows.
     """
+    titles = index.titles
     genre_bridge = materialize(
-        _set_bridge(sigs, "genres", titles, "genres").select(
+        _set_bridge(sigs, "genres", index.genre_texts).select(
             F.col("_set").alias("_gset"), F.col("_text").alias("_gtext"), F.col("_hits").alias("nb_genre")
         ),
         "recommend-genre-bridge",
     )
     country_bridge = materialize(
-        _set_bridge(sigs, "countries", titles, "production_countries").select(
+        _set_bridge(sigs, "countries", index.country_texts).select(
             F.col("_set").alias("_cset"), F.col("_text").alias("_ctext")
         ),
         "recommend-country-bridge",
@@ -314,8 +341,13 @@ def matched_pairs(titles: DataFrame, sigs: DataFrame) -> DataFrame:
 
 def recommend_batch(catalog: DataFrame, profiles: DataFrame, k: int = 10, span: int = 10) -> DataFrame:
     """Up to ``k`` titles per profile: ``profile_id, rank, id, nb_genre, imdb_score``."""
-    titles, sigs, signed = prepare(catalog, profiles, span)
-    pairs = matched_pairs(titles, sigs).withColumn("_by_score", _sig("genres").isNotNull() | _sig("popular"))
+    return recommend_indexed(index_titles(catalog), profiles, k, span)
+
+
+def recommend_indexed(index: TitleIndex, profiles: DataFrame, k: int = 10, span: int = 10) -> DataFrame:
+    """``recommend_batch`` against an already written title index."""
+    sigs, signed = prepare(index, profiles, span)
+    pairs = matched_pairs(index, sigs).withColumn("_by_score", _sig("genres").isNotNull() | _sig("popular"))
     ranked = top_k_per_group(pairs, ["sig_id"], ranking_order(F.col("_by_score")), k).select(
         "sig_id", F.col("rank").cast("int").alias("rank"), "id", "nb_genre", F.col("score").alias("imdb_score")
     )
@@ -324,8 +356,9 @@ def recommend_batch(catalog: DataFrame, profiles: DataFrame, k: int = 10, span:
 
 def candidate_counts(catalog: DataFrame, profiles: DataFrame, span: int = 10) -> DataFrame:
     """Per profile, how many titles pass all its filters (0 when none)."""
-    titles, sigs, signed = prepare(catalog, profiles, span)
-    counts = matched_pairs(titles, sigs).groupBy("sig_id").agg(F.count(F.lit(1)).alias("n_candidates"))
+    index = index_titles(catalog)
+    sigs, signed = prepare(index, profiles, span)
+    counts = matched_pairs(index, sigs).groupBy("sig_id").agg(F.count(F.lit(1)).alias("n_candidates"))
     return signed.join(counts, "sig_id", "left").select(
         "profile_id", F.coalesce(F.col("n_candidates"), F.lit(0)).cast("bigint").alias("n_candidates")
     )
@@ -351,4 +384,7 @@ __all__ = [
     "profile_signatures",
     "matched_pairs",
     "prepare",
+    "index_titles",
+    "recommend_indexed",
+    "TitleIndex",
 ]

@@ -1,9 +1,10 @@
 """Answering viewer profiles that arrive as a stream.
 
-The current catalog is computed once per run and saved as a table in the run folder.
-Profiles pass a streaming de-duplication on ``profile_id`` (its state lives in the
-checkpoint, so a restarted query still answers each profile once); each micro-batch
-is then answered with the batch recommender against the saved catalog and appended to
+The title side of the recommender (the catalog columns the filters need and the
+distinct list texts) is written once per run.  Profiles pass a streaming
+de-duplication on ``profile_id`` (its state lives in the checkpoint, so a restarted
+query still answers each profile once); each micro-batch then prepares only its own
+profiles, is answered against that title index, and is appended to
 ``answers/batch_id=N``.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from reelhouse.operators.recommend import recommend_batch
+from reelhouse.operators.recommend import index_titles, recommend_indexed
 from reelhouse.streaming.common import batch_folder, read_table_stream, run_until_caught_up
 
 ANSWERS_SCHEMA = T.StructType(
@@ -31,10 +32,10 @@ def start_profile_answers(
 ) -> None:
     """Answer every profile of ``base_dir`` not answered before, until caught up."""
     profiles = read_table_stream(spark, base_dir, "viewer_profiles").dropDuplicates(["profile_id"])
+    index = index_titles(spark.read.parquet(catalog_path))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        catalog = spark.read.parquet(catalog_path)
-        recommend_batch(catalog, batch, k).write.mode("overwrite").parquet(batch_folder(f"{table_dir}/answers", batch_id))
+        recommend_indexed(index, batch, k).write.mode("overwrite").parquet(batch_folder(f"{table_dir}/answers", batch_id))
 
     run_until_caught_up(profiles.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint_dir))
 
