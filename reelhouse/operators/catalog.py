@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.numbers import to_double, to_int_truncated
+from reelhouse.functions.numbers import to_decimal, to_double, to_int_truncated
 from reelhouse.functions.ratings import min_age
 
 
@@ -70,3 +70,22 @@ def versions(records: DataFrame) -> DataFrame:
     and any later per-id window, so the pair costs one shuffle.
     """
     return records.repartition("id").dropDuplicates(["id", "source_file"])
+
+
+def coerce_numeric(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Replace text columns by numbers: ``{"runtime": "int", "imdb_score": "double"}``.
+
+    ``int`` truncates toward zero (``'90.5'`` -> 90), ``double`` reads the value as is,
+    and ``decimal(p,s)`` rounds half up; text that is not a plain decimal becomes NULL.
+    """
+    def convert(name: str, target: str) -> F.Column:
+        if target == "int":
+            return to_int_truncated(F.col(name))
+        if target == "double":
+            return to_double(F.col(name))
+        if target.startswith("decimal(") and target.endswith(")"):
+            precision, scale = (int(x) for x in target[len("decimal(") : -1].split(","))
+            return to_decimal(F.col(name), precision, scale)
+        raise ValueError(f"unsupported numeric type {target!r} for column {name!r}")
+
+    return df.select(*[convert(c, types[c]).alias(c) if c in types else F.col(c) for c in df.columns])

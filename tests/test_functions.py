@@ -76,3 +76,11 @@ def test_whitespace(spark):
     assert _one(spark, lines, strip_whitespace) == ["abc", "", "﻿id,x", "x​", "a b"]
     assert _one(spark, lines, is_blank) == [False, True, False, False, False]
     assert _one(spark, [" x\t ", " y "], trim_spaces) == ["x\t", "y"]
+
+
+def test_coerce_numeric_keeps_other_columns(spark):
+    from reelhouse.operators.catalog import coerce_numeric
+
+    df = spark.createDataFrame([("a", " 90.5 ", "6.555", "x")], "id string, runtime string, score string, other string")
+    row = coerce_numeric(df, {"runtime": "int", "score": "decimal(10,2)"}).first()
+    assert (row["id"], row["runtime"], str(row["score"]), row["other"]) == ("a", 90, "6.56", "x")
