@@ -155,17 +155,17 @@ def profile_signatures(profiles: DataFrame, span: int = 10) -> DataFrame:
     return one.select("profile_id", sig.alias("sig"))
 
 
-def _mean_minutes_by_type(catalog: DataFrame, sigs: DataFrame) -> DataFrame:
+def _mean_minutes_by_type(cells: DataFrame, sigs: DataFrame) -> DataFrame:
     """Truncated mean runtime per chosen type (titles whose type contains it).
 
-    Titles are first reduced to per-type-value totals, a handful of rows, so the
-    containment test runs over distinct type values only.
+    Cells (with their title counts ``n``) are first reduced to per-type-value totals, a
+    handful of rows, so the containment test runs over distinct type values only.
     """
     chosen = sigs.where(F.col("sig.duration").isNotNull()).select(F.col("sig.type").alias("choice")).distinct()
     totals = (
-        catalog.where(F.col("minutes").isNotNull() & F.col("type").isNotNull())
+        cells.where(F.col("minutes").isNotNull() & F.col("type").isNotNull())
         .groupBy("type")
-        .agg(F.sum("minutes").alias("_sum"), F.count("minutes").alias("_n"))
+        .agg(F.sum(F.col("minutes") * F.col("n")).alias("_sum"), F.sum("n").alias("_n"))
     )
     return (
         chosen.join(totals, F.col("type").contains(F.col("choice")), "left")
@@ -193,36 +193,51 @@ def _base_predicate() -> Column:
     )
 
 
+# Title columns every filter reads; titles equal on all of them are indistinguishable to
+# every profile (same pass or fail, same genre-match count).
+CELL_COLUMNS = ["type", "min_age", "year", "minutes", "production_countries", "genres"]
+
+
 @dataclass(frozen=True)
 class TitleIndex:
     """The title side of the batch recommender, written once and reused.
 
-    ``titles`` holds the catalog columns the filters need; ``genre_texts`` and
-    ``country_texts`` hold the distinct list texts the choice bridges are built from.
-    A stream of profiles builds it once and answers every micro-batch against it.
+    ``titles`` keeps, per cell of equal filter columns, only the titles that can reach
+    a top-``k`` list: the cell's best ``k`` by score and its first ``k`` by id.  ``cells``
+    has one row per cell with its size ``n``, which is all candidate counting needs.
+    ``genre_texts`` and ``country_texts`` are the distinct list texts the choice bridges
+    are built from.  A stream of profiles builds it once and answers every micro-batch
+    against it.
     """
 
     titles: DataFrame
+    cells: DataFrame
     genre_texts: DataFrame
     country_texts: DataFrame
+    k: int
 
 
-def index_titles(catalog: DataFrame) -> TitleIndex:
+def index_titles(catalog: DataFrame, k: int = 10) -> TitleIndex:
     """Write the title side of the batch recommender to the shared folder."""
     titles = materialize(
-        catalog.select("id", "type", "minutes", "year", "min_age", "score", "production_countries", "genres"),
+        catalog.select("id", "score", *CELL_COLUMNS),
         "recommend-titles",
     )
-    genre_texts = materialize(
-        titles.where(F.col("genres").isNotNull()).select(F.col("genres").alias("_text")).distinct(), "recommend-genre-texts"
+    by_score = top_k_per_group(titles, CELL_COLUMNS, [F.col("score").desc_nulls_last(), F.col("id")], k, "_r")
+    by_id = top_k_per_group(titles, CELL_COLUMNS, [F.col("id")], k, "_r")
+    kept = materialize(
+        by_score.drop("_r").unionByName(by_id.drop("_r")).dropDuplicates(["id"]), "recommend-kept-titles"
+    )
+    cells = materialize(
+        titles.groupBy(*CELL_COLUMNS).agg(F.count(F.lit(1)).alias("n")), "recommend-cells"
     )
-    country_texts = materialize(
-        titles.where(F.col("production_countries").isNotNull())
+    genre_texts = cells.where(F.col("genres").isNotNull()).select(F.col("genres").alias("_text")).distinct()
+    country_texts = (
+        cells.where(F.col("production_countries").isNotNull())
         .select(F.col("production_countries").alias("_text"))
-        .distinct(),
-        "recommend-country-texts",
+        .distinct()
     )
-    return TitleIndex(titles, genre_texts, country_texts)
+    return TitleIndex(kept, cells, genre_texts, country_texts, k)
 
 
 def _set_bridge(sigs: DataFrame, choices: str, texts: DataFrame) -> DataFrame:
@@ -250,7 +265,7 @@ def prepare(index: TitleIndex, profiles: DataFrame, span: int = 10) -> tuple[Dat
     """
     signed = materialize(profile_signatures(profiles, span), "recommend-profiles")
     distinct_sigs = signed.select("sig").distinct()
-    means = _mean_minutes_by_type(index.titles, distinct_sigs)
+    means = _mean_minutes_by_type(index.cells, distinct_sigs)
     sigs = materialize(
         distinct_sigs.join(means, _sig("type") == F.col("choice"), "left")
         .drop("choice")
@@ -262,7 +277,7 @@ def prepare(index: TitleIndex, profiles: DataFrame, span: int = 10) -> tuple[Dat
     return sigs, signed_ids
 
 
-def matched_pairs(index: TitleIndex, sigs: DataFrame) -> DataFrame:
+def matched_pairs(index: TitleIndex, sigs: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """(signature, title) pairs where the title passes every filter of the signature.
 
     Substring choices are resolved through bridges of (choice set, list text) matches,
@@ -277,8 +292,9 @@ def matched_pairs(index: TitleIndex, sigs: DataFrame) -> DataFrame:
       signatures, which AQE broadcasts when they are small.
 
     Age, type, duration and decade tests are plain column comparisons on the joined rows.
+    ``rows`` defaults to the index's kept titles; candidate counting passes the cells.
     """
-    titles = index.titles
+    titles = index.titles if rows is None else rows
     genre_bridge = materialize(
         _set_bridge(sigs, "genres", index.genre_texts).select(
             F.col("_set").alias("_gset"), F.col("_text").alias("_gtext"), F.col("_hits").alias("nb_genre")
@@ -341,11 +357,13 @@ def matched_pairs(index: TitleIndex, sigs: DataFrame) -> DataFrame:
 
 def recommend_batch(catalog: DataFrame, profiles: DataFrame, k: int = 10, span: int = 10) -> DataFrame:
     """Up to ``k`` titles per profile: ``profile_id, rank, id, nb_genre, imdb_score``."""
-    return recommend_indexed(index_titles(catalog), profiles, k, span)
+    return recommend_indexed(index_titles(catalog, k), profiles, k, span)
 
 
 def recommend_indexed(index: TitleIndex, profiles: DataFrame, k: int = 10, span: int = 10) -> DataFrame:
     """``recommend_batch`` against an already written title index."""
+    if k > index.k:
+        raise ValueError(f"the title index keeps {index.k} titles per cell; {k} were asked for")
     sigs, signed = prepare(index, profiles, span)
     pairs = matched_pairs(index, sigs).withColumn("_by_score", _sig("genres").isNotNull() | _sig("popular"))
     ranked = top_k_per_group(pairs, ["sig_id"], ranking_order(F.col("_by_score")), k).select(
@@ -358,7 +376,7 @@ def candidate_counts(catalog: DataFrame, profiles: DataFrame, span: int = 10) ->
     """Per profile, how many titles pass all its filters (0 when none)."""
     index = index_titles(catalog)
     sigs, signed = prepare(index, profiles, span)
-    counts = matched_pairs(index, sigs).groupBy("sig_id").agg(F.count(F.lit(1)).alias("n_candidates"))
+    counts = matched_pairs(index, sigs, index.cells).groupBy("sig_id").agg(F.sum("n").alias("n_candidates"))
     return signed.join(counts, "sig_id", "left").select(
         "profile_id", F.coalesce(F.col("n_candidates"), F.lit(0)).cast("bigint").alias("n_candidates")
     )
