@@ -19,7 +19,10 @@ Qualifying titles are ranked by how many chosen genres they contain, then by sco
 
 1. profiles with the same effective answers (ages that allow the same certifications,
    the same choice sets) share a signature and are answered once;
-2. the per-type mean runtimes are computed over distinct type values only;
+2. titles equal on every filtered column (a *cell*) pass or fail together for every
+   signature, so only a cell's best ``k`` by score and first ``k`` by id are kept for
+   ranking, and candidate counts add up cell sizes; the per-type mean runtimes come
+   from per-type totals of the cells;
 3. substring choices go through bridges between distinct choice sets and distinct list
    texts, so signatures meet titles on equality keys (genre set and text, country set
    and text, or release year); only signatures with no genre, country or decade choice
