@@ -110,15 +110,25 @@ def repair_records(
 
 
 def export_file_stats(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Per file: lines, blank lines, CR endings, rebuilt records and joined records."""
-    records = assemble_records(number_lines(lines, START_PREFIX, block_size))
-    non_empty = F.col("record") != ""
-    return records.groupBy("file_name").agg(
-        F.sum("n_lines").cast("bigint").alias("n_lines"),
-        F.sum("n_blank").cast("bigint").alias("n_blank"),
-        F.sum("n_crlf").cast("bigint").alias("n_crlf"),
-        F.sum(F.when(non_empty, 1).otherwise(0)).cast("bigint").alias("n_records"),
-        F.sum(F.when(non_empty & (F.col("n_parts") >= 2), 1).otherwise(0)).cast("bigint").alias("n_joined"),
+    """Per file: lines, blank lines, CR endings, rebuilt records and joined records.
+
+    Only counts are needed, so records are never assembled: a record has text when it
+    has a non-blank line, and was joined when it has two or more.
+    """
+    numbered = number_lines(lines, START_PREFIX, block_size)
+    blank = strip_whitespace(F.col("line")) == ""
+    per_record = numbered.groupBy("file_name", "record_no").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.when(blank, 1).otherwise(0)).alias("_blank"),
+        F.sum(F.when(F.col("line").endswith("\r"), 1).otherwise(0)).alias("_crlf"),
+    )
+    parts = F.col("_lines") - F.col("_blank")
+    return per_record.groupBy("file_name").agg(
+        F.sum("_lines").cast("bigint").alias("n_lines"),
+        F.sum("_blank").cast("bigint").alias("n_blank"),
+        F.sum("_crlf").cast("bigint").alias("n_crlf"),
+        F.sum(F.when(parts >= 1, 1).otherwise(0)).cast("bigint").alias("n_records"),
+        F.sum(F.when(parts >= 2, 1).otherwise(0)).cast("bigint").alias("n_joined"),
     )
 
 
