@@ -62,7 +62,12 @@ def link_ids(records: DataFrame) -> DataFrame:
     edges = _both_ways(pairs.join(hubs, "imdb_id").select(F.col("id").alias("a"), F.col("hub").alias("b"))).checkpoint()
     while True:
         updated = _small_star(_large_star(edges)).checkpoint()
-        same = updated.subtract(edges).limit(1).count() == 0 and edges.subtract(updated).limit(1).count() == 0
+        # Both edge sets are distinct rows; they are equal when a full outer join on the
+        # whole edge finds no row missing on either side (one job, stops at the first).
+        old = edges.select("u", "v", F.lit(True).alias("_old"))
+        new = updated.select("u", "v", F.lit(True).alias("_new"))
+        differs = old.join(new, ["u", "v"], "full_outer").where(F.col("_old").isNull() | F.col("_new").isNull())
+        same = differs.limit(1).count() == 0
         edges = updated
         if same:
             break
