@@ -77,3 +77,25 @@ def test_profile_stream_answers_each_profile_once(spark, sf001, split_dir, tmp_p
 
 def test_upsert_batches_in_any_order(spark, sf001):
     assert_same(catalog_history.catalog_upsert_latest(spark, sf001), sf001, catalog_history.CATALOG_UPSERT_LATEST_SQL)
+
+
+def test_upsert_stream_resumes_when_new_exports_arrive(spark, sf001, tmp_path):
+    staging, source = tmp_path / "staging", tmp_path / "source"
+    staging.mkdir()
+    source.mkdir()
+    _split(sf001, str(staging), "title_records", 6, newest_first=True)
+    files = sorted(os.listdir(staging))
+    import shutil
+
+    def arrive(names):
+        for name in names:
+            shutil.copy(staging / name, source / name)
+            stamp = 1_700_000_000 + files.index(name)
+            os.utime(source / name, (stamp, stamp))
+
+    table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
+    arrive(files[:2])
+    catalog_stream.start_catalog_upsert(spark, str(source), table, ck)
+    arrive(files[2:])
+    catalog_stream.start_catalog_upsert(spark, str(source), table, ck)
+    assert_same(catalog_stream.read_current_catalog(spark, table), sf001, catalog_history.CATALOG_UPSERT_LATEST_SQL)
