@@ -13,6 +13,11 @@ Batch N reads only the state of batch N-1 and writes only its own folders, so a
 after a failure rewrites them with identical content: no record is lost or doubled.
 ``read_repaired`` returns the finished records plus the open ones rebuilt from the
 latest state, which after all lines have arrived equals a batch repair.
+
+A line that arrives after its file has moved past it (its line number is below the
+first line of the file's open record) belongs to a record already appended.  It is not
+folded into a wrong record; it is written to ``late/batch_id=N`` for a batch repair of
+that file.
 """
 
 from __future__ import annotations
@@ -32,6 +37,13 @@ OPEN_LINES_SCHEMA = T.StructType(
         T.StructField("base", T.LongType()),
     ]
 )
+RECORDS_LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
 RECORDS_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -51,8 +63,13 @@ def _previous_state(spark: SparkSession, table_dir: str, batch_id: int) -> DataF
 def process_batch(spark: SparkSession, lines: DataFrame, table_dir: str, batch_id: int) -> None:
     """Fold one micro-batch of lines into the records table and the open-line state."""
     open_lines = _previous_state(spark, table_dir, batch_id)
-    bases = open_lines.groupBy("file_name").agg(F.max("base").alias("base"))
-    pending = lines.select("file_name", "line_no", "line").unionByName(open_lines.drop("base"))
+    bases = open_lines.groupBy("file_name").agg(F.max("base").alias("base"), F.min("line_no").alias("_open_from"))
+    incoming = lines.select("file_name", "line_no", "line").join(bases.select("file_name", "_open_from"), "file_name", "left")
+    too_late = F.col("_open_from").isNotNull() & (F.col("line_no") < F.col("_open_from"))
+    incoming.where(too_late).drop("_open_from").write.mode("overwrite").parquet(batch_folder(f"{table_dir}/late", batch_id))
+    on_time = incoming.where(~too_late).drop("_open_from")
+    bases = bases.drop("_open_from")
+    pending = on_time.unionByName(open_lines.drop("base"))
     numbered = number_lines(pending, START_PREFIX).join(bases, "file_name", "left")
     numbered = numbered.withColumn("record_no", F.col("record_no") + F.coalesce(F.col("base"), F.lit(0))).drop("base")
     numbered = numbered.cache()
@@ -88,6 +105,11 @@ def start_export_ingest(
     run_until_caught_up(lines.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_dir))
 
 
+def read_late_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Lines that arrived after their record was appended, for a batch repair."""
+    return spark.read.schema(RECORDS_LINE_SCHEMA).parquet(f"{table_dir}/late").select(*RECORDS_LINE_SCHEMA.fieldNames())
+
+
 def read_repaired(spark: SparkSession, table_dir: str) -> DataFrame:
     """Finished records plus the open records of the latest state, rebuilt."""
     finished = spark.read.schema(RECORDS_SCHEMA).parquet(f"{table_dir}/records").select(*RECORDS_SCHEMA.fieldNames())

@@ -221,3 +221,28 @@ def test_load_repaired_restores_a_broken_export(spark, sf0001, tmp_path):
         for c in ("imdb_votes", "tmdb_popularity", "tmdb_score"):
             want = r[c] if r[c] is not None and r[c] == r[c] else None
             assert g[c] == want, (r["id"], c)
+
+
+def test_ingest_stream_sets_aside_lines_that_arrive_too_late(spark, tmp_path):
+    # Made-up export: the second part of a broken description arrives one batch late,
+    # after the next record has started.
+    source = tmp_path / "source"
+    source.mkdir()
+    first = [("late.csv", 1, "id,title"), ("late.csv", 2, 'tm1,"half'), ("late.csv", 4, "tm2,x"), ("late.csv", 5, "tm3,y")]
+    second = [("late.csv", 3, ' second"'), ("late.csv", 6, "tm4,z")]
+    for i, rows in enumerate([first, second]):
+        path = source / f"export_lines_{i}.parquet"
+        spark.createDataFrame(rows, EXPORT_LINES_SCHEMA).toPandas().to_parquet(path, index=False)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    table, checkpoint = str(tmp_path / "t"), str(tmp_path / "ck")
+    export_stream.start_export_ingest(spark, str(source), table, checkpoint, max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in export_stream.read_repaired(spark, table).collect())
+    assert got == [
+        ("late.csv", 0, "id,title", 1),
+        ("late.csv", 1, 'tm1,"half', 1),
+        ("late.csv", 2, "tm2,x", 1),
+        ("late.csv", 3, "tm3,y", 1),
+        ("late.csv", 4, "tm4,z", 1),
+    ]
+    late = [tuple(r) for r in export_stream.read_late_lines(spark, table).collect()]
+    assert late == [("late.csv", 3, ' second"')]
