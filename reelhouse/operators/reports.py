@@ -74,6 +74,11 @@ def avg_runtime_by_type_choice(catalog: DataFrame, choices: Sequence[str] = ("MO
     ).select("r.*")
 
 
+def avg_runtime_for_type(catalog: DataFrame, type_choice: str) -> DataFrame:
+    """One row: the truncated mean runtime of the rows whose type contains the choice."""
+    return catalog.where(F.col("type").contains(type_choice)).agg(F.avg("minutes").cast("int").alias("mean_minutes"))
+
+
 def count_by_year(catalog: DataFrame) -> DataFrame:
     """Titles per release year, keyed by 1 January of the year (NULL year its own group)."""
     return catalog.groupBy(year_to_date(F.col("year")).alias("release_date")).agg(

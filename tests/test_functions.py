@@ -84,3 +84,14 @@ def test_coerce_numeric_keeps_other_columns(spark):
     df = spark.createDataFrame([("a", " 90.5 ", "6.555", "x")], "id string, runtime string, score string, other string")
     row = coerce_numeric(df, {"runtime": "int", "score": "decimal(10,2)"}).first()
     assert (row["id"], row["runtime"], str(row["score"]), row["other"]) == ("a", 90, "6.56", "x")
+
+
+def test_avg_runtime_for_type_truncates(spark):
+    from reelhouse.operators.reports import avg_runtime_for_type
+
+    # Made-up runtimes: movies 98..104 average 100.67, truncated to 100.
+    df = spark.createDataFrame(
+        [("MOVIE", m) for m in (98, 99, 100, 101, 102, 104)] + [("SHOW", 40), (None, 500)], "type string, minutes int"
+    )
+    assert avg_runtime_for_type(df, "MOVIE").first()["mean_minutes"] == 100
+    assert avg_runtime_for_type(df, "NONE").first()["mean_minutes"] is None
