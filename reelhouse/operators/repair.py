@@ -44,6 +44,13 @@ WELL_FORMED_14 = rf"^{_FIELD}(?:,{_FIELD}){{13}}\z"
 _FIELD_CAPTURE = r',("(?:[^"]++|"")*+"|[^",]*+)'
 
 
+def _starts_record(line: Column, start_pattern: str) -> Column:
+    """The start test; the default prefix rule uses plain prefix checks (no regex)."""
+    if start_pattern == START_PREFIX:
+        return line.startswith("tm") | line.startswith("ts")
+    return line.rlike(start_pattern)
+
+
 def number_lines(
     lines: DataFrame,
     start_pattern: str = START_PREFIX,
@@ -53,7 +60,7 @@ def number_lines(
 ) -> DataFrame:
     """Add ``is_start`` and ``record_no`` to every line, numbering records per file."""
     block = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
-    tagged = lines.select("*", F.col("line").rlike(start_pattern).alias("is_start"), block.alias("_block"))
+    tagged = lines.select("*", _starts_record(F.col("line"), start_pattern).alias("is_start"), block.alias("_block"))
     in_block = Window.partitionBy(file_col, "_block").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
