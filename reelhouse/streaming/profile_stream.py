@@ -32,10 +32,14 @@ def start_profile_answers(
 ) -> None:
     """Answer every profile of ``base_dir`` not answered before, until caught up."""
     profiles = read_table_stream(spark, base_dir, "viewer_profiles").dropDuplicates(["profile_id"])
-    index = index_titles(spark.read.parquet(catalog_path))
+    # Built by the first micro-batch of this run, then reused; a run that finds no new
+    # profiles never builds it.
+    index: list = []
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        recommend_indexed(index, batch, k).write.mode("overwrite").parquet(batch_folder(f"{table_dir}/answers", batch_id))
+        if not index:
+            index.append(index_titles(spark.read.parquet(catalog_path), k))
+        recommend_indexed(index[0], batch, k).write.mode("overwrite").parquet(batch_folder(f"{table_dir}/answers", batch_id))
 
     run_until_caught_up(profiles.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint_dir))
 
