@@ -17,10 +17,6 @@ from reelhouse.sources.catalog_table import CurrentCatalogTable
 from reelhouse.sources.tables import TITLE_RECORDS_SCHEMA, read_title_records
 from reelhouse.plans.reference_sql import CATALOG, number, truncated
 
-# Batches the upsert job merges, by hash of the export file.
-UPSERT_ROUNDS = 3
-
-
 def catalog_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest row of every title, unchanged, with its number of versions."""
     return history.latest_snapshot(read_title_records(spark, base_dir))
@@ -49,16 +45,18 @@ def score_drift_between_exports(spark: SparkSession, base_dir: str) -> DataFrame
 def catalog_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the exports into the current-catalog table in several batches.
 
-    Records are split into batches by export file; the newest exports are merged first,
-    so older rows arrive late, and the last batch is merged a second time to show that
+    Exports are merged by export year, newest years first, so rows of older exports
+    arrive late: exports from 2025 on, then those before 2024, then 2024.  Together the
+    batches hold every record.  The last batch is merged a second time to show that
     re-running a batch changes nothing.
     """
     records = read_title_records(spark, base_dir)
     table = CurrentCatalogTable(spark, new_run_dir(spark, "catalog_upsert_latest"))
-    bucket = F.abs(F.hash("source_file")) % UPSERT_ROUNDS
-    for batch_id, b in enumerate([2, 0, 1]):
-        table.merge(records.where(bucket == b), batch_id)
-    table.merge(records.where(bucket == 1), 2)
+    year = F.year("exported_at")
+    batches = [year >= 2025, year < 2024, year == 2024]
+    for batch_id, in_batch in enumerate(batches):
+        table.merge(records.where(in_batch), batch_id)
+    table.merge(records.where(batches[-1]), len(batches) - 1)
     return table.read()
 
 
