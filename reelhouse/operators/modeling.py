@@ -73,12 +73,13 @@ def approx_median_runtime_by_genre(catalog: DataFrame) -> DataFrame:
 def cluster_titles(catalog: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """``id, cluster`` from k-means over score, runtime, popularity and genres.
 
-    Missing numbers are filled with the catalog mean before standardising, so every
-    title gets a cluster.  Genres enter as a binary bag of elements.
+    Missing numbers are filled with the catalog mean (Spark ML's ``Imputer``) before
+    standardising, so every title gets a cluster.  Genres enter as a binary bag of
+    elements.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import CountVectorizer, StandardScaler, VectorAssembler
+    from pyspark.ml.feature import CountVectorizer, Imputer, StandardScaler, VectorAssembler
 
     numeric = ["score", "minutes", "log_popularity"]
     base = catalog.select(
@@ -90,18 +91,14 @@ def cluster_titles(catalog: DataFrame, k: int = 8, seed: int = 7, max_iter: int
         ),
         F.coalesce(F.array_distinct(parse_lenient(F.col("genres"))), F.array().cast("array<string>")).alias("genre_bag"),
     )
-    # The features feed several passes (means, scaler, vocabulary, every k-means
+    # The features feed several passes (imputer, scaler, vocabulary, every k-means
     # iteration), so they are written once to the shared folder.
-    base = materialize(base, "cluster-features")
-    means = base.agg(*[F.avg(c).alias(c) for c in numeric])
-    filled = base.select(
-        "id",
-        "genre_bag",
-        *[F.coalesce(F.col(c), means.select(c).scalar(), F.lit(0.0)).alias(c) for c in numeric],
-    )
+    filled = materialize(base, "cluster-features")
+    filled_cols = [f"{c}_filled" for c in numeric]
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=numeric, outputCol="_num"),
+            Imputer(inputCols=numeric, outputCols=filled_cols, strategy="mean"),
+            VectorAssembler(inputCols=filled_cols, outputCol="_num"),
             StandardScaler(inputCol="_num", outputCol="_num_std", withMean=True, withStd=True),
             CountVectorizer(inputCol="genre_bag", outputCol="_genres", binary=True),
             VectorAssembler(inputCols=["_num_std", "_genres"], outputCol="features"),
