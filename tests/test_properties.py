@@ -97,3 +97,15 @@ def test_repair_matches_plain_rule(spark, files, block):
     got = sorted(tuple(r) for r in repair_records(df, block_size=block).collect())
     want = sorted((f"f{i}", no, text, n) for i, lines in enumerate(files) for no, text, n in py_repair(lines))
     assert got == want
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=1890, max_value=2030)), min_size=1, max_size=300))
+def test_global_position_matches_a_plain_sort(spark, years):
+    from reelhouse.operators.ranking import with_global_position
+
+    rows = [(f"id{i:04d}", y) for i, y in enumerate(years)]
+    df = spark.createDataFrame(rows, "id string, year int").repartition(5)
+    got = {r["id"]: r["position"] for r in with_global_position(df, [F.col("year").asc_nulls_first(), F.col("id")]).collect()}
+    order = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(order)}
