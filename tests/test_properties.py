@@ -109,3 +109,42 @@ def test_global_position_matches_a_plain_sort(spark, years):
     got = {r["id"]: r["position"] for r in with_global_position(df, [F.col("year").asc_nulls_first(), F.col("id")]).collect()}
     order = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0]))
     assert got == {r[0]: i + 1 for i, r in enumerate(order)}
+
+
+GENRE_LISTS = st.sampled_from(
+    ["['a']", "['a', 'b']", "['b', 'a', 'b']", "['c']", "['a', 'c', 'd']", "[]", "['d']", None, "x", "['b', 'c']"]
+)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(GENRE_LISTS, st.one_of(st.none(), st.sampled_from([5.0, 6.5, 7.0]))), min_size=2, max_size=40))
+def test_similar_titles_match_brute_force(spark, titles):
+    from reelhouse.operators.similarity import similar_titles
+
+    # Made-up titles with few genres and tied scores, so ties decide many ranks.
+    rows = [(f"t{i:03d}", g, s) for i, (g, s) in enumerate(titles)]
+    df = spark.createDataFrame(rows, "id string, genres string, score double")
+    got = sorted((r["id"], r["rank"], r["other_id"], round(r["similarity"], 9)) for r in similar_titles(df).collect())
+
+    def gset(text):
+        if text is None:
+            return set()
+        items = py_lenient(text) if text.startswith("[") else [text]
+        return {x for x in items if x != ""}
+
+    sets = {i: gset(g) for i, g, _ in rows}
+    score = {i: s for i, _, s in rows}
+    want = []
+    for a in sets:
+        if not sets[a]:
+            continue
+        cands = []
+        for b in sets:
+            if b == a or not sets[b]:
+                continue
+            sim = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            if sim > 0:
+                cands.append((-sim, score[b] is None, -(score[b] or 0), b, sim))
+        for rank, c in enumerate(sorted(cands)[:5], start=1):
+            want.append((a, rank, c[3], round(c[4], 9)))
+    assert got == sorted(want)
