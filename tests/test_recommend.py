@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelhouse.operators.recommend import Preferences, candidates, preferences_frame, recommend, recommend_batch
@@ -61,3 +63,29 @@ def test_duration_margins_are_strict(spark):
     longer = sorted(r["id"] for r in recommend(df, Preferences(age=30, type="MOVIE", duration="longer")).collect())
     assert shorter == ["tm0"]
     assert longer == ["tm4", "tm5"]
+
+
+# Made-up viewer answers drawn at random.
+RANDOM_PREFS = st.builds(
+    Preferences,
+    age=st.sampled_from([5, 7, 12, 13, 16, 18, 30]),
+    type=st.sampled_from(["", "MOVIE", "SHOW"]),
+    duration=st.sampled_from(["any", "shorter", "longer"]),
+    genres=st.lists(st.sampled_from(["drama", "comedy", "music", "film noir", "crime", "zz"]), max_size=3).map(tuple),
+    decades=st.lists(st.sampled_from([1980, 1990, 2000, 2010, 2020]), max_size=2).map(tuple),
+    countries=st.lists(st.sampled_from(["US", "FR", "GB", "JP", "ZZ"]), max_size=2).map(tuple),
+    popular=st.booleans(),
+)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(RANDOM_PREFS, min_size=1, max_size=4))
+def test_random_profiles_batch_equals_single(spark, catalog, prefs):
+    profiles = list(enumerate(prefs, start=1))
+    batch = recommend_batch(catalog, preferences_frame(spark, profiles))
+    got = {}
+    for r in batch.collect():
+        got.setdefault(r["profile_id"], []).append((r["rank"], r["id"], r["nb_genre"]))
+    for pid, p in profiles:
+        want = [(r["rank"], r["id"], r["nb_genre"]) for r in recommend(catalog, p).collect()]
+        assert sorted(got.get(pid, [])) == sorted(want), (pid, p)
