@@ -47,3 +47,12 @@ def recommend_profile_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     for _ in range(2):
         profile_stream.start_profile_answers(spark, base_dir, catalog_path, run + "/table", run + "/checkpoint")
     return profile_stream.read_answers(spark, run + "/table")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the stream's final counts equal this batch statement.
+
+EXPORT_DAILY_TYPE_COUNTS_STREAM_SQL = """
+SELECT CAST(exported_at AT TIME ZONE 'UTC' AS DATE) AS export_day, type, count(*) AS n_versions
+FROM (SELECT DISTINCT id, source_file, type, exported_at FROM title_records)
+GROUP BY 1, 2"""

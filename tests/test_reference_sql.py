@@ -11,10 +11,10 @@ import os
 
 import pytest
 
-from reelhouse.plans import analytics, catalog_history, catalog_lists, catalog_reports, export_repair, recommendations
+from reelhouse.plans import analytics, catalog_history, catalog_lists, catalog_reports, export_repair, recommendations, streams
 from tests.support import assert_same
 
-MODULES = [analytics, catalog_history, catalog_lists, catalog_reports, export_repair, recommendations]
+MODULES = [analytics, catalog_history, catalog_lists, catalog_reports, export_repair, recommendations, streams]
 
 def _pairs():
     out = []

@@ -7,14 +7,12 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from reelhouse.plans import catalog_history, recommendations
+from reelhouse.plans import catalog_history, recommendations, streams
 from reelhouse.plans.common import load_catalog
 from reelhouse.streaming import catalog_stream, profile_stream
 from tests.support import assert_same
 
-DAILY_COUNTS_SQL = """
-SELECT CAST(exported_at AT TIME ZONE 'UTC' AS DATE) AS export_day, type, count(*) AS n_versions
-FROM (SELECT DISTINCT id, source_file, type, exported_at FROM title_records) GROUP BY 1, 2"""
+DAILY_COUNTS_SQL = streams.EXPORT_DAILY_TYPE_COUNTS_STREAM_SQL
 
 
 def _split(src: str, folder: str, name: str, parts: int, newest_first: bool = False) -> None:
