@@ -6,8 +6,8 @@ Jaccard similarity of their sets reaches a threshold; groups are the connected c
 1. Equal sets fold into one node, so exact copies cost nothing below.
 2. Each node gets ``HASHES`` minima.  Bands of ``ROWS`` minima propose candidates: at a
    similarity of 0.8 a pair shares no band with a probability of 3e-6.
-3. Of every minimum the lowest two bits are kept, packed into eight longs.  Counting equal
-   bit pairs, corrected for chance, estimates the similarity; pairs more than five standard
+3. Of every minimum the lowest two bits are kept, packed into sixteen longs.  Counting equal
+   bit pairs, corrected for chance, estimates the similarity; pairs more than four standard
    deviations below the threshold are dropped.
 4. The remaining pairs are confirmed on their full sets.
 
@@ -31,9 +31,9 @@ from reelhouse.session import materialize
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-HASHES = 256
+HASHES = 512
 BANDS, ROWS = 42, 6
-DEVIATIONS = 5
+DEVIATIONS = 4
 _MIX = 0x9E3779B97F4A7C15
 _EVEN_BITS = 0x5555555555555555
 
@@ -123,14 +123,26 @@ def _shingle_sets(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, shingl
     return texts.select("text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
 
 
-def _likely(a: Column, b: Column, min_percent: int) -> Column:
-    """Whether two packed signatures may belong to sets with the similarity asked for."""
+def _bit_columns(prefix: str) -> list[str]:
+    return [f"{prefix}{i}" for i in range(HASHES // 32)]
+
+
+def _equal_minima(a: str, b: str) -> Column:
+    """How many minima agree in their two bits, from the columns of two packed signatures.
+
+    Plain columns keep the generated code of a join on them small enough to be compiled.
+    """
     equal = F.lit(HASHES)
-    for i in range(HASHES // 32):
-        differ = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
+    for x, y in zip(_bit_columns(a), _bit_columns(b)):
+        differ = F.col(x).bitwiseXOR(F.col(y))
         equal = equal - F.bit_count(differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(_EVEN_BITS)))
+    return equal
+
+
+def _fewest_equal(min_percent: int) -> float:
+    """Sets with the similarity asked for have more equal minima than this, but for bad luck."""
     share = 0.25 + 0.75 * min_percent / 100  # two bits agree by chance in a quarter of all cases
-    return equal >= HASHES * share - DEVIATIONS * (HASHES * share * (1 - share)) ** 0.5
+    return HASHES * share - DEVIATIONS * (HASHES * share * (1 - share)) ** 0.5
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -186,14 +198,16 @@ def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame
     members = nodes.select("node", F.posexplode("bands").alias("band", "key")).select("node", F.xxhash64("band", "key").alias("key"))
     ends = members.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
     buckets = materialize(members.join(ends.where(F.col("first") < F.col("last")), "key"), "near-duplicates")
-    bits = nodes.select("node", "bits")
+    bits = nodes.select("node", *[F.get("bits", F.lit(i)) for i in range(HASHES // 32)])
     sets = materialize(_shingle_sets(docs, sketches, buckets.select("node").distinct(), shingle_words), "near-duplicates")
 
     ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
     met = buckets.select(*ordered("node", "first")).union(buckets.select(*ordered("node", "last"))).where("a < b").distinct()
-    equal_bits = met.join(bits.toDF("a", "a_bits"), "a").join(bits.toDF("b", "b_bits"), "b")
-    likely = equal_bits.where(_likely(F.col("a_bits"), F.col("b_bits"), min_percent)).select("a", "b")
-    closest = Window.partitionBy("b").orderBy("a")
+    equal_bits = met.join(bits.toDF("a", *_bit_columns("a_")), "a").join(bits.toDF("b", *_bit_columns("b_")), "b")
+    likely = equal_bits.select("a", "b", _equal_minima("a_", "b_").alias("equal")).where(
+        F.col("equal") >= _fewest_equal(min_percent)
+    )
+    closest = Window.partitionBy("b").orderBy(F.desc("equal"), "a")
     tried = likely.withColumn("place", F.row_number().over(closest)).where("place <= 2").select("a", "b")
     tried = materialize(tried, "near-duplicates")
     links = materialize(_confirmed(tried, sets, min_percent), "near-duplicates")
@@ -212,16 +226,19 @@ def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame
         .where("x < y")
         .select("key", "main")
     )
-    mixed = materialize(labelled.join(main, "key").join(bits, "node"), "near-duplicates")
+    mixed = materialize(labelled.join(main, "key").join(bits.toDF("node", *_bit_columns("bits_")), "node"), "near-duplicates")
     outside = mixed.where(F.col("component") != F.col("main")).select(
-        "key", F.col("node").alias("other"), F.col("component").alias("other_component"), F.col("bits").alias("other_bits")
+        "key",
+        F.col("node").alias("other"),
+        F.col("component").alias("other_component"),
+        *[F.col(x).alias(y) for x, y in zip(_bit_columns("bits_"), _bit_columns("other_"))],
     )
     across = (
         mixed.join(outside, "key")
         .where(
             (F.col("component") != F.col("other_component"))
             & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("other")))
-            & _likely(F.col("bits"), F.col("other_bits"), min_percent)
+            & (_equal_minima("bits_", "other_") >= _fewest_equal(min_percent))
         )
         .select(*ordered("node", "other"))
         .distinct()
