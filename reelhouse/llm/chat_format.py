@@ -201,7 +201,10 @@ def parse_template(source: str) -> list[tuple]:
             elif loop := re.fullmatch(r"for\s+([A-Za-z_]\w*)\s+in\s+(.+)", value):
                 nodes.append(("for", loop[1], _fold(_Expression(loop[2]).parse()), block(("endfor",))[0]))
             elif word == "if":
-                nodes += branches(value[2:])
+                chosen = branches(value[2:])
+                if chosen and chosen[0][0] == "text" and nodes and nodes[-1][0] == "text":
+                    chosen[0] = ("text", nodes.pop()[1] + chosen[0][1])
+                nodes += chosen
             else:
                 raise TemplateError(f"unexpected tag {value!r}")
         if ends:
