@@ -1,8 +1,8 @@
 """Statistical models over the catalog: score imputation, clustering and sketches.
 
 * ``impute_scores`` fits ``score = a + b * tmdb_score`` by ordinary least squares with
-  two aggregates (covariance and variance), then predicts with the coefficients as
-  scalar subqueries; no row ever leaves the executors.
+  one aggregate, then predicts with the coefficients as scalar subqueries; no row ever
+  leaves the executors.  When all TMDB scores are equal no line fits and predictions are NULL.
 * ``cluster_titles`` groups titles with Spark ML's k-means over standardised score,
   runtime, log popularity and a multi-hot genre vector.
 * ``approx_*`` are the catalog's sketch-based statistics: HyperLogLog distinct counts
@@ -29,10 +29,9 @@ def impute_scores(catalog: DataFrame) -> DataFrame:
     has_tmdb = F.col("tmdb_score").isNotNull() & ~F.isnan("tmdb_score")
     train = catalog.where(F.col("score").isNotNull() & has_tmdb)
     fit = train.agg(
-        (F.covar_pop("tmdb_score", "score") / F.var_pop("tmdb_score")).alias("b"),
-        F.avg("tmdb_score").alias("mx"),
-        F.avg("score").alias("my"),
-    ).select("b", (F.col("my") - F.col("b") * F.col("mx")).alias("a"))
+        F.regr_slope(F.col("score"), F.col("tmdb_score")).alias("b"),
+        F.regr_intercept(F.col("score"), F.col("tmdb_score")).alias("a"),
+    )
     a = fit.select("a").scalar()
     b = fit.select("b").scalar()
     return catalog.where(F.col("score").isNull() & has_tmdb).select(
@@ -95,12 +94,13 @@ def cluster_titles(catalog: DataFrame, k: int = 8, seed: int = 7, max_iter: int
     # iteration), so they are written once to the shared folder.
     filled = materialize(base, "cluster-features")
     filled_cols = [f"{c}_filled" for c in numeric]
+    genres = filled.select(F.explode("genre_bag")).distinct().count()
     pipeline = Pipeline(
         stages=[
             Imputer(inputCols=numeric, outputCols=filled_cols, strategy="mean"),
             VectorAssembler(inputCols=filled_cols, outputCol="_num"),
             StandardScaler(inputCol="_num", outputCol="_num_std", withMean=True, withStd=True),
-            CountVectorizer(inputCol="genre_bag", outputCol="_genres", binary=True),
+            CountVectorizer(inputCol="genre_bag", outputCol="_genres", binary=True, vocabSize=max(1, genres)),
             VectorAssembler(inputCols=["_num_std", "_genres"], outputCol="features"),
             KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster"),
         ]

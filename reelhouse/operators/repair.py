@@ -65,7 +65,7 @@ def number_lines(
         Window.unboundedPreceding, Window.currentRow
     )
     local = tagged.withColumn("_local", F.sum(F.col("is_start").cast("long")).over(in_block))
-    block_totals = local.groupBy(file_col, "_block").agg(F.max("_local").alias("_starts"))
+    block_totals = tagged.groupBy(file_col, "_block").agg(F.sum(F.col("is_start").cast("long")).alias("_starts"))
     before = Window.partitionBy(file_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = block_totals.select(
         file_col, "_block", F.coalesce(F.sum("_starts").over(before), F.lit(0)).alias("_offset")

@@ -21,9 +21,11 @@ from reelhouse.sources.catalog_table import CurrentCatalogTable
 from reelhouse.streaming.common import batch_folder, latest_emission, read_batches, read_table_stream, run_until_caught_up
 
 
-def start_catalog_upsert(spark: SparkSession, base_dir: str, table_dir: str, checkpoint_dir: str) -> None:
+def start_catalog_upsert(
+    spark: SparkSession, base_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
+) -> None:
     """Run the upsert stream over the title records of ``base_dir`` until caught up."""
-    records = read_table_stream(spark, base_dir, "title_records")
+    records = read_table_stream(spark, base_dir, "title_records", max_files_per_trigger)
     table = CurrentCatalogTable(spark, table_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -53,9 +55,11 @@ DAILY_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def start_daily_type_counts(spark: SparkSession, base_dir: str, table_dir: str, checkpoint_dir: str) -> None:
+def start_daily_type_counts(
+    spark: SparkSession, base_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
+) -> None:
     """Run the export-day count stream over ``base_dir`` until caught up."""
-    records = read_table_stream(spark, base_dir, "title_records")
+    records = read_table_stream(spark, base_dir, "title_records", max_files_per_trigger)
     counts = (
         records.select("id", "source_file", "type", "exported_at")
         .dropDuplicates(["id", "source_file"])

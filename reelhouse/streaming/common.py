@@ -17,13 +17,13 @@ from reelhouse.sources.tables import SCHEMAS
 def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table of ``base_dir`` as a stream of new files, with the table's explicit schema.
 
-    Files named ``<name>.parquet`` or ``<name>*.parquet`` in the folder are picked up as
-    they appear.
+    New files ``<name>*.parquet``, and new part files in folders of that name, are picked up
+    as they appear.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir}/{name}*.parquet")
 
 
 def batch_folder(root: str, batch_id: int) -> str:

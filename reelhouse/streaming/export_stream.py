@@ -1,96 +1,72 @@
 """Streaming repair of export lines into a repaired-records table.
 
-Lines of each export file arrive over time, in line order within a file.  A record is
-finished once a later start line of the same file has arrived; the last record of a
-file stays open until then.  Each micro-batch:
-
-1. takes the open lines left by the previous batch plus the new lines;
-2. numbers records per file, continuing from the previous batch's count of starts;
-3. appends every finished record to ``records/batch_id=N``;
-4. writes the still-open lines and the per-file start counts to ``state/batch_id=N``.
-
-Batch N reads only the state of batch N-1 and writes only its own folders, so a replay
-after a failure rewrites them with identical content: no record is lost or doubled.
-``read_repaired`` returns the finished records plus the open ones rebuilt from the
-latest state, which after all lines have arrived equals a batch repair.
-
-A line that arrives after its file has moved past it (its line number is below the
-first line of the file's open record) belongs to a record already appended.  It is not
-folded into a wrong record; it is written to ``late/batch_id=N`` for a batch repair of
-that file.
+Lines of each export file arrive over time, in any order.  A stored record is keyed by its
+file and its start line, which later lines do not shift; the lines before a file's first
+start form the record with start line -1.  Each micro-batch:
+
+1. stores its lines in ``lines/batch_id=N``;
+2. finds the records that its lines touch: the record that each line falls into, and for a
+   new start line also the record that it cuts in two;
+3. rebuilds only those from the stored lines and appends them to ``records/batch_id=N``.
+
+``read_repaired`` takes the newest version of every record and numbers the records, which
+gives exactly the rows of a batch repair of all lines that have arrived.
+
+Batch N reads the lines of batches up to N and writes only its own folders, so a replay after
+a failure rewrites them with identical content: no record is lost or doubled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.operators.repair import START_PREFIX, assemble_records, number_lines
-from reelhouse.streaming.common import batch_folder, read_table_stream, run_until_caught_up
-
-OPEN_LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("base", T.LongType()),
-    ]
-)
-RECORDS_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-    ]
+from reelhouse.sources.tables import EXPORT_LINES_SCHEMA
+from reelhouse.streaming.common import (
+    batch_folder,
+    latest_emission,
+    read_batches,
+    read_table_stream,
+    run_until_caught_up,
 )
+
+HEADER_START = -1
 RECORDS_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
-        T.StructField("record_no", T.LongType()),
+        T.StructField("start_line", T.LongType()),
         T.StructField("record", T.StringType()),
         T.StructField("n_lines", T.IntegerType()),
     ]
 )
 
 
-def _previous_state(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame:
-    if batch_id == 0:
-        return spark.createDataFrame([], OPEN_LINES_SCHEMA)
-    return spark.read.schema(OPEN_LINES_SCHEMA).parquet(batch_folder(f"{table_dir}/state", batch_id - 1))
-
-
 def process_batch(spark: SparkSession, lines: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Fold one micro-batch of lines into the records table and the open-line state."""
-    open_lines = _previous_state(spark, table_dir, batch_id)
-    bases = open_lines.groupBy("file_name").agg(F.max("base").alias("base"), F.min("line_no").alias("_open_from"))
-    incoming = lines.select("file_name", "line_no", "line").join(bases.select("file_name", "_open_from"), "file_name", "left")
-    too_late = F.col("_open_from").isNotNull() & (F.col("line_no") < F.col("_open_from"))
-    incoming.where(too_late).drop("_open_from").write.mode("overwrite").parquet(batch_folder(f"{table_dir}/late", batch_id))
-    on_time = incoming.where(~too_late).drop("_open_from")
-    bases = bases.drop("_open_from")
-    pending = on_time.unionByName(open_lines.drop("base"))
-    numbered = number_lines(pending, START_PREFIX).join(bases, "file_name", "left")
-    numbered = numbered.withColumn("record_no", F.col("record_no") + F.coalesce(F.col("base"), F.lit(0))).drop("base")
-    numbered = numbered.cache()
-    last = numbered.groupBy("file_name").agg(F.max("record_no").alias("_last"))
-    tagged = numbered.join(last, "file_name")
-    finished = tagged.where(F.col("record_no") < F.col("_last")).drop("_last")
-    still_open = tagged.where(F.col("record_no") == F.col("_last"))
-    records = assemble_records(finished).where(F.col("record") != "").select(
-        "file_name", "record_no", "record", "n_lines"
+    """Store one micro-batch of lines and rebuild the records that it touches."""
+    lines.select("file_name", "line_no", "line").write.mode("overwrite").parquet(batch_folder(f"{table_dir}/lines", batch_id))
+    stored = read_batches(spark, f"{table_dir}/lines", EXPORT_LINES_SCHEMA).where(F.col("batch_id") <= batch_id)
+    changed_files = stored.where(F.col("batch_id") == batch_id).select("file_name").distinct()
+    numbered = number_lines(stored.join(changed_files, "file_name", "left_semi"), START_PREFIX)
+    arrived = numbered.where(F.col("batch_id") == batch_id)
+    cut = F.when(F.col("is_start"), F.array(F.col("record_no"), F.col("record_no") - 1)).otherwise(F.array("record_no"))
+    touched = arrived.select("file_name", F.explode(cut).alias("record_no")).distinct()
+    rebuilt = numbered.join(touched, ["file_name", "record_no"], "left_semi")
+    starts = rebuilt.groupBy("file_name", "record_no").agg(F.min("line_no").alias("first_line"))
+    start_line = F.when(F.col("record_no") > 0, F.col("first_line")).otherwise(F.lit(HEADER_START))
+    # A touched record without lines is a header that an earlier start line has taken over.
+    records = (
+        touched.join(starts, ["file_name", "record_no"], "left")
+        .join(assemble_records(rebuilt), ["file_name", "record_no"], "left")
+        .select(
+            "file_name",
+            start_line.cast("long").alias("start_line"),
+            F.coalesce("record", F.lit("")).alias("record"),
+            F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+        )
     )
     records.write.mode("overwrite").parquet(batch_folder(f"{table_dir}/records", batch_id))
-    # The open record's lines; base = starts strictly before its first line.
-    first_is_start = F.first(F.col("is_start")).over(Window.partitionBy("file_name").orderBy("line_no"))
-    state = still_open.select(
-        "file_name",
-        "line_no",
-        "line",
-        (F.col("_last") - F.when(first_is_start, 1).otherwise(0)).cast("long").alias("base"),
-    )
-    state.write.mode("overwrite").parquet(batch_folder(f"{table_dir}/state", batch_id))
-    numbered.unpersist()
 
 
 def start_export_ingest(
@@ -105,23 +81,10 @@ def start_export_ingest(
     run_until_caught_up(lines.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_dir))
 
 
-def read_late_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Lines that arrived after their record was appended, for a batch repair."""
-    return spark.read.schema(RECORDS_LINE_SCHEMA).parquet(f"{table_dir}/late").select(*RECORDS_LINE_SCHEMA.fieldNames())
-
-
 def read_repaired(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Finished records plus the open records of the latest state, rebuilt."""
-    finished = spark.read.schema(RECORDS_SCHEMA).parquet(f"{table_dir}/records").select(*RECORDS_SCHEMA.fieldNames())
-    states = spark.read.schema(
-        T.StructType(list(OPEN_LINES_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
-    ).parquet(f"{table_dir}/state")
-    latest = states.where(F.col("batch_id") == states.agg(F.max("batch_id")).scalar())
-    numbered = number_lines(latest.select("file_name", "line_no", "line"), START_PREFIX).join(
-        latest.groupBy("file_name").agg(F.max("base").alias("base")), "file_name"
-    )
-    numbered = numbered.withColumn("record_no", F.col("record_no") + F.col("base")).drop("base")
-    open_records = assemble_records(numbered).where(F.col("record") != "").select(
-        "file_name", "record_no", "record", "n_lines"
-    )
-    return finished.unionByName(open_records)
+    """``file_name, record_no, record, n_lines`` of every non-empty record so far."""
+    records = latest_emission(read_batches(spark, f"{table_dir}/records", RECORDS_SCHEMA), ["file_name", "start_line"])
+    # Numbering needs one line per record, a start line for all but the header.
+    marker = F.when(F.col("start_line") != HEADER_START, F.lit("tm")).otherwise(F.lit(""))
+    numbered = number_lines(records.withColumn("line", marker), START_PREFIX, order_col="start_line")
+    return numbered.where(F.col("record") != "").select("file_name", "record_no", "record", "n_lines")

@@ -28,10 +28,16 @@ ANSWERS_SCHEMA = T.StructType(
 
 
 def start_profile_answers(
-    spark: SparkSession, base_dir: str, catalog_path: str, table_dir: str, checkpoint_dir: str, k: int = 10
+    spark: SparkSession,
+    base_dir: str,
+    catalog_path: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    k: int = 10,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Answer every profile of ``base_dir`` not answered before, until caught up."""
-    profiles = read_table_stream(spark, base_dir, "viewer_profiles").dropDuplicates(["profile_id"])
+    profiles = read_table_stream(spark, base_dir, "viewer_profiles", max_files_per_trigger).dropDuplicates(["profile_id"])
     # Built by the first micro-batch of this run, then reused; a run that finds no new
     # profiles never builds it.
     index: list = []

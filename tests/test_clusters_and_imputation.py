@@ -54,3 +54,9 @@ def test_imputation_held_out_accuracy(spark, sf001):
         F.avg((F.lit(mean) - F.col("truth")) ** 2).alias("baseline"),
     ).first()
     assert errors["model"] < errors["baseline"]
+
+
+def test_imputation_without_a_line_to_fit_predicts_null(spark):
+    rows = [("tm1", 7.0, 5.0), ("tm2", 6.0, 5.0), ("tm3", None, 5.0)]
+    predicted = impute_scores(spark.createDataFrame(rows, "id string, score double, tmdb_score double")).collect()
+    assert [(r["id"], r["predicted_score"]) for r in predicted] == [("tm3", None)]

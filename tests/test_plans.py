@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -56,7 +57,7 @@ def test_newest_version_is_thinned_before_the_shuffle(spark, sf001):
 
 
 def test_repair_has_no_whole_file_window(spark, sf001):
-    text = plan_text(export_repair.number_export_lines(spark, sf001))
-    window_specs = [line for line in text.splitlines() if "windowspecdefinition(file_name," in line.replace(" ", "")]
-    # Every window over lines is keyed by file and block, never by file alone.
-    assert all("_block" in line for line in window_specs if "line_no" in line)
+    text = re.sub(r"#\d+L?", "", plan_text(export_repair.number_export_lines(spark, sf001)))
+    windows = set(re.findall(r"windowspecdefinition\((.*?) ASC", text))
+    # One window over lines, by file and block, and one over the blocks of a file.
+    assert windows == {"file_name, _block, line_no", "file_name, _block"}

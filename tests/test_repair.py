@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import shutil
 
 import pyarrow as pa
@@ -223,26 +224,23 @@ def test_load_repaired_restores_a_broken_export(spark, sf0001, tmp_path):
             assert g[c] == want, (r["id"], c)
 
 
-def test_ingest_stream_sets_aside_lines_that_arrive_too_late(spark, tmp_path):
-    # Made-up export: the second part of a broken description arrives one batch late,
-    # after the next record has started.
+def test_ingest_stream_with_lines_in_any_order(spark, tmp_path):
+    # Made-up export whose lines, header and starts included, arrive shuffled over batches.
     source = tmp_path / "source"
     source.mkdir()
-    first = [("late.csv", 1, "id,title"), ("late.csv", 2, 'tm1,"half'), ("late.csv", 4, "tm2,x"), ("late.csv", 5, "tm3,y")]
-    second = [("late.csv", 3, ' second"'), ("late.csv", 6, "tm4,z")]
-    for i, rows in enumerate([first, second]):
+    texts = ["id,title", "", 'tm1,"half', ' second"', "tm2,x", "ts3,y", "  and more", "tm4,z"]
+    lines = [(name, 3 * i, text) for name in ("a.csv", "b.csv") for i, text in enumerate(texts)]
+    random.Random(4).shuffle(lines)
+    # One file's start arrives after lines that then no longer belong to its header.
+    batches = [[("c.csv", 5, "tail")], lines[:5], [("c.csv", 2, "tm9,")], lines[5:9], lines[9:]]
+    for i, rows in enumerate(batches):
         path = source / f"export_lines_{i}.parquet"
         spark.createDataFrame(rows, EXPORT_LINES_SCHEMA).toPandas().to_parquet(path, index=False)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     table, checkpoint = str(tmp_path / "t"), str(tmp_path / "ck")
     export_stream.start_export_ingest(spark, str(source), table, checkpoint, max_files_per_trigger=1)
-    got = sorted(tuple(r) for r in export_stream.read_repaired(spark, table).collect())
-    assert got == [
-        ("late.csv", 0, "id,title", 1),
-        ("late.csv", 1, 'tm1,"half', 1),
-        ("late.csv", 2, "tm2,x", 1),
-        ("late.csv", 3, "tm3,y", 1),
-        ("late.csv", 4, "tm4,z", 1),
-    ]
-    late = [tuple(r) for r in export_stream.read_late_lines(spark, table).collect()]
-    assert late == [("late.csv", 3, ' second"')]
+    assert len(os.listdir(f"{table}/records")) == len(batches)
+    wanted = repair.repair_records(spark.createDataFrame([row for rows in batches for row in rows], EXPORT_LINES_SCHEMA))
+    got = sorted(map(tuple, export_stream.read_repaired(spark, table).collect()))
+    assert got == sorted(map(tuple, wanted.collect()))
+    assert ("c.csv", 1, "tm9,tail", 2) in got

@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from reelhouse.plans import catalog_history, recommendations, streams
+from reelhouse.plans import catalog_history, export_repair, recommendations, streams
 from reelhouse.plans.common import load_catalog
 from reelhouse.streaming import catalog_stream, profile_stream
 from tests.support import assert_same
@@ -43,18 +43,15 @@ def split_dir(sf001, tmp_path_factory):
 
 def test_upsert_stream_late_rows_and_restart(spark, sf001, split_dir, tmp_path):
     table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
-    spark.conf.set("spark.sql.streaming.maxFilesPerTrigger", "1")
-    try:
-        catalog_stream.start_catalog_upsert(spark, split_dir, table, ck)
-        catalog_stream.start_catalog_upsert(spark, split_dir, table, ck)
-    finally:
-        spark.conf.unset("spark.sql.streaming.maxFilesPerTrigger")
+    for _ in range(2):
+        catalog_stream.start_catalog_upsert(spark, split_dir, table, ck, max_files_per_trigger=1)
+    assert len(os.listdir(os.path.join(ck, "commits"))) > 5
     assert_same(catalog_stream.read_current_catalog(spark, table), sf001, catalog_history.CATALOG_UPSERT_LATEST_SQL)
 
 
 def test_daily_counts_stream(spark, sf001, split_dir, tmp_path):
     table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
-    catalog_stream.start_daily_type_counts(spark, split_dir, table, ck)
+    catalog_stream.start_daily_type_counts(spark, split_dir, table, ck, max_files_per_trigger=2)
     catalog_stream.start_daily_type_counts(spark, split_dir, table, ck)
     assert_same(catalog_stream.read_daily_type_counts(spark, table), sf001, DAILY_COUNTS_SQL)
 
@@ -97,3 +94,26 @@ def test_upsert_stream_resumes_when_new_exports_arrive(spark, sf001, tmp_path):
     arrive(files[2:])
     catalog_stream.start_catalog_upsert(spark, str(source), table, ck)
     assert_same(catalog_stream.read_current_catalog(spark, table), sf001, catalog_history.CATALOG_UPSERT_LATEST_SQL)
+
+
+@pytest.fixture(scope="module")
+def folder_dir(spark, sf001, tmp_path_factory):
+    """The same tables, each a folder of three part files."""
+    folder = tmp_path_factory.mktemp("folders")
+    for name in ("title_records", "export_lines", "viewer_profiles"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (streams.catalog_upsert_stream, catalog_history.CATALOG_UPSERT_LATEST_SQL),
+        (streams.export_daily_type_counts_stream, DAILY_COUNTS_SQL),
+        (streams.ingest_export_stream, export_repair.REPAIR_EXPORT_FILES_SQL),
+        (streams.recommend_profile_stream, recommendations.RECOMMEND_FOR_PROFILES_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", ""),
+)
+def test_streams_read_tables_that_are_folders(spark, sf001, folder_dir, job, sql):
+    assert_same(job(spark, folder_dir), sf001, sql)
