@@ -51,6 +51,11 @@ def facet_menus(spark: SparkSession, base_dir: str) -> DataFrame:
     return facets.facet_menus(load_catalog(spark, base_dir))
 
 
+def facet_menu_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every menu choice with the number of current titles it would keep."""
+    return facets.facet_menu_counts(load_catalog(spark, base_dir))
+
+
 def parse_genres_compact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every genre text read as compact tokens (the menus' reading)."""
     return load_catalog(spark, base_dir).select("id", parse_compact(F.col("genres")).alias("tokens"))
@@ -192,6 +197,14 @@ c AS (SELECT DISTINCT t FROM (SELECT unnest({compact('production_countries')}) A
 SELECT 'genre' AS facet, t AS value FROM g
 UNION ALL SELECT 'country', t FROM c WHERE t NOT IN (SELECT t FROM g)
 UNION ALL SELECT DISTINCT 'decade', CAST(year - ((year % 10) + 10) % 10 AS VARCHAR) FROM feat WHERE year IS NOT NULL"""
+FACET_MENU_COUNTS_SQL = f"""{_W},
+g AS (SELECT DISTINCT t FROM (SELECT unnest({compact('genres')}) AS t FROM feat) WHERE t <> ''),
+c AS (SELECT DISTINCT t FROM (SELECT unnest({compact('production_countries')}) AS t FROM feat) WHERE t <> '')
+SELECT 'genre' AS facet, t AS value, (SELECT count(*) FROM feat WHERE contains(genres, t)) AS n_titles FROM g
+UNION ALL SELECT 'country', t, (SELECT count(*) FROM feat WHERE contains(production_countries, t))
+FROM c WHERE t NOT IN (SELECT t FROM g)
+UNION ALL SELECT 'decade', CAST(year - ((year % 10) + 10) % 10 AS VARCHAR), count(*) FROM feat
+WHERE year IS NOT NULL GROUP BY 2"""
 PARSE_GENRES_COMPACT_SQL = f"{_W} SELECT id, {compact('genres')} AS tokens FROM feat"
 PARSE_GENRES_WORDS_SQL = f"{_W} SELECT id, {words('genres')} AS tokens FROM feat"
 PARSE_GENRES_LENIENT_SQL = f"{_W} SELECT id, {lenient('genres')} AS tokens FROM feat"
