@@ -12,9 +12,12 @@ Jaccard similarity of their sets reaches a threshold; groups are the connected c
 4. The remaining pairs are confirmed on their full sets.
 
 No step lists all pairs of a group.  First each node meets only the ends of its buckets and
-confirms its two most similar partners.  That joins most copies.  Then the buckets that
-still hold several components are searched in full, but only for pairs between a bucket's
-main component and the nodes outside it; links inside a component change nothing.
+confirms its two most similar partners.  That joins most copies.  The buckets that still
+hold several components form families, one for each main component.  A family's common
+shingles are those that a fair share of its nodes have.  The node closest to them meets all
+others.  What is then still apart is compared in full, except for pairs that cannot be
+similar enough: two nodes share at most the smaller of their counts of common shingles,
+and the rare shingles that they really have in common, found by a join on these.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ MIN_PERCENT = 80
 HASHES = 512
 BANDS, ROWS = 42, 6
 DEVIATIONS = 4
+COMMON_PART = 16  # a shingle is common when one in so many nodes of a family has it
 _MIX = 0x9E3779B97F4A7C15
 _EVEN_BITS = 0x5555555555555555
 
@@ -168,6 +172,42 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     return pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").mapInArrow(run, "a long, b long")
 
 
+def _family_shingles(family: DataFrame, sets: DataFrame) -> DataFrame:
+    """``main, node, shingle`` for every shingle of the nodes in ``family`` (``main, node``)."""
+    schema = pa.schema([("main", pa.int64()), ("node", pa.int64()), ("shingle", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for main, node, packed in zip(*(batch[name].to_pylist() for name in ("main", "node", "shingles"))):
+                shingles = np.frombuffer(packed, np.int64)
+                columns = np.full(len(shingles), main), np.full(len(shingles), node), shingles
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=schema)
+
+    return family.join(sets, "node").select("main", "node", "shingles").mapInArrow(run, "main long, node long, shingle long")
+
+
+def _can_link(shared: Column, size: Column, other_size: Column, min_percent: int) -> Column:
+    return 100 * shared >= min_percent * (size + other_size - shared)
+
+
+def _with_components(places: DataFrame, labels: DataFrame) -> DataFrame:
+    """``places`` with the ``component`` of each node; a node without links is its own."""
+    return places.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _main_components(labelled: DataFrame, labels: DataFrame) -> DataFrame:
+    """``key, main``: the largest component of every bucket that holds several."""
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    largest = F.max(F.struct(F.coalesce("members", F.lit(1)), "component"))["component"]
+    return (
+        labelled.join(sizes, "component", "left")
+        .groupBy("key")
+        .agg(largest.alias("main"), F.min("component").alias("x"), F.max("component").alias("y"))
+        .where("x < y")
+        .select("key", "main")
+    )
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for the nodes of the links ``a, b``; the component is its smallest node.
 
@@ -213,38 +253,63 @@ def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame
     links = materialize(_confirmed(tried, sets, min_percent), "near-duplicates")
     labels = components(links)
 
-    labelled = (
-        buckets.select("key", "node")
-        .join(labels, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+    labelled = _with_components(buckets.select("key", "node"), labels)
+    places = materialize(labelled.join(_main_components(labelled, labels), "key").select("key", "main", "node"), "near-duplicates")
+    family = places.select("main", "node").distinct()
+    shingles = _family_shingles(family, sets)
+    nodes_in = family.groupBy("main").agg(F.count(F.lit(1)).alias("family_nodes"))
+    common = materialize(
+        shingles.groupBy("main", "shingle").agg(F.count(F.lit(1)).alias("nodes")).join(nodes_in, "main")
+        .where(COMMON_PART * F.col("nodes") >= F.col("family_nodes")).select("main", "shingle"),
+        "near-duplicates",
     )
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    main = (
-        labelled.join(sizes, "component", "left")
-        .groupBy("key")
-        .agg(F.max(F.struct(F.coalesce("size", F.lit(1)), "component"))["component"].alias("main"), F.min("component").alias("x"), F.max("component").alias("y"))
-        .where("x < y")
-        .select("key", "main")
+    counted = shingles.join(common, ["main", "shingle"]).groupBy("main", "node").agg(F.count(F.lit(1)).alias("common"))
+    sized = family.join(sets.select("node", (F.length("shingles") / 8).cast("long").alias("size")), "node")
+    sized = materialize(sized.join(counted, ["main", "node"], "left").na.fill(0, ["common"]), "near-duplicates")
+
+    closeness = F.col("common") / (F.col("size") + F.col("all_common") - F.col("common"))
+    hubs = (
+        sized.join(common.groupBy("main").agg(F.count(F.lit(1)).alias("all_common")), "main")
+        .groupBy("main")
+        .agg(F.max(F.struct(closeness, "node"))["node"].alias("hub"))
+    )
+    apart = _with_components(sized, labels).join(hubs, "main")
+    apart = apart.join(labels.toDF("hub", "hub_component"), "hub", "left").where(F.col("component") != F.coalesce("hub_component", "hub"))
+    to_hub = apart.select(*ordered("node", "hub")).distinct().join(tried, ["a", "b"], "left_anti")
+    tried = materialize(tried.union(to_hub), "near-duplicates")
+    links = materialize(links.union(_confirmed(to_hub, sets, min_percent)), "near-duplicates")
+    labels = components(links)
+
+    labelled = _with_components(places.withColumnRenamed("main", "family"), labels)
+    mixed = labelled.join(_main_components(labelled, labels), "key").join(sized.withColumnRenamed("main", "family"), ["family", "node"])
+    mixed = materialize(mixed.join(bits.toDF("node", *_bit_columns("bits_")), "node"), "near-duplicates")
+    columns = ["node", "component", "size", "common"]
+    outside = mixed.where(F.col("component") != F.col("main"))
+    others = outside.select(
+        "key", *[F.col(c).alias(f"other_{c}") for c in columns], *[F.col(f"bits_{i}").alias(f"other_{i}") for i in range(HASHES // 32)]
     )
-    mixed = materialize(labelled.join(main, "key").join(bits.toDF("node", *_bit_columns("bits_")), "node"), "near-duplicates")
-    outside = mixed.where(F.col("component") != F.col("main")).select(
-        "key",
-        F.col("node").alias("other"),
-        F.col("component").alias("other_component"),
-        *[F.col(x).alias(y) for x, y in zip(_bit_columns("bits_"), _bit_columns("other_"))],
+    both_common = F.least("common", "other_common")
+    across = mixed.join(others, "key").where(
+        (F.col("component") != F.col("other_component"))
+        & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("other_node")))
+        & _can_link(both_common, F.col("size"), F.col("other_size"), min_percent)
+        & (_equal_minima("bits_", "other_") >= _fewest_equal(min_percent))
     )
-    across = (
-        mixed.join(outside, "key")
-        .where(
-            (F.col("component") != F.col("other_component"))
-            & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("other")))
-            & (_equal_minima("bits_", "other_") >= _fewest_equal(min_percent))
-        )
-        .select(*ordered("node", "other"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
+    rare = _family_shingles(mixed.select(F.col("family").alias("main"), "node").distinct(), sets).join(common, ["main", "shingle"], "left_anti")
+    loose = outside.select(F.col("family").alias("main"), "node").distinct()
+    in_family = mixed.select(F.col("family").alias("main"), *columns).distinct()
+    rarely = (
+        rare.join(rare.join(loose, ["main", "node"]).withColumnRenamed("node", "other_node"), ["main", "shingle"])
+        .where("node != other_node")
+        .groupBy("main", "node", "other_node")
+        .agg(F.count(F.lit(1)).alias("rare"))
+        .join(in_family, ["main", "node"])
+        .join(in_family.toDF("main", *[f"other_{c}" for c in columns]), ["main", "other_node"])
+        .where(F.col("component") != F.col("other_component"))
+        .where(_can_link(both_common + F.col("rare"), F.col("size"), F.col("other_size"), min_percent))
     )
-    more = _confirmed(across, sets, min_percent)
+    left = across.select(*ordered("node", "other_node")).union(rarely.select(*ordered("node", "other_node"))).distinct()
+    more = _confirmed(left.join(tried, ["a", "b"], "left_anti"), sets, min_percent)
     labels = components(links.union(more))
 
     grouped = sketches.select("doc_id", "text_hash", "n_shingles", "node").join(labels, "node", "left")
