@@ -34,17 +34,11 @@ def latest_versions(records: DataFrame, key: str = "id") -> DataFrame:
 def latest_with_version_count(records: DataFrame, key: str = "id") -> DataFrame:
     """The newest row per key plus ``n_versions``, the distinct source files it appears in.
 
-    Both windows share the same partitioning, so there is still a single shuffle.  A title
-    has at most one version per export, which bounds the set collected per id.
+    Versions are counted from two narrow columns, so the newest-row window still drops old
+    versions, with their long descriptions, before the shuffle.
     """
-    ordered = Window.partitionBy(key).orderBy(*version_order())
-    whole = Window.partitionBy(key)
-    return (
-        records.withColumn("_rn", F.row_number().over(ordered))
-        .withColumn("n_versions", F.size(F.collect_set("source_file").over(whole)).cast("int"))
-        .where("_rn = 1")
-        .drop("_rn")
-    )
+    counts = records.groupBy(F.col(key).alias("_key")).agg(F.count_distinct("source_file").cast("int").alias("n_versions"))
+    return latest_versions(records, key).join(counts, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
 
 
 def with_features(catalog: DataFrame) -> DataFrame:
