@@ -10,8 +10,8 @@ catalog's list text is read three ways:
 * by the raw text itself (``avg_score_by_genre_combo``)
 
 The containment reports never compare every title with every token: titles are first
-reduced to their distinct genre texts, which the genre vocabulary bounds, and only those
-texts are tested against the tokens.
+reduced to their distinct genre texts, which the genre vocabulary bounds.  That small table
+is written once; the tokens come from it, and only its texts are tested against them.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions.lists import is_list_literal, parse_compact, parse_lenient, parse_words, token_set
 from reelhouse.functions.numbers import decade_of, to_decimal, year_to_date
+from reelhouse.session import materialize
 
 
 def count_rows(catalog: DataFrame) -> DataFrame:
@@ -137,37 +138,39 @@ def word_tokens(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _text_totals(catalog: DataFrame) -> DataFrame:
-    """Per distinct non-NULL genre text: rows, score sum and score count."""
-    return (
-        catalog.where(F.col("genres").isNotNull())
-        .groupBy("genres")
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.sum("score").alias("_score_sum"),
-            F.count("score").alias("_score_n"),
-        )
+def _text_totals(catalog: DataFrame, *keys: str) -> DataFrame:
+    """Per genre text (and ``keys``): titles, score sum and count, and minutes, as a written table."""
+    totals = catalog.groupBy("genres", *keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("score").alias("_score_sum"),
+        F.count("score").alias("_score_n"),
+        F.sum("minutes").alias("_minutes"),
     )
+    return materialize(totals, "genre-texts")
 
 
-def _token_text_matches(catalog: DataFrame) -> DataFrame:
-    """(token, distinct genre text) pairs where the text contains the token.
+def _token_text_matches(totals: DataFrame) -> DataFrame:
+    """(token, genre text) pairs where the text contains the token, from the totals per text.
 
     Both sides are bounded by the genre vocabulary, not by the number of titles.
     """
-    return word_tokens(catalog).join(_text_totals(catalog), F.col("genres").contains(F.col("token")))
+    return word_tokens(totals).join(totals, F.col("genres").contains(F.col("token")))
 
 
-def count_by_genre_contains(catalog: DataFrame) -> DataFrame:
-    """Per word token, the titles whose raw genre text contains it (once per title)."""
-    return _token_text_matches(catalog).groupBy(F.col("token").alias("genre")).agg(
+def _count_by_token(totals: DataFrame) -> DataFrame:
+    return _token_text_matches(totals).groupBy(F.col("token").alias("genre")).agg(
         F.sum("_rows").cast("bigint").alias("n_titles")
     )
 
 
+def count_by_genre_contains(catalog: DataFrame) -> DataFrame:
+    """Per word token, the titles whose raw genre text contains it (once per title)."""
+    return _count_by_token(_text_totals(catalog))
+
+
 def avg_score_by_genre_contains(catalog: DataFrame) -> DataFrame:
     """Per word token, the mean score of the titles whose raw genre text contains it."""
-    return _token_text_matches(catalog).groupBy(F.col("token").alias("genre")).agg(
+    return _token_text_matches(_text_totals(catalog)).groupBy(F.col("token").alias("genre")).agg(
         (F.sum("_score_sum") / F.sum("_score_n")).alias("avg_imdb_score")
     )
 
@@ -259,14 +262,14 @@ def decade_type_counts(catalog: DataFrame) -> DataFrame:
 def catalog_exploration(catalog: DataFrame) -> DataFrame:
     """The exploration figures as (metric, key, value) rows.
 
-    Size, mean score and total runtime come from one global aggregate, titles per type
-    from one grouped aggregate, and titles containing each token from the containment
-    report; the three are unioned.
+    The catalog is reduced once to totals per genre text and type.  Size, mean score, total
+    runtime, titles per type and titles containing each token all come from these totals.
     """
-    scalars = catalog.agg(
-        F.count(F.lit(1)).cast("double").alias("row_count"),
-        F.avg("score").alias("avg_score"),
-        F.sum("minutes").cast("double").alias("total_runtime"),
+    totals = _text_totals(catalog, "type")
+    scalars = totals.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("double").alias("row_count"),
+        (F.sum("_score_sum") / F.sum("_score_n")).alias("avg_score"),
+        F.sum("_minutes").cast("double").alias("total_runtime"),
     ).select(
         F.explode(
             F.array(
@@ -277,10 +280,10 @@ def catalog_exploration(catalog: DataFrame) -> DataFrame:
             )
         ).alias("r")
     ).select("r.*")
-    by_type = count_by_type(catalog).select(
-        F.lit("titles_by_type").alias("metric"), F.col("type").alias("key"), F.col("n_titles").cast("double").alias("value")
+    by_type = totals.groupBy(F.col("type").alias("key")).agg(F.sum("_rows").cast("double").alias("value")).select(
+        F.lit("titles_by_type").alias("metric"), "key", "value"
     )
-    contains = count_by_genre_contains(catalog).select(
+    contains = _count_by_token(totals).select(
         F.lit("genre_contains").alias("metric"), F.col("genre").alias("key"), F.col("n_titles").cast("double").alias("value")
     )
     return scalars.unionByName(by_type).unionByName(contains)
@@ -313,11 +316,12 @@ def catalog_reports(catalog: DataFrame) -> dict[str, DataFrame]:
 def export_reports(catalog: DataFrame, out_dir: str) -> dict[str, str]:
     """Write each report as its own CSV dataset with a header; returns the paths.
 
-    The catalog is computed once per report write; each write replaces earlier output
-    of the same report only.
+    The columns they need are written once and feed all reports; each write replaces
+    earlier output of the same report only.
     """
     from reelhouse.sources.csv_files import write_csv
 
+    catalog = materialize(catalog.select("year", "type", "score", "genres"), "catalog-reports")
     paths = {}
     for name, df in catalog_reports(catalog).items():
         paths[name] = f"{out_dir.rstrip('/')}/{name}"

@@ -215,17 +215,11 @@ SELECT id, CAST(pos - 1 AS INTEGER) AS pos, genre FROM (
 
 
 def export_catalog_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the three catalog reports as CSV datasets and return them, read back.
+    """Write the three catalog reports as CSV datasets and return them, read back."""
+    from reelhouse.session import new_run_dir
 
-    The catalog is materialised once (a reliable checkpoint in the shared folder), so the
-    three writes do not each recompute the newest-version window.
-    """
-    from reelhouse.session import ensure_checkpoint_dir, new_run_dir
-
-    ensure_checkpoint_dir(spark)
-    catalog = load_catalog(spark, base_dir).select("year", "type", "score", "genres").checkpoint()
     out = new_run_dir(spark, "export_catalog_reports")
-    paths = reports.export_reports(catalog, out)
+    paths = reports.export_reports(load_catalog(spark, base_dir), out)
     return reports.read_reports(spark, paths)
 
 

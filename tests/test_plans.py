@@ -61,3 +61,18 @@ def test_repair_has_no_whole_file_window(spark, sf001):
     windows = set(re.findall(r"windowspecdefinition\((.*?) ASC", text))
     # One window over lines, by file and block, and one over the blocks of a file.
     assert windows == {"file_name, _block, line_no", "file_name, _block"}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        catalog_lists.country_vocabulary,
+        catalog_lists.facet_menus,
+        catalog_reports.avg_score_by_genre_contains,
+        catalog_reports.catalog_exploration,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_title_records_are_scanned_at_most_once(spark, sf001, job):
+    text = plan_text(job(spark, sf001))
+    assert len(re.findall(r"^Location: .*title_records", text, re.MULTILINE)) <= 1
