@@ -43,21 +43,21 @@ def score_drift_between_exports(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def catalog_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the exports into the current-catalog table in several batches.
+    """Merge the exports into the current-catalog table and return its compacted snapshot.
 
-    Exports are merged by export year, newest years first, so rows of older exports
-    arrive late: exports from 2025 on, then those before 2024, then 2024.  Together the
-    batches hold every record.  The last batch is merged a second time to show that
-    re-running a batch changes nothing.
+    Each batch takes every third export month, so all but the first bring rows that are
+    older than some already merged.  The last batch is merged again after a compaction,
+    which changes nothing.
     """
     records = read_title_records(spark, base_dir)
     table = CurrentCatalogTable(spark, new_run_dir(spark, "catalog_upsert_latest"))
-    year = F.year("exported_at")
-    batches = [year >= 2025, year < 2024, year == 2024]
-    for batch_id, in_batch in enumerate(batches):
-        table.merge(records.where(in_batch), batch_id)
-    table.merge(records.where(batches[-1]), len(batches) - 1)
-    return table.read()
+    batch = F.coalesce(F.month("exported_at") % 3, F.lit(0))
+    for batch_id in range(3):
+        table.merge(records.where(batch == batch_id), batch_id)
+    table.compact()
+    table.merge(records.where(batch == 2), 2)
+    table.compact()
+    return table.snapshot()
 
 
 def catalog_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 ``start_catalog_upsert`` keeps the current catalog from a stream of loaded title
 records: every micro-batch is merged into a ``CurrentCatalogTable`` under its batch id.
 Late rows from older exports never win, repeated rows change nothing, and a replayed
-batch rewrites its own folder identically.
+batch changes nothing.  Each run ends with a compaction to one stored row per id.
 
 ``start_daily_type_counts`` keeps distinct (id, source_file) counts per UTC export day
 and type: a streaming de-duplication on (id, source_file) feeds a streaming count in
@@ -34,11 +34,12 @@ def start_catalog_upsert(
     run_until_caught_up(
         records.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
     )
+    table.compact()
 
 
 def read_current_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current catalog: the newest row per id over every batch written so far."""
-    return CurrentCatalogTable(spark, table_dir).read()
+    """The current catalog: the newest row per id, as the last complete run stored it."""
+    return CurrentCatalogTable(spark, table_dir).snapshot()
 
 
 def utc_day(ts: F.Column) -> F.Column:
