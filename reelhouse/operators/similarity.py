@@ -8,25 +8,28 @@ grows with the square of the catalog and of its biggest genre.  This job works o
    get a numeric id and are written once to the shared folder;
 2. per set, only its best six titles (score desc, nulls last, id) can ever be chosen
    (six, because a title may have to skip itself);
-3. set pairs sharing a genre come from an equi-join on genre; the number of joined rows
-   per pair is the size of the intersection, and |A ∪ B| = |A| + |B| - |A ∩ B|;
-4. a set A holding at least six titles needs no other set: its own titles have
+3. a set A holding at least six titles needs no other set: its own titles have
    similarity 1 and every other set less, so its best six titles are its candidates;
-5. only for the smaller sets, candidate sets B are taken in falling similarity until
-   they hold six titles (ties at the boundary kept), and only those sets' best titles
-   are ranked;
-6. every title takes its set's six best candidates, drops itself and keeps five.
+4. a smaller set first meets the sets that differ from it by one genre, or by one swapped
+   genre, through equal keys.  Where those hold six titles, their similarity is a lower
+   bound for all that can still be chosen;
+5. a set B that reaches the bound t shares at least t * |A| genres with A, so it has one of
+   A's |A| - ceil(t * |A|) + 1 rarest genres.  Only these are joined, and pairs below the
+   bound are dropped in the join;
+6. candidate sets B are taken in falling similarity until they hold six titles (ties at
+   the boundary kept), and only those sets' best titles are ranked;
+7. every title takes its set's six best candidates, drops itself and keeps five.
 
-Step 4 removes the popular genre sets, the ones that would pair with the most other
-sets, from the pair step entirely.
+Step 3 removes the popular genre sets, the ones that would pair with the most other
+sets, from the pair steps entirely.
 
-Step 6 joins titles to a table with one short row per set; a set held by a third of all
+Step 7 joins titles to a table with one short row per set; a set held by a third of all
 titles is a skewed key there, which AQE splits.  Each title's output is five rows at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import parse_lenient, token_set
@@ -40,6 +43,55 @@ def genre_sets(catalog: DataFrame) -> DataFrame:
     return catalog.select("id", "score", gset.alias("gset")).where(F.size("gset") > 0)
 
 
+def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
+    return shared.cast("double") / (size + other_size - shared).cast("double")
+
+
+def _bounds(small: DataFrame, sets: DataFrame, need: int) -> DataFrame:
+    """``a_id, bound``: the similarity down to which near sets of a set hold ``need`` titles, else 0."""
+    gset = F.col("gset")
+    keys = F.explode(F.concat(F.array(gset), F.transform(gset, lambda g: F.filter(gset, lambda x: x != g))))
+    keyed = lambda side, name: side.select(
+        F.col("set_id").alias(f"{name}_id"), F.col("set_size").alias(f"{name}_size"), "take", keys.alias("key")
+    ).where(F.size("key") > 0)
+    near = (
+        keyed(small, "a").drop("take").join(keyed(sets, "b"), "key")
+        .groupBy("a_id", "b_id", "a_size", "b_size", "take")
+        .agg(F.max(F.size("key")).alias("shared"))
+        .withColumn("similarity", _jaccard(F.col("shared"), F.col("a_size"), F.col("b_size")))
+    )
+    held = F.sum("take").over(Window.partitionBy("a_id").orderBy(F.col("similarity").desc(), "b_id"))
+    reached = F.max(F.when(F.col("held") >= need, F.col("similarity")))
+    return near.withColumn("held", held).groupBy("a_id").agg(F.coalesce(reached, F.lit(0.0)).alias("bound"))
+
+
+def _similar_sets(small: DataFrame, sets: DataFrame, need: int) -> DataFrame:
+    """``a_id, b_id, b_take, similarity`` of all set pairs that reach the bound of ``a_id``."""
+    members = sets.select("set_id", "set_size", "gset", "take", F.explode("gset").alias("genre"))
+    spread = members.groupBy("genre").agg(F.count(F.lit(1)).alias("n_sets"))
+    rarest = Window.partitionBy("set_id").orderBy("n_sets", "genre")
+    must_share = F.greatest(F.ceil(F.col("bound") * F.col("set_size") - 1e-9), F.lit(1))
+    a = (
+        members.join(_bounds(small, sets, need).withColumnRenamed("a_id", "set_id"), "set_id")
+        .join(spread, "genre")
+        .withColumn("place", F.row_number().over(rarest))
+        .where(F.col("place") <= F.col("set_size") - must_share + 1)
+        .select(F.col("set_id").alias("a_id"), F.col("set_size").alias("a_size"), F.col("gset").alias("a_set"), "bound", "genre")
+    )
+    b = members.select(
+        F.col("set_id").alias("b_id"), F.col("set_size").alias("b_size"), F.col("gset").alias("b_set"), F.col("take").alias("b_take"), "genre"
+    )
+    shared = F.size(F.array_intersect("a_set", "b_set"))
+    return (
+        a.join(b, "genre")
+        .where(F.least("a_size", "b_size") >= F.col("bound") * F.greatest("a_size", "b_size") - 1e-9)
+        .withColumn("similarity", _jaccard(shared, F.col("a_size"), F.col("b_size")))
+        .where("similarity >= bound")
+        .select("a_id", "b_id", "b_take", "similarity")
+        .distinct()
+    )
+
+
 def similar_titles(catalog: DataFrame, k: int = 5) -> DataFrame:
     """``id, rank, other_id, similarity`` for the ``k`` most similar other titles."""
     need = k + 1
@@ -55,29 +107,13 @@ def similar_titles(catalog: DataFrame, k: int = 5) -> DataFrame:
     best = top_k_per_group(titles, ["set_id"], [F.col("score").desc_nulls_last(), F.col("id")], need, "_r").select(
         F.col("set_id").alias("b_id"), F.col("id").alias("other_id"), F.col("score").alias("other_score"), "_r"
     )
-    members = sets.select("set_id", F.explode("gset").alias("genre"))
     self_sufficient = F.col("n_titles") >= need
     own = (
         best.join(sets.where(self_sufficient).select(F.col("set_id").alias("b_id")), "b_id")
         .select(F.col("b_id").alias("a_id"), "_r", "other_id", F.lit(1.0).alias("similarity"))
     )
-    a = members.join(sets.where(~self_sufficient).select("set_id"), "set_id").select(F.col("set_id").alias("a_id"), "genre")
-    b = members.select(F.col("set_id").alias("b_id"), "genre")
-    sizes_a = sets.select(F.col("set_id").alias("a_id"), F.col("set_size").alias("a_size"))
-    sizes_b = sets.select(
-        F.col("set_id").alias("b_id"), F.col("set_size").alias("b_size"), F.least("n_titles", F.lit(need)).alias("b_take")
-    )
-    pairs = (
-        a.join(b, "genre")
-        .groupBy("a_id", "b_id")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .join(sizes_a, "a_id")
-        .join(sizes_b, "b_id")
-        .withColumn(
-            "similarity",
-            F.col("shared").cast("double") / (F.col("a_size") + F.col("b_size") - F.col("shared")).cast("double"),
-        )
-    )
+    sized = sets.withColumn("take", F.least("n_titles", F.lit(need)))
+    pairs = _similar_sets(sized.where(~self_sufficient), sized, need)
     by_sim = Window.partitionBy("a_id").orderBy(F.col("similarity").desc(), F.col("b_id"))
     before = F.sum("b_take").over(by_sim.rowsBetween(Window.unboundedPreceding, -1))
     flagged = pairs.withColumn("_before", F.coalesce(before, F.lit(0)))
