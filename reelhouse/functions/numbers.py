@@ -43,11 +43,6 @@ def to_decimal(text: Column, precision: int = 10, scale: int = 2) -> Column:
     return F.when(is_decimal_text(text), _trimmed(text).try_cast(f"decimal({precision},{scale})"))
 
 
-def nan_to_null(value: Column) -> Column:
-    """Turn a floating NaN into NULL so it cannot spoil means or rank first."""
-    return F.when(~F.isnan(value), value)
-
-
 def year_to_date(year: Column) -> Column:
     """1 January of the year, for years 1 to 9999; NULL otherwise."""
     return F.when(year.between(1, 9999), F.make_date(year, F.lit(1), F.lit(1)))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import contains_any, contains_count, is_list_literal
-from reelhouse.functions.ratings import DEFAULT_MIN_AGE, min_age
 
 
 def filter_age(catalog: DataFrame, age: int) -> DataFrame:
@@ -90,11 +89,6 @@ def project(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols)
 
 
-def with_min_age(df: DataFrame, mapping: dict[str, int] | None = None, default: int = DEFAULT_MIN_AGE) -> DataFrame:
-    """Add ``min_age`` from ``age_certification`` (unlisted certifications get ``default``)."""
-    return df.withColumn("min_age", min_age(F.col("age_certification"), mapping, default))
-
-
 def with_match_count(df: DataFrame, genres: Sequence[str]) -> DataFrame:
     """Add ``nb_genre``: how many chosen genres occur in the genre text, each once."""
     return df.withColumn("nb_genre", contains_count(F.col("genres"), list(genres)))

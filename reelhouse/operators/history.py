@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import to_double, to_int_truncated
-from reelhouse.operators.catalog import latest_versions, latest_with_version_count, versions
+from reelhouse.operators.catalog import latest_with_version_count, versions
 
 
 def coerce_numbers(records: DataFrame) -> DataFrame:
@@ -77,12 +77,3 @@ def score_drift(records: DataFrame) -> DataFrame:
 def latest_snapshot(records: DataFrame) -> DataFrame:
     """All columns of each id's newest row, plus ``n_versions``."""
     return latest_with_version_count(records)
-
-
-def merge_latest(target: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` rows into a table keyed by id; the newest export wins.
-
-    "Newest per id" is associative, commutative and idempotent, so merging batches in
-    any order, re-running a batch, or receiving old rows late all give the same table.
-    """
-    return latest_versions(target.unionByName(incoming))

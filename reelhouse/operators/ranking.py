@@ -68,11 +68,6 @@ def with_global_position(df: DataFrame, order: Sequence[Column], col: str = "pos
     )
 
 
-def sort_by_year(df: DataFrame) -> DataFrame:
-    """Oldest first, unknown years first, ties by id (a total, repeatable order)."""
-    return df.orderBy(F.col("year").asc_nulls_first(), F.col("id").asc())
-
-
 def top_by_score(df: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-scored rows, unknown scores last, ties by id."""
     return top_k(df, score_order(), k)
