@@ -100,10 +100,13 @@ def mix_sources(
     added = ["size", "source_size", "target", "copies", "taken"]
     identity = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     uniform = (F.pmod(identity, F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    docs = docs.drop(*added)
+    # Plain columns, unlike a struct of them, are left out of the shuffles when nobody reads them.
+    carried = {f"row_{name}": name for name in docs.columns}
+    quoted = lambda name: F.col("`" + name.replace("`", "``") + "`")
     rows = (
-        docs.drop(*added)
-        .select(
-            F.struct("*").alias("row"),
+        docs.select(
+            *[quoted(name).alias(as_name) for as_name, name in carried.items()],
             "doc_id",
             "source",
             word_count(F.col("text")).alias("size"),
@@ -132,5 +135,5 @@ def mix_sources(
         .join(placed, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bin") == F.col("of_bin")))
         .withColumn("copies", complete + once_more.cast("long"))
         .withColumn("taken", F.col("size") * F.col("copies"))
-        .select("row.*", *added)
+        .select(*[quoted(as_name).alias(name) for as_name, name in carried.items()], *added)
     )
