@@ -1,8 +1,9 @@
 """Finding benchmark questions in documents, also with other numbers, names and units.
 
 Texts become templates: numbers, units of measurement and names turn into typed
-placeholders, words into their lower-case form, and punctuation goes.  Windows of
-``WINDOW`` template tokens are hashed and joined between benchmark and documents.  A match
+placeholders, words into their lower-case form, and punctuation goes.  A capitalised word
+at the start of a sentence may be a name or not, so windows that hold one are read both ways.
+Windows of ``WINDOW`` template tokens are hashed and joined between benchmark and documents.  A match
 must fill its slots consistently: along one alignment of an item with a document, equal
 fillers of the item stand for equal fillers of the document, so "3 apples ... 3" matches
 "7 apples ... 7" but not "7 apples ... 9".  A document is reported for an item when such
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 8
@@ -36,7 +37,7 @@ UNITS = frozenset(
 _TOKEN = re.compile(r"[0-9]+(?:[.,][0-9]+)*|[^\W\d_]+|[.!?:\n$€£%]")
 _END, _NUMBER, _UNIT, _NAME = range(4)
 _PLACEHOLDERS = 4
-_WINDOWS = "id long, position int, length int, bit int, key long, fillers array<string>"
+_WINDOWS = "id long, position int, length int, bit int, key long, sure boolean, fillers array<string>"
 
 
 class _Codes(dict):
@@ -58,16 +59,35 @@ class _Codes(dict):
         return code
 
 
-def _template(text: str, codes: _Codes) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Template codes, the place of each in the tokens, and the tokens."""
+def _templates(text: str, codes: _Codes) -> tuple[list[str], list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]]]:
+    """The tokens of a text and its readings, with capitals at sentence starts as words and as names.
+
+    A reading has the template codes, the place of each in the tokens, its position in the
+    first reading and, in the second one, whether it is such a capital.
+    """
     tokens = _TOKEN.findall(text)
     code = np.fromiter(map(codes.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
     word = code >= _PLACEHOLDERS
-    inside = np.append(False, code[:-1] != _END)  # a capital at the start of a sentence says nothing
-    name = word & (code & np.uint64(1) == 1) & inside
-    code = np.where(name, np.uint64(_NAME), np.where(word, code & ~np.uint64(1), code))
-    kept = np.flatnonzero((code != _END) & ~(name & np.append(False, name[:-1])))
-    return code[kept], kept, tokens
+    capital = word & (code & np.uint64(1) == 1)
+    leading = capital & np.append(True, code[:-1] == _END)[: len(code)]
+    plain = np.where(word, code & ~np.uint64(1), code)
+
+    def read(name: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        kept = np.flatnonzero((code != _END) & ~(name & np.append(False, name[:-1])[: len(name)]))
+        return np.where(name, np.uint64(_NAME), plain)[kept], kept
+
+    first, places = read(capital & ~leading)
+    readings = [(first, places, np.arange(len(places)), None)]
+    if leading.any():
+        second, kept = read(capital)
+        readings.append((second, kept, np.searchsorted(places, kept), leading[kept]))
+    return tokens, readings
+
+
+def _sums(marks: np.ndarray, length: int) -> np.ndarray:
+    """How many marks each window of ``length`` holds."""
+    total = np.append(0, np.cumsum(marks))
+    return total[length:] - total[:-length]
 
 
 def _windows(window: int, lengths: tuple[int, ...] = (), bitmap: np.ndarray | None = None):
@@ -82,31 +102,32 @@ def _windows(window: int, lengths: tuple[int, ...] = (), bitmap: np.ndarray | No
         for batch in batches:
             rows = []
             for id_, text in zip(batch["id"], batch["text"]):
-                code, place, tokens = _template(text, codes)
-                for length in lengths or (min(window, max(len(code), MIN_TOKENS)),):
-                    count = len(code) - length + 1
-                    if count < 1:
-                        continue
-                    key, words = np.full(count, length, np.uint64), np.zeros(count, np.int64)
-                    for i in range(length):
-                        part = code[i : i + count]
-                        key = key * np.uint64(0x9E3779B97F4A7C15) + part
-                        words += part >= _PLACEHOLDERS
-                    key ^= key >> np.uint64(32)
-                    bit = (key % np.uint64(BITMAP_BITS)).astype(np.int64)
-                    found = 2 * words >= length
-                    if bitmap is not None:
-                        found &= (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
-                    for start in np.flatnonzero(found).tolist():
-                        fillers = [
-                            " ".join(t for t in tokens[place[i] : place[i + 1] if i + 1 < len(place) else None] if t.istitle())
-                            if code[i] == _NAME
-                            else tokens[place[i]]
-                            for i in range(start, start + length)
-                            if code[i] < _PLACEHOLDERS
-                        ]
-                        rows.append((id_, start, length, bit[start], key[start].astype(np.int64), fillers))
-            found = pd.DataFrame(rows, columns=["id", "position", "length", "bit", "key", "fillers"])
+                tokens, readings = _templates(text, codes)
+                for code, place, position, leading in readings:
+                    for length in lengths or (min(window, max(len(code), MIN_TOKENS)),):
+                        count = len(code) - length + 1
+                        if count < 1:
+                            continue
+                        key = np.full(count, length, np.uint64)
+                        for i in range(length):
+                            key = key * np.uint64(0x9E3779B97F4A7C15) + code[i : i + count]
+                        key ^= key >> np.uint64(32)
+                        bit = (key % np.uint64(BITMAP_BITS)).astype(np.int64)
+                        found = 2 * _sums(code >= _PLACEHOLDERS, length) >= length
+                        if leading is not None:  # the other windows are in the first reading
+                            found &= _sums(leading, length) > 0
+                        if bitmap is not None:
+                            found &= (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+                        for start in np.flatnonzero(found).tolist():
+                            fillers = [
+                                " ".join(t for t in tokens[place[i] : place[i + 1] if i + 1 < len(place) else None] if t.istitle())
+                                if code[i] == _NAME
+                                else tokens[place[i]]
+                                for i in range(start, start + length)
+                                if code[i] < _PLACEHOLDERS
+                            ]
+                            rows.append((id_, position[start], length, bit[start], key[start].astype(np.int64), leading is None, fillers))
+            found = pd.DataFrame(rows, columns=["id", "position", "length", "bit", "key", "sure", "fillers"])
             yield found.astype({"id": "Int64"})
 
     return cut
@@ -121,6 +142,16 @@ def _bitmap(windows: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
+def _consistent(slots: str) -> Column:
+    """Whether equal fillers of the item always stand for equal fillers of the document."""
+    return F.size(slots) == F.size(F.array_distinct(F.transform(slots, lambda s: s["item_fillers"])))
+
+
+def _differs(slot: Column) -> Column:
+    """Whether the fillers differ; a capitalised word before a copied name joins it and changes nothing."""
+    return ~F.concat(F.lit(" "), slot["doc_fillers"]).endswith(F.concat(F.lit(" "), slot["item_fillers"]))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE) -> DataFrame:
     """One row per document and benchmark item that it contains.
 
@@ -136,27 +167,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
     lengths = tuple(sorted(row["length"] for row in item_side.select("length").distinct().collect())) or (window,)
     doc_side = texts.mapInPandas(_windows(window, lengths, _bitmap(item_side)), _WINDOWS)
     sides = [
-        side.select("key", *[F.col(c).alias(f"{name}_{c}") for c in ("id", "position", "fillers")])
+        side.select("key", *[F.col(c).alias(f"{name}_{c}") for c in ("id", "position", "sure", "fillers")])
         for name, side in (("doc", doc_side), ("item", item_side))
     ]
-    slots = F.arrays_zip("item_fillers", "doc_fillers")
+    slots, sure = F.arrays_zip("item_fillers", "doc_fillers"), F.col("item_sure") & F.col("doc_sure")
+    all_slots = lambda windows: F.array_distinct(F.flatten(F.collect_set(F.when(windows, slots))))
     aligned = (
         sides[0]
         .join(sides[1], "key")
         .groupBy("doc_id", "item_id", (F.col("doc_position") - F.col("item_position")).alias("shift"))
         .agg(
-            F.collect_set("item_position").alias("positions"),
-            F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
+            F.collect_set(F.when(sure, F.col("item_position"))).alias("sure_positions"),
+            F.collect_set(F.when(~sure, F.col("item_position"))).alias("other_positions"),
+            all_slots(sure).alias("sure_slots"),
+            all_slots(F.lit(True)).alias("slots"),
         )
     )
-    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item_fillers"])))
-    changed = F.exists("slots", lambda s: s["item_fillers"] != s["doc_fillers"])
+    # A changed word that only may be a name must not discard the windows without it.
+    counted = aligned.select(
+        "doc_id",
+        "item_id",
+        F.when(_consistent("slots"), F.array_union("sure_positions", "other_positions"))
+        .when(_consistent("sure_slots"), F.col("sure_positions"))
+        .alias("positions"),
+        F.exists(F.when(_consistent("slots"), F.col("slots")).otherwise(F.col("sure_slots")), _differs).alias("changed"),
+    )
     matched = (
-        aligned.where(consistent)
+        counted.where(F.size("positions") > 0)
         .groupBy("doc_id", "item_id")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_set("positions")))).alias("matched_windows"),
-            F.max(changed).alias("changed"),
+            F.max("changed").alias("changed"),
         )
     )
     totals = item_side.groupBy(F.col("id").alias("total_id")).agg(F.count_distinct("position").alias("item_windows"))
