@@ -6,7 +6,8 @@ at the start of a sentence may be a name or not, so windows that hold one are re
 Windows of ``WINDOW`` template tokens are hashed and joined between benchmark and documents.  A match
 must fill its slots consistently: along one alignment of an item with a document, equal
 fillers of the item stand for equal fillers of the document, so "3 apples ... 3" matches
-"7 apples ... 7" but not "7 apples ... 9".  A document is reported for an item when such
+"7 apples ... 7" but not "7 apples ... 9".  Windows copied with their fillers count in any
+case.  A document is reported for an item when such
 windows cover at least ``MIN_SHARE`` of the item's windows.
 
 Documents only ship windows whose hash is set in a bitmap of the benchmark's hashes.  The
@@ -171,26 +172,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
         for name, side in (("doc", doc_side), ("item", item_side))
     ]
     slots, sure = F.arrays_zip("item_fillers", "doc_fillers"), F.col("item_sure") & F.col("doc_sure")
+    changed = F.exists(slots, _differs)
+    positions = lambda windows: F.collect_set(F.when(windows, F.col("item_position")))
     all_slots = lambda windows: F.array_distinct(F.flatten(F.collect_set(F.when(windows, slots))))
     aligned = (
         sides[0]
         .join(sides[1], "key")
         .groupBy("doc_id", "item_id", (F.col("doc_position") - F.col("item_position")).alias("shift"))
         .agg(
-            F.collect_set(F.when(sure, F.col("item_position"))).alias("sure_positions"),
-            F.collect_set(F.when(~sure, F.col("item_position"))).alias("other_positions"),
-            all_slots(sure).alias("sure_slots"),
-            all_slots(F.lit(True)).alias("slots"),
+            positions(~changed).alias("copied"),
+            positions(changed & sure).alias("sure_changed"),
+            positions(changed).alias("all_changed"),
+            all_slots(changed & sure).alias("sure_slots"),
+            all_slots(changed).alias("slots"),
         )
     )
     # A changed word that only may be a name must not discard the windows without it.
+    refilled = F.when(_consistent("slots"), F.col("all_changed")).when(_consistent("sure_slots"), F.col("sure_changed"))
     counted = aligned.select(
         "doc_id",
         "item_id",
-        F.when(_consistent("slots"), F.array_union("sure_positions", "other_positions"))
-        .when(_consistent("sure_slots"), F.col("sure_positions"))
-        .alias("positions"),
-        F.exists(F.when(_consistent("slots"), F.col("slots")).otherwise(F.col("sure_slots")), _differs).alias("changed"),
+        F.array_union("copied", F.coalesce(refilled, F.array().cast("array<int>"))).alias("positions"),
+        (F.size("all_changed") > 0).alias("changed"),
     )
     matched = (
         counted.where(F.size("positions") > 0)
