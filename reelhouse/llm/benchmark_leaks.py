@@ -38,7 +38,7 @@ UNITS = frozenset(
 _TOKEN = re.compile(r"[0-9]+(?:[.,][0-9]+)*|[^\W\d_]+|[.!?:\n$€£%]")
 _END, _NUMBER, _UNIT, _NAME = range(4)
 _PLACEHOLDERS = 4
-_WINDOWS = "id long, position int, length int, bit int, key long, sure boolean, fillers array<string>"
+_WINDOWS = "id long, text_hash long, position int, length int, bit int, key long, sure boolean, fillers array<string>"
 
 
 class _Codes(dict):
@@ -102,7 +102,7 @@ def _windows(window: int, lengths: tuple[int, ...] = (), bitmap: np.ndarray | No
         codes = _Codes()
         for batch in batches:
             rows = []
-            for id_, text in zip(batch["id"], batch["text"]):
+            for id_, text_hash, text in zip(batch["id"], batch["text_hash"], batch["text"]):
                 tokens, readings = _templates(text, codes)
                 for code, place, position, leading in readings:
                     for length in lengths or (min(window, max(len(code), MIN_TOKENS)),):
@@ -127,8 +127,9 @@ def _windows(window: int, lengths: tuple[int, ...] = (), bitmap: np.ndarray | No
                                 for i in range(start, start + length)
                                 if code[i] < _PLACEHOLDERS
                             ]
-                            rows.append((id_, position[start], length, bit[start], key[start].astype(np.int64), leading is None, fillers))
-            found = pd.DataFrame(rows, columns=["id", "position", "length", "bit", "key", "sure", "fillers"])
+                            place_and_key = position[start], length, bit[start], key[start].astype(np.int64)
+                            rows.append((id_, text_hash, *place_and_key, leading is None, fillers))
+            found = pd.DataFrame(rows, columns=["id", "text_hash", "position", "length", "bit", "key", "sure", "fillers"])
             yield found.astype({"id": "Int64"})
 
     return cut
@@ -156,19 +157,19 @@ def _differs(slot: Column) -> Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE) -> DataFrame:
     """One row per document and benchmark item that it contains.
 
-    ``doc_id, item_id, matched_windows, item_windows, share`` and ``changed``, true when the
-    document fills some slot differently.  Items shorter than ``window`` tokens are matched
+    ``doc_id, text_hash, item_id, matched_windows, item_windows, share`` and ``changed``, true
+    when the document fills some slot differently.  ``doc_id`` and ``text_hash``, the
+    ``xxhash64`` of the text, name a document, so rows without ``doc_id`` are told apart.  Items shorter than ``window`` tokens are matched
     as a whole, those under ``MIN_TOKENS`` tokens not at all.  Null texts contain nothing,
-    repeated rows count once, rows without ``doc_id`` count as one document, and an empty
-    table on either side gives an empty result.
+    repeated rows count once, and an empty table on either side gives an empty result.
     """
-    items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").alias("id"), "text")
-    texts = docs.where(F.col("text").isNotNull()).select(F.col("doc_id").alias("id"), "text")
+    items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
+    texts = docs.where(F.col("text").isNotNull()).select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
     item_side = items.mapInPandas(_windows(window), _WINDOWS)
     lengths = tuple(sorted(row["length"] for row in item_side.select("length").distinct().collect())) or (window,)
     doc_side = texts.mapInPandas(_windows(window, lengths, _bitmap(item_side)), _WINDOWS)
     sides = [
-        side.select("key", *[F.col(c).alias(f"{name}_{c}") for c in ("id", "position", "sure", "fillers")])
+        side.select("key", *[F.col(c).alias(f"{name}_{c}") for c in ("id", "text_hash", "position", "sure", "fillers")])
         for name, side in (("doc", doc_side), ("item", item_side))
     ]
     slots, sure = F.arrays_zip("item_fillers", "doc_fillers"), F.col("item_sure") & F.col("doc_sure")
@@ -178,7 +179,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
     aligned = (
         sides[0]
         .join(sides[1], "key")
-        .groupBy("doc_id", "item_id", (F.col("doc_position") - F.col("item_position")).alias("shift"))
+        .groupBy("doc_id", "doc_text_hash", "item_id", (F.col("doc_position") - F.col("item_position")).alias("shift"))
         .agg(
             positions(~changed).alias("copied"),
             positions(changed & sure).alias("sure_changed"),
@@ -191,13 +192,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
     refilled = F.when(_consistent("slots"), F.col("all_changed")).when(_consistent("sure_slots"), F.col("sure_changed"))
     counted = aligned.select(
         "doc_id",
+        "doc_text_hash",
         "item_id",
         F.array_union("copied", F.coalesce(refilled, F.array().cast("array<int>"))).alias("positions"),
         (F.size("all_changed") > 0).alias("changed"),
     )
     matched = (
         counted.where(F.size("positions") > 0)
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc_id", "doc_text_hash", "item_id")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_set("positions")))).alias("matched_windows"),
             F.max("changed").alias("changed"),
@@ -208,5 +210,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
         matched.join(totals, F.col("item_id").eqNullSafe(F.col("total_id")))
         .withColumn("share", F.col("matched_windows") / F.col("item_windows"))
         .where(F.col("share") >= min_share)
-        .select("doc_id", "item_id", "matched_windows", "item_windows", "share", "changed")
+        .select("doc_id", F.col("doc_text_hash").alias("text_hash"), "item_id", "matched_windows", "item_windows", "share", "changed")
     )

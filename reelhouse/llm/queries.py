@@ -79,7 +79,7 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that contain a benchmark question, reworded numbers and names included."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return benchmark_leaks.find_leaks(docs, read_table(spark, base_dir, "benchmark"))
+    return benchmark_leaks.find_leaks(docs, read_table(spark, base_dir, "benchmark")).drop("text_hash")
 
 
 def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
