@@ -2,12 +2,15 @@
 
 Pages of one host carry the same menus, notices and teasers.  The operator concatenates the
 word streams of a host's pages, sorts the suffixes by their first ``SHARED_WORDS`` words and
-so finds the long word sequences that stand on several pages; any longer repeat is a run
+so finds the long word sequences that stand in several texts; any longer repeat is a run
 of such sequences.  Covered words are boilerplate, the runs between them are content.
 
+Copies are no boilerplate.  Pages with equal texts count as one, and a page that would lose
+nearly all its text is a near copy: it stays whole, and all near copies together count as one text.
+
 Markup corrects both sides.  Menus, headers, footers, sidebars, forms, adverts, notices and
 reader comments never count as content.  Inside an ``article`` or ``main`` element, text is
-content even when another page quotes or copies it, unless most pages of the host carry it.
+content even when another page quotes it, unless most texts of the host carry it.
 
 A host may own a third of all pages.  Pages are range-partitioned by host and page, so such
 a host spreads over many tasks, and every task works in blocks of at most ``BLOCK_WORDS``.
@@ -26,9 +29,13 @@ from pyspark.sql import functions as F
 
 SHARED_WORDS = 8  # a power of two
 BLOCK_WORDS = 500_000
-#: Text in an article is boilerplate on more than this share of a block's pages, if there are so many.
+#: Text in an article is boilerplate in more than this share of a block's texts, if there are so many.
 ARTICLE_SHARE = 0.5
-ARTICLE_PAGES = 8
+ARTICLE_TEXTS = 8
+#: Other text is boilerplate in so many texts; two may quote each other.
+OTHER_TEXTS = 3
+#: A text of which less than this share is its own is a near copy.
+OWN_SHARE = 0.25
 
 _CHROME, _OTHER, _ARTICLE = range(3)
 _CHROME_TAGS = frozenset("nav header footer aside form button dialog menu".split())
@@ -116,29 +123,36 @@ def pages_sharing(words: np.ndarray, page: np.ndarray) -> np.ndarray:
 
 def _main_texts(pages: list[tuple[int | None, str | None, str]]) -> list[str]:
     """The main text of each page of one host."""
-    parsed = [page_blocks(source) for _, _, source in pages]
     numbers: dict[str, int] = {}
-    owners: dict[int | None, int] = {}
-    stream, owner = [], []
-    for (page_id, _, _), blocks in zip(pages, parsed):
-        number = owners.setdefault(page_id, len(owners))  # repeated rows are one page
-        for _, words in blocks:
+    places: dict[tuple[int, str], tuple[int, int]] = {}  # of each distinct text in the stream
+    keys, stream, owner = [], [], []
+    for _, _, source in pages:
+        blocks = page_blocks(source)
+        main = _ARTICLE if any(zone == _ARTICLE for zone, _ in blocks) else _OTHER
+        words = [word for zone, block in blocks if zone == main for word in block]
+        keys.append((main, " ".join(words)))
+        if keys[-1] not in places:
+            places[keys[-1]] = len(stream), len(stream) + len(words)
+            words += [word for zone, block in blocks if zone != main for word in block]
             stream += [numbers.setdefault(word, len(numbers)) for word in words]
-            owner += [number] * len(words)
-    covered = pages_sharing(np.array(stream, np.int64), np.array(owner, np.int64)) if stream else np.empty(0)
-    article_limit = max(ARTICLE_PAGES - 1, ARTICLE_SHARE * len(owners))
-    texts, at = [], 0
-    for blocks in parsed:
-        has_article = any(zone == _ARTICLE for zone, _ in blocks)
-        kept: list[str] = []
-        for zone, words in blocks:
-            shared = covered[at : at + len(words)]
-            at += len(words)
-            if zone == _ARTICLE or not has_article:
-                limit = article_limit if zone == _ARTICLE else 1
-                kept += words if shared.max() <= limit else [w for w, n in zip(words, shared) if n <= limit]
-        texts.append(" ".join(kept))
-    return texts
+            owner += [len(places)] * len(words)
+    if not stream:
+        return [""] * len(pages)
+    sequence, text = np.array(stream, np.int64), np.array(owner, np.int64)
+    limits = {_ARTICLE: max(ARTICLE_TEXTS - 1, ARTICLE_SHARE * len(places)), _OTHER: OTHER_TEXTS - 1}
+    covered = pages_sharing(sequence, text)
+    copies = {
+        key for key, (start, end) in places.items() if (covered[start:end] <= limits[key[0]]).sum() < OWN_SHARE * (end - start)
+    }
+    if copies:
+        text[np.isin(text, [text[places[key][0]] for key in copies])] = 0
+        covered = pages_sharing(sequence, text)
+    found = {}
+    for key, (start, end) in places.items():
+        shared = covered[start:end] > limits[key[0]]
+        cut = key not in copies and shared.any()
+        found[key] = " ".join(w for w, s in zip(key[1].split(" "), shared) if not s) if cut else key[1]
+    return [found[key] for key in keys]
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
