@@ -48,7 +48,18 @@ _CHROME_NAMES = re.compile(
     r"toolbar|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: Names that say the same as a whole; "related-work" or "search-methods" are titles of sections.
+_WHOLE_NAMES = re.compile(
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|menu|nav|navbar|navigation|"
+    r"newsletter|notices?|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|complementary|"
+    r"contentinfo)(?:[_-](?:area|articles?|banner|bar|box|buttons?|container|form|icons?|links?|list|menu|notice|posts?|slot|"
+    r"stories|thread|widget|wrapper))*",
+    re.IGNORECASE,
+)
+#: Ids of sections often repeat their titles; these belong to no chapter of a text.
+_SECTION_IDS = re.compile(r"(?:breadcrumbs?|comments?|disqus|navbar|newsletter|sidebar)(?:[_-](?:area|list|section|thread))?", re.IGNORECASE)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
@@ -57,6 +68,23 @@ _MARKUP = re.compile(
 )
 
 
+def _named_chrome(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether the class, id or role of an element says that it is no content."""
+    for kind, *values in _NAMES.findall(attributes):
+        value, is_id = "".join(values), kind.lower() == "id"
+        if is_id and tag in _HEADINGS:
+            continue
+        if is_id and tag == "section":
+            named = _SECTION_IDS.fullmatch(value.strip())
+        elif in_article:
+            named = any(map(_WHOLE_NAMES.fullmatch, value.split()))
+        else:
+            named = _CHROME_NAMES.search(value)
+        if named:
+            return True
+    return False
+
+
 def page_blocks(source: str) -> list[tuple[int, list[str]]]:
     """(zone, words) of the text blocks outside menus, forms and the like, in page order."""
     blocks: list[tuple[int, list[str]]] = []
@@ -87,8 +115,7 @@ def page_blocks(source: str) -> list[tuple[int, list[str]]]:
         if tag in _ARTICLE_TAGS:
             articles = max(0, articles + (-1 if closing else 1))
         elif not closing and tag not in _VOID and tag not in ("html", "body", "p", "li"):
-            names = " ".join("".join(found) for found in _NAMES.findall(markup[4])) if "=" in markup[4] else ""
-            if tag in _CHROME_TAGS or names and _CHROME_NAMES.search(names):
+            if tag in _CHROME_TAGS or "=" in markup[4] and _named_chrome(tag, markup[4], articles > 0):
                 end_block()
                 chrome, depth = tag, 1
     if not chrome:
