@@ -6,7 +6,7 @@ Jaccard similarity of their sets reaches a threshold; groups are the connected c
 1. Equal sets fold into one node, so exact copies cost nothing below.
 2. Each node gets ``HASHES`` minima.  Bands of ``ROWS`` minima propose candidates: at a
    similarity of 0.8 a pair shares no band with a probability of 3e-6.
-3. Of every minimum the lowest two bits are kept, packed into sixteen longs.  Counting equal
+3. Of every minimum two mixed bits are kept, packed into sixteen longs.  Counting equal
    bit pairs, corrected for chance, estimates the similarity; pairs more than four standard
    deviations below the threshold are dropped.
 4. The remaining pairs are confirmed on their full sets.
@@ -78,6 +78,17 @@ def _minima(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return minima
 
 
+def _two_bits(minima: np.ndarray) -> np.ndarray:
+    """Two bits of each minimum, mixed with its function's number.
+
+    The low bits of ``x * odd`` agree for two given shingles under every function or under
+    none; mixed, they agree by chance for each function on its own.
+    """
+    mixed = (minima + (np.arange(len(minima), dtype=np.uint64) << np.uint64(32))) * np.uint64(_MIX)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed >> np.uint64(62)
+
+
 def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id, text_hash, n_shingles, node, bands, bits``; ``node`` is a hash of the whole set, null if empty."""
     ints = pa.list_(pa.int64())
@@ -98,7 +109,7 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
                     continue
                 minima = _minima(shingles, factors).astype(np.uint64)
                 bands = (minima[: BANDS * ROWS].reshape(BANDS, ROWS) * powers).sum(axis=1, dtype=np.uint64)
-                bits = ((minima & np.uint64(3)).reshape(-1, 32) << places).sum(axis=1, dtype=np.uint64)
+                bits = (_two_bits(minima).reshape(-1, 32) << places).sum(axis=1, dtype=np.uint64)
                 sketched = len(shingles), _node(shingles), bands.view(np.int64), bits.view(np.int64)
                 rows.append((doc_id, text_hash, *sketched))
             if rows:
