@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import (
     benchmark_leaks,
+    filter_audit,
     language_id,
     line_dedup,
     near_duplicates,
@@ -111,3 +112,9 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "source")
     mixed = source_mix.mix_sources(docs, source_mix.label_weights(read_table(spark, base_dir, "labels")))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, per source."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "source")
+    return filter_audit.audit_filters(docs, read_table(spark, base_dir, "labels"))
