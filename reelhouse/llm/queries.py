@@ -7,6 +7,8 @@ per document or page: counts, decisions and digests instead of texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from reelhouse.llm import (
     near_duplicates,
     page_text,
     personal_data,
+    pieces,
     quality_rules,
     secret_scan,
     source_mix,
@@ -118,3 +121,18 @@ def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """What five document filters remove in each of their 120 orders, per source."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "source")
     return filter_audit.audit_filters(docs, read_table(spark, base_dir, "labels"))
+
+
+def piece_round_trips(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests.
+
+    The model lies in ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``.
+    """
+    model = pieces.read_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    coded = pieces.round_trip(read_table(spark, base_dir, "documents").select("doc_id", "text"), model)
+    return coded.select(
+        "doc_id",
+        (F.octet_length("piece_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("piece_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
