@@ -24,6 +24,7 @@ from reelhouse.llm import (
     quality_rules,
     secret_scan,
     source_mix,
+    token_alignment,
 )
 
 
@@ -123,12 +124,28 @@ def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return filter_audit.audit_filters(docs, read_table(spark, base_dir, "labels"))
 
 
+def _tokenizer(name: str, folder: str | None) -> bytes:
+    return pieces.read_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+
+
+def token_alignments(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary correspond in every document.
+
+    The tokenizers lie in ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``.
+    """
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    models = [_tokenizer(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_tokens(docs, *models)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.add_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
 def piece_round_trips(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """SentencePiece ids of every document and the text they decode to, as digests.
 
     The model lies in ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``.
     """
-    model = pieces.read_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = _tokenizer("piece_bpe_32k.model", tokenizer_dir)
     coded = pieces.round_trip(read_table(spark, base_dir, "documents").select("doc_id", "text"), model)
     return coded.select(
         "doc_id",
