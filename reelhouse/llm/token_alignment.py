@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from reelhouse.session import materialize
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A word with the white space before it; a space or line break after other text begins one.
 _WORD = re.compile(r"\s+\S*(?:[^\S \n]\s*\S*)*")
-TABLE_WORDS = 200_000
+TABLE_WORDS = 400_000
 KEPT_CHARS = 64
 # Support tables up to this many pairs, about 100 MB in memory, go to every executor.
 BROADCAST_PAIRS = 2_000_000
@@ -87,7 +88,8 @@ def shared_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]
     groups, waiting = [], [(0, len(ends_a), 0, len(ends_b))]
     while waiting:
         interval = from_a, to_a, from_b, to_b = waiting.pop()
-        cut = _middle_cut(ends_a, ends_b, interval)
+        divisible = to_a - from_a > 1 and to_b - from_b > 1
+        cut = _middle_cut(ends_a, ends_b, interval) if divisible else None
         if cut is None:
             groups.append((to_a, to_b))
         else:
@@ -95,14 +97,15 @@ def shared_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]
     return groups
 
 
-def _linked_pairs(ids_a: list[int], ids_b: list[int]) -> tuple[list[int], list[int]]:
-    """All pairs of a group, each packed into one number, and how often they occur."""
+def _linked_pairs(ids_a: list[int], ids_b: list[int]) -> tuple[list[int], list[tuple[int, int]]]:
+    """The pairs of a group, each packed into one number, and further occurrences of some."""
+    if len(ids_a) == len(ids_b) == 1:
+        return [ids_a[0] << 32 | ids_b[0]], []
     if len(ids_a) * len(ids_b) <= 16:
-        pairs = [a << 32 | b for a in ids_a for b in ids_b]
-        return pairs, [1] * len(pairs)
+        return [a << 32 | b for a in ids_a for b in ids_b], []
     # Long periodic texts can have huge groups of few different ids.
     times = {a << 32 | b: n * m for a, n in Counter(ids_a).items() for b, m in Counter(ids_b).items()}
-    return list(times), list(times.values())
+    return list(times), [(pair, n - 1) for pair, n in times.items() if n > 1]
 
 
 class _Aligner:
@@ -116,6 +119,7 @@ class _Aligner:
             bytes([int(piece[1:-1], 16)]) if second.is_byte(i) else piece.replace(MARKER, " ").encode()
             for i, piece in enumerate(map(second.id_to_piece, range(len(second))))
         ]
+        self.names = list(map(str, range(max(first.n_vocab, len(second)))))
         self.words = _WORD.findall if by_word else lambda text: [text]
         self.table: dict[str, tuple] = {}
 
@@ -127,19 +131,19 @@ class _Aligner:
         if not b"".join(tokens_a) == b"".join(tokens_b) == joined.encode():
             return False
         ends_a, ends_b = list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b)))
-        groups, cut_a, cut_b = iter(shared_groups(ends_a, ends_b)), 0, 0
+        groups, cut_a, cut_b, name = iter(shared_groups(ends_a, ends_b)), 0, 0, self.names.__getitem__
         for word, word_end in zip(words, accumulate(len(word.encode()) for word in words)):
-            first_a, first_b, texts, pairs, times = cut_a, cut_b, [], [], []
-            while not cut_a or ends_a[cut_a - 1] < word_end:
+            first_a, first_b, texts, pairs, repeats, end = cut_a, cut_b, [], [], [], 0
+            while end < word_end:
                 from_a, from_b = cut_a, cut_b
                 cut_a, cut_b = next(groups)
+                end = ends_a[cut_a - 1]
                 own_a, own_b = ids_a[from_a:cut_a], ids_b[from_b:cut_b]
-                texts.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-                linked, often = _linked_pairs(own_a, own_b)
+                texts.append(f"{','.join(map(name, own_a))}|{','.join(map(name, own_b))}")
+                linked, more = _linked_pairs(own_a, own_b)
                 pairs += linked
-                times += often
-            figures = cut_a - first_a, cut_b - first_b, len(texts), sum(times)
-            self.table[word] = *figures, ";".join(texts), np.array(pairs, dtype=np.int64), np.array(times, dtype=np.int64)
+                repeats += more
+            self.table[word] = cut_a - first_a, cut_b - first_b, ";".join(texts), array("q", pairs).tobytes(), tuple(repeats)
         return True
 
     def align(self, text: str | None) -> tuple:
@@ -153,14 +157,15 @@ class _Aligner:
         new = [word for word in dict.fromkeys(words) if word not in self.table]
         if new and not self.learn(new):
             return nothing
-        *figures, groups, pairs, times = zip(*map(self.table.__getitem__, words))
+        n_a, n_b, texts, pairs, repeats = zip(*map(self.table.__getitem__, words))
         for word in new:
             if len(word) > KEPT_CHARS:
                 del self.table[word]
-        distinct, place = np.unique(np.concatenate(pairs), return_inverse=True)
-        occurrences = np.zeros(len(distinct), dtype=np.int64)
-        np.add.at(occurrences, place, np.concatenate(times))
-        return *map(sum, figures), ";".join(groups), distinct, occurrences
+        groups = ";".join(texts)
+        distinct, times = np.unique(np.frombuffer(b"".join(pairs), dtype=np.int64), return_counts=True)
+        for pair, more in chain.from_iterable(repeats):
+            times[np.searchsorted(distinct, pair)] += more
+        return sum(n_a), sum(n_b), groups.count("|"), int(times.sum()), groups, distinct, times
 
 
 def align_tokens(docs: DataFrame, byte_model: bytes, piece_model: bytes) -> DataFrame:
