@@ -2,7 +2,7 @@
 
 Exports carry years, runtimes and scores as text such as ``' 2004 '``, ``'1999.0'``,
 ``'95.5'``, ``'n/a'``, ``'7,1'`` or ``'NaN'``.  A value is read only when, after
-trimming spaces, it is a plain decimal number: an optional sign, digits, and an
+trimming white space, it is a plain decimal number: an optional sign, digits, and an
 optional point followed by digits.  Anything else becomes NULL, so one bad cell never
 fails a job (casts stay inside ``try_cast`` and run with ANSI mode on).
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelhouse.functions.text import trim_spaces
+from reelhouse.functions.text import WHITESPACE_CHARS
 
 # A plain decimal number: optional sign, digits, optional fraction.  \z anchors at the
 # very end, so a trailing line break does not pass.
@@ -20,7 +20,7 @@ DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _trimmed(text: Column) -> Column:
-    return trim_spaces(text)
+    return F.btrim(text, F.lit(WHITESPACE_CHARS))
 
 
 def is_decimal_text(text: Column) -> Column:

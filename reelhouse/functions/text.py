@@ -27,6 +27,10 @@ _EDGES = rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+\z"
 SPACE_CHARS = " \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u202f\u205f\u3000"
 
 
+# Every whitespace character, as text.
+WHITESPACE_CHARS = "\t\n\v\f\r\x1c\x1d\x1e\x1f\x85\u2028\u2029" + SPACE_CHARS
+
+
 def trim_spaces(text: Column) -> Column:
     """Remove leading and trailing space characters (category Zs)."""
     return F.btrim(text, F.lit(SPACE_CHARS))

@@ -258,26 +258,30 @@ def _set_bridge(sigs: DataFrame, choices: str, texts: DataFrame) -> DataFrame:
     return set_tokens.join(token_texts, "_tok").groupBy("_set", "_text").agg(F.count(F.lit(1)).alias("_hits"))
 
 
-def prepare(index: TitleIndex, profiles: DataFrame, span: int = 10) -> tuple[DataFrame, DataFrame]:
-    """Materialised profile side: ``sigs`` and ``signed``.
+def number_signatures(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``sigs``, the distinct signatures with a unique ``sig_id``, and ``signed`` with that id
+    in place of its signature ``sig``.
 
-    ``sigs`` has one row per distinct signature with a unique ``sig_id`` and the mean
-    runtime ``m`` of its type; ``signed`` maps ``profile_id`` to ``sig_id``.  Both feed
-    several joins, so they are written once to the shared folder, where the planner also
-    sees their real (small) sizes.
+    Both feed several joins, so they rest on tables in the shared folder, where the planner
+    also sees their real (small) sizes.
     """
-    signed = materialize(profile_signatures(profiles, span), "recommend-profiles")
+    signed = materialize(signed, "recommend-profiles")
     distinct_sigs = signed.select("sig").distinct()
-    means = _mean_minutes_by_type(index.cells, distinct_sigs)
-    sigs = materialize(
-        distinct_sigs.join(means, _sig("type") == F.col("choice"), "left")
-        .drop("choice")
-        .withColumn("sig_id", F.monotonically_increasing_id()),
-        "recommend-signatures",
-    )
+    sigs = materialize(distinct_sigs.withColumn("sig_id", F.monotonically_increasing_id()), "recommend-signatures")
     # The one join on the full signature; everything after uses the compact id.
-    signed_ids = signed.join(sigs.select("sig", "sig_id"), "sig").select("profile_id", "sig_id")
-    return sigs, signed_ids
+    return sigs, signed.join(sigs, "sig").drop("sig")
+
+
+def with_mean_minutes(index: TitleIndex, sigs: DataFrame) -> DataFrame:
+    """Add ``m``, the mean runtime of a signature's type in the indexed catalog."""
+    means = _mean_minutes_by_type(index.cells, sigs)
+    return sigs.join(means, _sig("type") == F.col("choice"), "left").drop("choice")
+
+
+def prepare(index: TitleIndex, profiles: DataFrame, span: int = 10) -> tuple[DataFrame, DataFrame]:
+    """The profile side: signatures with ``sig_id`` and ``m``, and each profile's ``sig_id``."""
+    sigs, signed = number_signatures(profile_signatures(profiles, span))
+    return materialize(with_mean_minutes(index, sigs), "recommend-signature-means"), signed
 
 
 def matched_pairs(index: TitleIndex, sigs: DataFrame, rows: DataFrame | None = None) -> DataFrame:
@@ -365,24 +369,32 @@ def recommend_batch(catalog: DataFrame, profiles: DataFrame, k: int = 10, span:
 
 def recommend_indexed(index: TitleIndex, profiles: DataFrame, k: int = 10, span: int = 10) -> DataFrame:
     """``recommend_batch`` against an already written title index."""
+    sigs, signed = prepare(index, profiles, span)
+    ranked = ranked_titles(index, sigs, k)
+    return signed.join(ranked, "sig_id").select("profile_id", "rank", "id", "nb_genre", "imdb_score")
+
+
+def ranked_titles(index: TitleIndex, sigs: DataFrame, k: int = 10) -> DataFrame:
+    """Up to ``k`` titles per signature: ``sig_id, rank, id, nb_genre, imdb_score``."""
     if k > index.k:
         raise ValueError(f"the title index keeps {index.k} titles per cell; {k} were asked for")
-    sigs, signed = prepare(index, profiles, span)
     pairs = matched_pairs(index, sigs).withColumn("_by_score", _sig("genres").isNotNull() | _sig("popular"))
-    ranked = top_k_per_group(pairs, ["sig_id"], ranking_order(F.col("_by_score")), k).select(
+    return top_k_per_group(pairs, ["sig_id"], ranking_order(F.col("_by_score")), k).select(
         "sig_id", F.col("rank").cast("int").alias("rank"), "id", "nb_genre", F.col("score").alias("imdb_score")
     )
-    return signed.join(ranked, "sig_id").select("profile_id", "rank", "id", "nb_genre", "imdb_score")
 
 
 def candidate_counts(catalog: DataFrame, profiles: DataFrame, span: int = 10) -> DataFrame:
     """Per profile, how many titles pass all its filters (0 when none)."""
     index = index_titles(catalog)
     sigs, signed = prepare(index, profiles, span)
-    counts = matched_pairs(index, sigs, index.cells).groupBy("sig_id").agg(F.sum("n").alias("n_candidates"))
-    return signed.join(counts, "sig_id", "left").select(
-        "profile_id", F.coalesce(F.col("n_candidates"), F.lit(0)).cast("bigint").alias("n_candidates")
-    )
+    return signed.join(count_matches(index, sigs), "sig_id").select("profile_id", F.col("n_titles").alias("n_candidates"))
+
+
+def count_matches(index: TitleIndex, sigs: DataFrame) -> DataFrame:
+    """``sig_id`` and ``n_titles``, the titles passing all filters of each signature (0 when none)."""
+    found = matched_pairs(index, sigs, index.cells).groupBy("sig_id").agg(F.sum("n").alias("n_titles"))
+    return sigs.select("sig_id").join(found, "sig_id", "left").fillna(0, ["n_titles"])
 
 
 def preferences_frame(spark, prefs: Sequence[tuple[int, Preferences]]) -> DataFrame:
@@ -406,6 +418,10 @@ __all__ = [
     "matched_pairs",
     "prepare",
     "index_titles",
+    "number_signatures",
+    "with_mean_minutes",
+    "ranked_titles",
+    "count_matches",
     "recommend_indexed",
     "TitleIndex",
 ]

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import to_double, to_int_truncated
 from reelhouse.functions.text import strip_whitespace
+from reelhouse.sources.csv_files import read_lines
 from reelhouse.sources.tables import CATALOG_COLUMNS
 
 # A record starts on a line whose raw text begins with a title-id prefix.
@@ -57,9 +58,14 @@ def number_lines(
     block_size: int = DEFAULT_BLOCK_SIZE,
     file_col: str = "file_name",
     order_col: str = "line_no",
+    block_col: str | None = None,
 ) -> DataFrame:
-    """Add ``is_start`` and ``record_no`` to every line, numbering records per file."""
-    block = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
+    """Add ``is_start`` and ``record_no`` to every line, numbering records per file.
+
+    ``block_col`` names a column whose values already cut each file into ascending blocks,
+    such as the splits in which a text file was read.
+    """
+    block = F.col(block_col) if block_col else F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
     tagged = lines.select("*", _starts_record(F.col("line"), start_pattern).alias("is_start"), block.alias("_block"))
     in_block = Window.partitionBy(file_col, "_block").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -152,11 +158,9 @@ def unparseable_records(records: DataFrame) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    """Remove enclosing quotes and undo doubled quotes; an empty field is NULL."""
+    """Remove enclosing quotes and undo doubled quotes; an empty field, quoted or not, is NULL."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(
-        F.when(field != "", field)
-    )
+    return F.nullif(F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field), F.lit(""))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -188,14 +192,22 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
 
 
+def records_of_files(spark, path: str, start_pattern: str = START_PREFIX, sep: str = "") -> DataFrame:
+    """Rebuilt records of the text files at ``path``: ``file_name, record_no, record, n_lines``.
+
+    The splits in which the files were read serve as blocks, so lines are shuffled once to
+    be numbered and once to meet the other lines of their record.
+    """
+    numbered = number_lines(read_lines(spark, path), start_pattern, block_col="split_start")
+    return assemble_records(numbered, sep).where(F.col("record") != "").select("file_name", "record_no", "record", "n_lines")
+
+
 def load_repaired(spark, path: str, start_pattern: str = START_PREFIX) -> tuple[DataFrame, DataFrame]:
     """Raw CSV export files at ``path`` -> (typed title rows, malformed records).
 
     Reads the files as text (split across tasks), rebuilds broken records, drops each
     file's header record and parses the rest; records that are not well-formed come back
-    separately for quarantine.
+    separately for quarantine.  ``file_name`` is the path of a record's file.
     """
-    from reelhouse.sources.csv_files import read_lines
-
-    records = repair_records(read_lines(spark, path), start_pattern)
+    records = records_of_files(spark, path, start_pattern)
     return parse_records(records), unparseable_records(records)

@@ -86,6 +86,24 @@ def load_repaired_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out + "/catalog")
 
 
+def load_catalog_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed titles straight from the raw export text files in a folder.
+
+    The files are read in parallel, however large each is, and records broken by stray line
+    breaks are put together again.  The catalog is written as a table and returned;
+    records that are not well-formed go to a quarantine table beside it.
+    """
+    out = new_run_dir(spark, "load_catalog_files")
+    records = repair.records_of_files(spark, path)
+    # Paths come as URIs, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.substring_index("file_name", "/", -1), F.lit("+"), F.lit("%2B")))
+    records.withColumn("file_name", name).write.parquet(out + "/records")
+    saved = spark.read.parquet(out + "/records")
+    repair.parse_records(saved).write.parquet(out + "/catalog")
+    repair.unparseable_records(saved).write.parquet(out + "/quarantine")
+    return spark.read.parquet(out + "/catalog")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL
 

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import expand_decades
+from reelhouse.operators import advice
+from reelhouse.operators.profile_checks import refused_answers
 from reelhouse.operators.recommend import Preferences, candidate_counts, recommend, recommend_batch
 from reelhouse.plans.common import load_catalog
-from reelhouse.plans.reference_sql import FEATURES
-from reelhouse.sources.tables import read_viewer_profiles
+from reelhouse.plans.catalog_lists import FACET_MENUS_SQL
+from reelhouse.plans.reference_sql import CATALOG, FEATURES
+from reelhouse.session import new_run_dir
+from reelhouse.sources.tables import read_title_records, read_viewer_profiles
 
 # The flagship viewer: an 18-year-old wanting action or drama movies from the US or
 # France, released in the 1990s or 2000s, ranked by popularity.
@@ -79,6 +83,32 @@ def profile_decade_years(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.select("profile_id", expand_decades(F.col("decades")).alias("years"))
 
 
+def answers_to_relax(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For viewers who match fewer than ten titles, what each answer costs them."""
+    return advice.answers_to_relax(load_catalog(spark, base_dir), read_viewer_profiles(spark, base_dir))
+
+
+def recommendation_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles that the newest export brought to, moved on or displaced from viewers' lists."""
+    return advice.recommendation_changes(read_title_records(spark, base_dir), read_viewer_profiles(spark, base_dir))
+
+
+def check_viewer_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The answers that the questionnaire would refuse.
+
+    Profiles without any are written to a table of accepted profiles, one row each, the others
+    to a quarantine table beside it.
+    """
+    out = new_run_dir(spark, "check_viewer_profiles")
+    profiles = read_viewer_profiles(spark, base_dir).dropDuplicates(["profile_id"])
+    refused_answers(load_catalog(spark, base_dir), profiles).write.parquet(out + "/refused")
+    refused = spark.read.parquet(out + "/refused")
+    faulty = refused.select("profile_id").distinct()
+    profiles.join(faulty, "profile_id", "left_anti").write.parquet(out + "/accepted")
+    profiles.join(faulty, "profile_id", "left_semi").write.parquet(out + "/quarantine")
+    return refused
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL
 
@@ -121,7 +151,7 @@ RECOMMEND_LONGER_MUSIC_SQL = _single_viewer_sql(
     "MOVIE",
 )
 
-_PROFILE_PAIRS = f"""{_W},
+_PROFILE_SETTINGS = f"""{_W},
 p AS (SELECT DISTINCT ON (profile_id) * FROM viewer_profiles),
 ps AS (
   SELECT profile_id, age, nullif(type, '') AS t,
@@ -136,7 +166,10 @@ m AS (
   SELECT c.t, CAST(trunc(avg(f.minutes)) AS INTEGER) AS m
   FROM (SELECT DISTINCT t FROM ps WHERE t IS NOT NULL) c LEFT JOIN feat f ON contains(f.type, c.t)
   GROUP BY c.t
-),
+)
+"""
+
+_PROFILE_PAIRS = f"""{_PROFILE_SETTINGS},
 pairs AS (
   SELECT ps.profile_id, f.id, f.score,
          CASE WHEN gs IS NULL OR len(gs) = 0 THEN 0
@@ -166,3 +199,60 @@ PROFILE_DECADE_YEARS_SQL = """
 SELECT profile_id, CAST(list_sort(list_distinct(flatten(list_transform(list_filter(decades, lambda d: d IS NOT NULL),
                                   lambda d: generate_series(d, d + 9))))) AS INTEGER[]) AS years
 FROM (SELECT DISTINCT ON (profile_id) * FROM viewer_profiles)"""
+
+RECOMMENDATION_CHANGES_SQL = f"""
+WITH new_lists AS ({RECOMMEND_FOR_PROFILES_SQL}),
+old_lists AS ({RECOMMEND_FOR_PROFILES_SQL.replace("FROM title_records", "FROM title_records WHERE exported_at < (SELECT max(exported_at) FROM title_records)")}),
+{CATALOG}
+SELECT profile_id, id, title, o.rank AS old_rank, n.rank AS new_rank
+FROM old_lists o FULL JOIN new_lists n USING (profile_id, id) JOIN catalog USING (id)
+WHERE o.rank IS DISTINCT FROM n.rank"""
+
+ANSWERS_TO_RELAX_SQL = f"""{_PROFILE_SETTINGS},
+tests AS (
+  SELECT ps.profile_id, ps.t IS NOT NULL AS has_type, ps.dur IS NOT NULL AS has_duration, len(decs) > 0 AS has_decades,
+         len(cs) > 0 AS has_countries, len(gs) > 0 AS has_genres,
+         ps.t IS NULL OR coalesce(contains(f.type, ps.t), false) AS type_ok,
+         ps.dur IS NULL OR coalesce(CASE ps.dur WHEN 'shorter' THEN f.minutes < m.m - 1 ELSE f.minutes > m.m + 1 END, false) AS duration_ok,
+         coalesce(len(decs), 0) = 0 OR len(list_filter(decs, lambda d: f.year BETWEEN d AND d + 9)) > 0 AS decades_ok,
+         coalesce(len(cs), 0) = 0 OR len(list_filter(cs, lambda c: contains(f.production_countries, c))) > 0 AS countries_ok,
+         coalesce(len(gs), 0) = 0 OR len(list_filter(gs, lambda g: contains(f.genres, g))) > 0 AS genres_ok,
+         f.min_age <= ps.age AS age_ok
+  FROM ps CROSS JOIN feat f LEFT JOIN m ON m.t = ps.t
+),
+counts AS (
+  SELECT profile_id, any_value(has_type) AS has_type, any_value(has_duration) AS has_duration, any_value(has_decades) AS has_decades,
+         any_value(has_countries) AS has_countries, any_value(has_genres) AS has_genres,
+         count(*) FILTER (WHERE age_ok AND type_ok AND duration_ok AND decades_ok AND countries_ok AND genres_ok) AS n_now,
+         count(*) FILTER (WHERE age_ok AND decades_ok AND countries_ok AND genres_ok) AS no_type,
+         count(*) FILTER (WHERE age_ok AND type_ok AND decades_ok AND countries_ok AND genres_ok) AS no_duration,
+         count(*) FILTER (WHERE age_ok AND type_ok AND duration_ok AND countries_ok AND genres_ok) AS no_decades,
+         count(*) FILTER (WHERE age_ok AND type_ok AND duration_ok AND decades_ok AND genres_ok) AS no_countries,
+         count(*) FILTER (WHERE age_ok AND type_ok AND duration_ok AND decades_ok AND countries_ok) AS no_genres
+  FROM tests GROUP BY profile_id
+)
+SELECT profile_id, answer, n_now, n_without FROM (
+  SELECT profile_id, 'type' AS answer, n_now, no_type AS n_without FROM counts WHERE has_type
+  UNION ALL SELECT profile_id, 'duration', n_now, no_duration FROM counts WHERE has_duration
+  UNION ALL SELECT profile_id, 'decades', n_now, no_decades FROM counts WHERE has_decades
+  UNION ALL SELECT profile_id, 'countries', n_now, no_countries FROM counts WHERE has_countries
+  UNION ALL SELECT profile_id, 'genres', n_now, no_genres FROM counts WHERE has_genres
+) WHERE n_now < 10"""
+
+CHECK_VIEWER_PROFILES_SQL = f"""
+WITH menus AS ({FACET_MENUS_SQL}),
+p AS (SELECT DISTINCT ON (profile_id) * FROM viewer_profiles),
+choices AS (
+  SELECT profile_id, 'genres' AS field, 'genre' AS facet, unnest(list_distinct(genres)) AS value FROM p
+  UNION ALL SELECT profile_id, 'countries', 'country', unnest(list_distinct(countries)) FROM p
+  UNION ALL SELECT profile_id, 'decades', 'decade', CAST(unnest(list_distinct(decades)) AS VARCHAR) FROM p
+  UNION ALL SELECT profile_id, 'genres', 'genre', NULL FROM p WHERE len(list_filter(genres, lambda g: g IS NULL)) > 0
+  UNION ALL SELECT profile_id, 'countries', 'country', NULL FROM p WHERE len(list_filter(countries, lambda c: c IS NULL)) > 0
+  UNION ALL SELECT profile_id, 'decades', 'decade', NULL FROM p WHERE len(list_filter(decades, lambda d: d IS NULL)) > 0
+)
+SELECT profile_id, 'age' AS field, CAST(age AS VARCHAR) AS value FROM p WHERE age IS NULL OR age < 7
+UNION ALL SELECT profile_id, 'type', type FROM p WHERE type NOT IN ('', 'MOVIE', 'SHOW')
+UNION ALL SELECT profile_id, 'duration', duration FROM p
+  WHERE duration NOT IN ('any', 'shorter', 'longer') OR (duration IN ('shorter', 'longer') AND coalesce(type, '') = '')
+UNION ALL SELECT profile_id, field, value FROM choices WHERE NOT EXISTS
+  (SELECT 1 FROM menus WHERE menus.facet = choices.facet AND menus.value = choices.value)"""

@@ -8,7 +8,8 @@ take an explicit schema whenever one is known; inference costs an extra full pas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options shared by the catalog's CSV readers and writers.
@@ -29,16 +30,18 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
+    breaks_in_fields: bool = True,
     **options: str,
 ) -> DataFrame:
     """Read CSV with a header.  With ``schema`` there is no inference pass.
 
-    ``multiLine`` defaults to true because descriptions may hold line breaks inside
-    quotes; the empty string and NULL stay apart (``""`` versus an empty field).
+    Descriptions may hold line breaks inside quotes, and a file that may hold them has to be
+    read by one task.  Where no field does, ``breaks_in_fields=False`` lets many tasks share
+    a large file.  The empty string and NULL stay apart (``""`` versus an empty field).
     """
     # An unquoted empty field is NULL and a quoted "" the empty string; the null marker
     # is set to a NUL character so that the empty string is not also read as NULL.
-    opts = dict(CSV_OPTIONS, multiLine="true", nullValue="\u0000", emptyValue="")
+    opts = dict(CSV_OPTIONS, multiLine=str(breaks_in_fields).lower(), nullValue="\u0000", emptyValue="")
     opts.update(options)
     opts = {k: v for k, v in opts.items() if v is not None}
     reader = spark.read.options(**opts)
@@ -61,22 +64,22 @@ def write_csv(df: DataFrame, path: str, **options: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read UTF-8 text files as ``(file_name, line_no, line)`` rows, one per line.
+    """Read UTF-8 text files as ``(file_name, split_start, line_no, line)`` rows, one per line.
 
-    Files are split across tasks like any text source.  ``line_no`` ascends with the
-    line's position in its file (with gaps): it is the byte offset where the line's
-    split starts plus the line's index inside its task.  Every line takes at least one
-    byte, so a split's numbers stay below the next split's offset.  Lines end at LF,
-    CR LF or CR, and a byte-order mark at the start of a file is dropped.
+    Large files are read in splits by several tasks.  ``split_start`` is the byte offset of a
+    line's split, and ``line_no`` that offset plus the line's place in the split.  Every line
+    takes at least one byte, so ``line_no`` ascends through the whole file, with gaps.  One
+    task may read splits of several files; places are therefore counted per split.  Lines
+    end at LF, CR LF or CR, and a byte-order mark at the start of a file is dropped.
     """
-    from pyspark.sql import functions as F
-
-    local_index = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    return spark.read.text(path).select(
+    lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
-        (F.col("_metadata.file_block_start") + local_index).alias("line_no"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("_read"),
         F.col("value").alias("line"),
     )
+    place = F.row_number().over(Window.partitionBy("file_name", "split_start").orderBy("_read"))
+    return lines.select("file_name", "split_start", (F.col("split_start") + place - 1).alias("line_no"), "line")
 
 
 def write_lines(df: DataFrame, path: str, column: str = "value", partition_by: str | None = None) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import repair
 from reelhouse.plans import export_repair
+from reelhouse.sources.csv_files import read_lines
 from reelhouse.sources.tables import EXPORT_LINES_SCHEMA
 from reelhouse.streaming import export_stream
 from tests.support import assert_same
@@ -154,13 +155,11 @@ def test_read_lines_then_repair_with_tiny_splits(spark, tmp_path):
     # The text reader ends lines at CR LF, so the lines come back without their CR.
     plain_b = [line.rstrip("\r") for line in FILE_B]
     (folder / "b.csv").write_text("\r\n".join(plain_b), encoding="utf-8")
-    from reelhouse.sources.csv_files import read_lines
-
     spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
     spark.conf.set("spark.sql.files.openCostInBytes", "0")
     try:
         lines = read_lines(spark, str(folder))
-        assert lines.rdd.getNumPartitions() > 4
+        assert lines.select("file_name", "split_start").distinct().count() > 4
         got = repair.repair_records(lines).withColumn("file_name", F.regexp_extract("file_name", r"([ab])\.csv$", 1))
         rows = sorted(tuple(r) for r in got.collect())
     finally:
@@ -178,6 +177,36 @@ def test_read_lines_then_repair_with_tiny_splits(spark, tmp_path):
     assert rows == sorted(rows_local)
 
 
+def test_files_with_any_line_ends_load_alike(spark, tmp_path):
+    # Made-up exports. Many short lines are read by one task before a split of the longer file.
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(b"\n" * 3000)
+    fields = '{n},"Title, ""{n}""",MOVIE,"",,PG-13,\t95.5 ,"[\'drama\']",[],tt1,NaN,12,,\u30007.5 '
+    lines, parts = ["id,title"], []
+    for n in range(120):
+        record = fields.format(n=f"tm{n}")
+        lines += [record[:9], "", "  " + record[9:]] if n % 3 else [record]
+        parts.append(record)
+    lines += ["tm999,too,few", "tsunami of text"]
+    for name, end in (("b lf.csv", "\n"), ("c.csv", "\r"), ("d.csv", "\r\n")):
+        (folder / name).write_bytes(end.join(lines).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        loaded = export_repair.load_catalog_files(spark, str(folder))
+        run = os.path.dirname(loaded.inputFiles()[0].removeprefix("file://")) + "/../quarantine"
+        rows, bad = loaded.collect(), spark.read.parquet(run).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    wanted = ("MOVIE", None, None, "PG-13", 95, "['drama']", "[]", "tt1", None, 12.0, None, 7.5)
+    assert sorted(tuple(r) for r in rows) == sorted(
+        (name, n + 1, f"tm{n}", f'Title, "tm{n}"', *wanted) for name in ("b lf.csv", "c.csv", "d.csv") for n in range(120)
+    )
+    assert sorted((r["record_no"], r["record"]) for r in bad) == [(121, "tm999,too,few")] * 3 + [(122, "tsunami of text")] * 3
+
+
 def test_load_repaired_restores_a_broken_export(spark, sf0001, tmp_path):
     """Round trip: catalog -> CSV text with descriptions broken over two lines -> repair."""
     import csv
