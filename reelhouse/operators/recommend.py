@@ -27,16 +27,23 @@ Qualifying titles are ranked by how many chosen genres they contain, then by sco
    texts, so signatures meet titles on equality keys (genre set and text, country set
    and text, or release year); only signatures with no genre, country or decade choice
    use a non-equi join, and there are few of those;
-4. a partial per-signature top-k runs before the shuffle, so each task ships at most
+4. titles are cut into slices in rank order, the first one small and each later one eight
+   times as large.  A signature meets slice after slice and leaves once its ``k`` titles
+   are found, since no later title can displace them.  So a popular choice joins some
+   multiple of ``k`` titles, not all that match.  As titles that contain more of the
+   chosen genres rank first, each number of genres is a list of its own in this search;
+5. a partial per-signature top-k runs before the shuffle, so each task ships at most
    ``k`` rows per signature;
-5. answers are joined back to profile ids (AQE splits a signature shared by very many
+6. answers are joined back to profile ids (AQE splits a signature shared by very many
    profiles).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -200,6 +207,10 @@ def _base_predicate() -> Column:
 # every profile (same pass or fail, same genre-match count).
 CELL_COLUMNS = ["type", "min_age", "year", "minutes", "production_countries", "genres"]
 
+# Titles in the first slice, and how many times as large the slices up to each later one are.
+FIRST_SLICE = 20_000
+SLICE_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class TitleIndex:
@@ -209,7 +220,8 @@ class TitleIndex:
     a top-``k`` list: the cell's best ``k`` by score and its first ``k`` by id.  ``cells``
     has one row per cell with its size ``n``, which is all candidate counting needs.
     ``genre_texts`` and ``country_texts`` are the distinct list texts the choice bridges
-    are built from.  A stream of profiles builds it once and answers every micro-batch
+    are built from.  ``titles`` also has the slices ``score_slice`` and ``id_slice`` of each title
+    in the two ranking orders, from 0 to ``slices`` - 1.  A stream of profiles builds it once and answers every micro-batch
     against it.
     """
 
@@ -218,9 +230,28 @@ class TitleIndex:
     genre_texts: DataFrame
     country_texts: DataFrame
     k: int
+    slices: int
+
 
+def _in_slices(titles: DataFrame, first_slice: int) -> tuple[DataFrame, int]:
+    """Add each title's slice in the order by score and by id; also the number of slices.
 
-def index_titles(catalog: DataFrame, k: int = 10) -> TitleIndex:
+    Range partitions follow the order, so slices are runs of partitions.  Their exact sizes
+    do not matter.
+    """
+    partitions = math.ceil(titles.count() / first_slice)
+    if partitions <= 1:
+        return titles.select("*", F.lit(0).alias("score_slice"), F.lit(0).alias("id_slice")), 1
+    ends = [1]
+    while ends[-1] < partitions:
+        ends.append(ends[-1] * SLICE_GROWTH)
+    for name, order in (("score_slice", [F.col("score").desc_nulls_last(), F.col("id")]), ("id_slice", [F.col("id")])):
+        place = reduce(lambda n, end: n + F.when(F.spark_partition_id() >= end, 1).otherwise(0), ends, F.lit(0))
+        titles = materialize(titles.repartitionByRange(partitions, *order).withColumn(name, place), "recommend-slices")
+    return titles, len(ends)
+
+
+def index_titles(catalog: DataFrame, k: int = 10, first_slice: int = FIRST_SLICE) -> TitleIndex:
     """Write the title side of the batch recommender to the shared folder."""
     titles = materialize(
         catalog.select("id", "score", *CELL_COLUMNS),
@@ -240,7 +271,8 @@ def index_titles(catalog: DataFrame, k: int = 10) -> TitleIndex:
         .select(F.col("production_countries").alias("_text"))
         .distinct()
     )
-    return TitleIndex(kept, cells, genre_texts, country_texts, k)
+    sliced, slices = _in_slices(kept, first_slice)
+    return TitleIndex(sliced, cells, genre_texts, country_texts, k, slices)
 
 
 def _set_bridge(sigs: DataFrame, choices: str, texts: DataFrame) -> DataFrame:
@@ -284,7 +316,18 @@ def prepare(index: TitleIndex, profiles: DataFrame, span: int = 10) -> tuple[Dat
     return materialize(with_mean_minutes(index, sigs), "recommend-signature-means"), signed
 
 
-def matched_pairs(index: TitleIndex, sigs: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+def choice_bridges(index: TitleIndex, sigs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The genre and country bridges of the signatures, written to the shared folder."""
+    genre_bridge = _set_bridge(sigs, "genres", index.genre_texts).select(
+        F.col("_set").alias("_gset"), F.col("_text").alias("_gtext"), F.col("_hits").cast("int").alias("nb_genre")
+    )
+    country_bridge = _set_bridge(sigs, "countries", index.country_texts).select(
+        F.col("_set").alias("_cset"), F.col("_text").alias("_ctext")
+    )
+    return materialize(genre_bridge, "recommend-genre-bridge"), materialize(country_bridge, "recommend-country-bridge")
+
+
+def matched_pairs(sigs: DataFrame, titles: DataFrame, bridges: tuple[DataFrame, DataFrame], by_level: bool = False) -> DataFrame:
     """(signature, title) pairs where the title passes every filter of the signature.
 
     Substring choices are resolved through bridges of (choice set, list text) matches,
@@ -299,21 +342,10 @@ def matched_pairs(index: TitleIndex, sigs: DataFrame, rows: DataFrame | None = N
       signatures, which AQE broadcasts when they are small.
 
     Age, type, duration and decade tests are plain column comparisons on the joined rows.
-    ``rows`` defaults to the index's kept titles; candidate counting passes the cells.
+    ``titles`` are an index's titles, some of their slices, or its cells for counting.  With
+    ``by_level``, a signature only meets titles that contain ``level`` of its genres.
     """
-    titles = index.titles if rows is None else rows
-    genre_bridge = materialize(
-        _set_bridge(sigs, "genres", index.genre_texts).select(
-            F.col("_set").alias("_gset"), F.col("_text").alias("_gtext"), F.col("_hits").alias("nb_genre")
-        ),
-        "recommend-genre-bridge",
-    )
-    country_bridge = materialize(
-        _set_bridge(sigs, "countries", index.country_texts).select(
-            F.col("_set").alias("_cset"), F.col("_text").alias("_ctext")
-        ),
-        "recommend-country-bridge",
-    )
+    genre_bridge, country_bridge = bridges
     has_genres = _sig("genres").isNotNull()
     has_countries = _sig("countries").isNotNull()
     has_years = _sig("years").isNotNull()
@@ -322,7 +354,7 @@ def matched_pairs(index: TitleIndex, sigs: DataFrame, rows: DataFrame | None = N
 
     by_genre = (
         sigs.where(has_genres)
-        .join(genre_bridge, _sig("genres") == F.col("_gset"))
+        .join(genre_bridge, (_sig("genres") == F.col("_gset")) & (F.col("nb_genre") == F.col("level") if by_level else F.lit(True)))
         .join(titles, F.col("genres") == F.col("_gtext"))
         .where(keep)
         .join(
@@ -378,12 +410,48 @@ def ranked_titles(index: TitleIndex, sigs: DataFrame, k: int = 10) -> DataFrame:
     """Up to ``k`` titles per signature: ``sig_id, rank, id, nb_genre, imdb_score``."""
     if k > index.k:
         raise ValueError(f"the title index keeps {index.k} titles per cell; {k} were asked for")
-    pairs = matched_pairs(index, sigs).withColumn("_by_score", _sig("genres").isNotNull() | _sig("popular"))
-    return top_k_per_group(pairs, ["sig_id"], ranking_order(F.col("_by_score")), k).select(
+    bridges = choice_bridges(index, sigs)
+    by_score = _sig("genres").isNotNull() | _sig("popular")
+    order = ranking_order(F.col("_by_score"))
+    sigs = sigs.withColumn("_by_score", by_score)
+    if index.slices == 1:
+        found = matched_pairs(sigs, index.titles, bridges)
+    else:
+        found = _search_slices(index, sigs, bridges, order, k)
+    return top_k_per_group(found, ["sig_id"], order, k).select(
         "sig_id", F.col("rank").cast("int").alias("rank"), "id", "nb_genre", F.col("score").alias("imdb_score")
     )
 
 
+def _search_slices(
+    index: TitleIndex, sigs: DataFrame, bridges: tuple[DataFrame, DataFrame], order: list[Column], k: int
+) -> DataFrame:
+    """Titles that hold every signature's first ``k``, found slice by slice.
+
+    A list is a signature with the number of its genres that titles must contain.  It
+    closes when ``k`` titles are found for it, and so do the signature's lists for fewer genres.
+    """
+    levels = bridges[0].select("_gset", F.col("nb_genre").alias("level")).distinct()
+    waiting = sigs.join(levels, _sig("genres") == F.col("_gset"), "left").drop("_gset").fillna(0, ["level"])
+    waiting, found = materialize(waiting, "recommend-lists"), None
+    for place in range(index.slices):
+        pairs = [
+            matched_pairs(waiting.where(chosen), index.titles.where(F.col(column) == place), bridges, by_level=True)
+            for column, chosen in (("score_slice", F.col("_by_score")), ("id_slice", ~F.col("_by_score")))
+        ]
+        best = top_k_per_group(pairs[0].unionByName(pairs[1]), ["sig_id", "level"], order, k)
+        best = materialize(best.select("sig_id", "level", "_by_score", "id", "nb_genre", "score"), "recommend-found")
+        found = best if found is None else found.unionByName(best)
+        if place < index.slices - 1:
+            full = found.groupBy("sig_id", "level").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
+            closed = full.groupBy("sig_id").agg(F.max("level").alias("_closed"))
+            waiting = waiting.join(closed, "sig_id", "left").where(F.col("_closed").isNull() | (F.col("level") > F.col("_closed")))
+            waiting = materialize(waiting.drop("_closed"), "recommend-lists")
+            if waiting.isEmpty():
+                break
+    return found
+
+
 def candidate_counts(catalog: DataFrame, profiles: DataFrame, span: int = 10) -> DataFrame:
     """Per profile, how many titles pass all its filters (0 when none)."""
     index = index_titles(catalog)
@@ -393,7 +461,7 @@ def candidate_counts(catalog: DataFrame, profiles: DataFrame, span: int = 10) ->
 
 def count_matches(index: TitleIndex, sigs: DataFrame) -> DataFrame:
     """``sig_id`` and ``n_titles``, the titles passing all filters of each signature (0 when none)."""
-    found = matched_pairs(index, sigs, index.cells).groupBy("sig_id").agg(F.sum("n").alias("n_titles"))
+    found = matched_pairs(sigs, index.cells, choice_bridges(index, sigs)).groupBy("sig_id").agg(F.sum("n").alias("n_titles"))
     return sigs.select("sig_id").join(found, "sig_id", "left").fillna(0, ["n_titles"])
 
 

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelhouse.operators.recommend import Preferences, candidates, preferences_frame, recommend, recommend_batch
+from reelhouse.operators.recommend import (
+    Preferences,
+    candidates,
+    index_titles,
+    preferences_frame,
+    recommend,
+    recommend_batch,
+    recommend_indexed,
+)
 from reelhouse.plans.common import load_catalog
 
 # Made-up viewers covering every ranking branch, both durations, a viewer too young
@@ -65,6 +75,25 @@ def test_duration_margins_are_strict(spark):
     assert longer == ["tm4", "tm5"]
 
 
+def test_slices_change_no_list_and_stop_early(spark, catalog):
+    wishes = [
+        Preferences(age=30), Preferences(age=30, popular=False), Preferences(age=13, popular=False, type="SHOW"),
+        Preferences(age=30, genres=("drama", "comedy", "crime")), Preferences(age=30, countries=("US",)),
+        Preferences(age=30, decades=(1990, 2010)), Preferences(age=19, genres=("music", "war"), countries=("JP",)),
+        Preferences(age=30, genres=("zz",)), Preferences(age=18, type="MOVIE", duration="longer", genres=("drama",)),
+    ]
+    profiles = preferences_frame(spark, list(enumerate(wishes)))
+    whole, sliced = index_titles(catalog), index_titles(catalog, first_slice=60)
+    assert whole.slices == 1 and sliced.slices > 2
+    lists = [sorted(map(tuple, recommend_indexed(index, profiles).collect())) for index in (whole, sliced)]
+    assert lists[0] == lists[1] and {row[0] for row in lists[0]} == {0, 1, 2, 3, 4, 5, 6, 8}
+    # Viewers who are easy to please need none of the later slices.
+    first = dataclasses.replace(sliced, titles=sliced.titles.where("score_slice < 2 OR id_slice < 2"))
+    easy = profiles.where("profile_id < 2")
+    assert first.titles.count() < sliced.titles.count()
+    assert sorted(map(tuple, recommend_indexed(first, easy).collect())) == [row for row in lists[0] if row[0] < 2]
+
+
 # Made-up viewer answers drawn at random.
 RANDOM_PREFS = st.builds(
     Preferences,
