@@ -17,6 +17,7 @@ is written once; the tokens come from it, and only its texts are tested against
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ from pyspark.sql import types as T
 
 from reelhouse.functions.lists import is_list_literal, parse_compact, parse_lenient, parse_words, token_set
 from reelhouse.functions.numbers import decade_of, to_decimal, year_to_date
+from reelhouse.operators.catalog import with_features
 from reelhouse.session import materialize
+from reelhouse.sources.csv_files import read_csv, write_csv
 
 
 def count_rows(catalog: DataFrame) -> DataFrame:
@@ -319,8 +322,6 @@ def export_reports(catalog: DataFrame, out_dir: str) -> dict[str, str]:
     The columns they need are written once and feed all reports; each write replaces
     earlier output of the same report only.
     """
-    from reelhouse.sources.csv_files import write_csv
-
     catalog = materialize(catalog.select("year", "type", "score", "genres"), "catalog-reports")
     paths = {}
     for name, df in catalog_reports(catalog).items():
@@ -329,10 +330,35 @@ def export_reports(catalog: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
+def export_reports_per_file(records: DataFrame, out_dir: str) -> DataFrame:
+    """The three reports for the titles of every export file, written and read back.
+
+    Returns ``source_file, exported_at, report, group_key, value``.  A file's repeated rows of
+    one id count once, and titles of other exports play no part.  Each report becomes a CSV
+    dataset with a header under ``out_dir``, replacing its earlier output.
+    """
+    titles = with_features(records.dropDuplicates(["id", "source_file"]))
+    titles = materialize(titles.select("source_file", "exported_at", "year", "type", "score", "genres"), "export-reports")
+    times = titles.groupBy("source_file").agg(F.max("exported_at").alias("exported_at"))
+    count = F.count(F.lit(1)).cast("double")
+    reports = {
+        "titles_per_year": (titles.withColumn("key", F.date_format(year_to_date(F.col("year")), "yyyy-MM-dd")), count),
+        "avg_score_by_type": (titles.withColumn("key", F.col("type")), F.avg("score")),
+        "genre_counts": (titles.withColumn("key", F.explode(parse_lenient(F.col("genres")))), count),
+    }
+    parts = []
+    for name, (rows, value) in reports.items():
+        report = rows.groupBy("source_file", F.col("key").alias("group_key")).agg(value.alias("value"))
+        report = report.join(times, "source_file").select("source_file", "exported_at", "group_key", "value")
+        path = f"{out_dir.rstrip('/')}/{name}"
+        write_csv(report, path)
+        written = read_csv(records.sparkSession, path, schema=report.schema)
+        parts.append(written.select("source_file", "exported_at", F.lit(name).alias("report"), "group_key", "value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_reports(spark, paths: dict[str, str]) -> DataFrame:
     """The written reports as (report, group_key, value) rows, read back with schemas."""
-    from reelhouse.sources.csv_files import read_csv
-
     parts = []
     for name, path in paths.items():
         schema = REPORT_SCHEMAS[name]

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import reports
 from reelhouse.plans.common import load_catalog
-from reelhouse.plans.reference_sql import FEATURES, WELL_FORMED, lenient, words
+from reelhouse.plans.reference_sql import FEATURES, WELL_FORMED, lenient, number, truncated, words
+from reelhouse.session import new_run_dir
+from reelhouse.sources.tables import read_title_records
 
 # Genres given one mean-score row each, matched or not.
 UNION_GENRES = ("action", "comedy", "drama", "filmnoir", "music")
@@ -216,8 +218,6 @@ SELECT id, CAST(pos - 1 AS INTEGER) AS pos, genre FROM (
 
 def export_catalog_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the three catalog reports as CSV datasets and return them, read back."""
-    from reelhouse.session import new_run_dir
-
     out = new_run_dir(spark, "export_catalog_reports")
     paths = reports.export_reports(load_catalog(spark, base_dir), out)
     return reports.read_reports(spark, paths)
@@ -231,6 +231,26 @@ UNION ALL SELECT 'avg_score_by_type', type, avg(score) FROM feat GROUP BY type
 UNION ALL SELECT 'genre_counts', genre, CAST(count(*) AS DOUBLE) FROM ({_ELEMENTS}) GROUP BY genre"""
 
 
+def reports_per_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three catalog reports for every export file, to follow the catalog over time."""
+    return reports.export_reports_per_file(read_title_records(spark, base_dir), new_run_dir(spark, "reports_per_export"))
+
+
+REPORTS_PER_EXPORT_SQL = f"""
+WITH titles AS (SELECT DISTINCT ON (id, source_file) * FROM title_records),
+t AS (SELECT source_file, type, genres, {number('imdb_score')} AS score, {truncated('release_year')} AS year FROM titles),
+r AS (
+  SELECT source_file, 'titles_per_year' AS report,
+         CAST(CASE WHEN year BETWEEN 1 AND 9999 THEN make_date(year, 1, 1) END AS VARCHAR) AS group_key, CAST(count(*) AS DOUBLE) AS value
+  FROM t GROUP BY 1, 3
+  UNION ALL SELECT source_file, 'avg_score_by_type', type, avg(score) FROM t GROUP BY source_file, type
+  UNION ALL SELECT source_file, 'genre_counts', genre, CAST(count(*) AS DOUBLE)
+  FROM (SELECT source_file, unnest({lenient('genres')}) AS genre FROM t) GROUP BY source_file, genre
+)
+SELECT source_file, exported_at, report, group_key, value
+FROM r JOIN (SELECT source_file, max(exported_at) AS exported_at FROM title_records GROUP BY source_file) USING (source_file)"""
+
+
 def score_histogram_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Titles per half-point IMDb score bucket and type."""
     return reports.score_histogram_by_type(load_catalog(spark, base_dir), 0.5)
