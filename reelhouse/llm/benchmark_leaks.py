@@ -7,7 +7,8 @@ Windows of ``WINDOW`` template tokens are hashed and joined between benchmark an
 must fill its slots consistently: along one alignment of an item with a document, equal
 fillers of the item stand for equal fillers of the document, so "3 apples ... 3" matches
 "7 apples ... 7" but not "7 apples ... 9".  Windows copied with their fillers count in any
-case.  A document is reported for an item when such
+case.  A window in which words are the minority says too little as a template and only
+matches with the same fillers.  Scripts written without spaces are read character by character.  A document is reported for an item when such
 windows cover at least ``MIN_SHARE`` of the item's windows.
 
 Documents only ship windows whose hash is set in a bitmap of the benchmark's hashes.  The
@@ -35,7 +36,9 @@ UNITS = frozenset(
     "pounds oz ounce ounces ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day "
     "days week weeks month months year years dollar dollars euro euros cent cents percent degree degrees mph kmh".split()
 )
-_TOKEN = re.compile(r"[0-9]+(?:[.,][0-9]+)*|[^\W\d_]+|[.!?:\n$€£%]")
+# Thai to Lao, Burmese, Khmer, Japanese syllables and Chinese characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+_TOKEN = re.compile(rf"[0-9]+(?:[.,][0-9]+)*|[^\W\d_{_UNSPACED}]+|[{_UNSPACED}]|[.!?:\n$€£%]")
 _END, _NUMBER, _UNIT, _NAME = range(4)
 _PLACEHOLDERS = 4
 _WINDOWS = "id long, text_hash long, position int, length int, bit int, key long, sure boolean, fillers array<string>"
@@ -91,8 +94,18 @@ def _sums(marks: np.ndarray, length: int) -> np.ndarray:
     return total[length:] - total[:-length]
 
 
+def _keys(codes: list[np.ndarray]) -> np.ndarray:
+    """Hashes of windows, given the codes of their first tokens, of their second and so on."""
+    key = np.full(len(codes[0]), len(codes), np.uint64)
+    for code in codes:
+        key = key * np.uint64(0x9E3779B97F4A7C15) + code
+    return key ^ key >> np.uint64(32)
+
+
 def _windows(window: int, lengths: tuple[int, ...] = (), bitmap: np.ndarray | None = None):
-    """Windows of template tokens, of which at least half are words, as rows of ``_WINDOWS``.
+    """Windows of template tokens as rows of ``_WINDOWS``.
+
+    Windows of which fewer than half are words are hashed with their fillers.
 
     Documents are cut at every length in ``lengths`` and keep the windows that ``bitmap``
     admits; without ``lengths``, an item is cut at ``window`` or, if shorter, taken whole.
@@ -105,28 +118,33 @@ def _windows(window: int, lengths: tuple[int, ...] = (), bitmap: np.ndarray | No
             for id_, text_hash, text in zip(batch["id"], batch["text_hash"], batch["text"]):
                 tokens, readings = _templates(text, codes)
                 for code, place, position, leading in readings:
+
+                    def filler(i: int) -> str:
+                        own = tokens[place[i] : place[i + 1] if i + 1 < len(place) else None]
+                        return " ".join(t for t in own if t.istitle()) if code[i] == _NAME else own[0]
+
+                    slot, exact = code < _PLACEHOLDERS, None
                     for length in lengths or (min(window, max(len(code), MIN_TOKENS)),):
                         count = len(code) - length + 1
                         if count < 1:
                             continue
-                        key = np.full(count, length, np.uint64)
-                        for i in range(length):
-                            key = key * np.uint64(0x9E3779B97F4A7C15) + code[i : i + count]
-                        key ^= key >> np.uint64(32)
-                        bit = (key % np.uint64(BITMAP_BITS)).astype(np.int64)
-                        found = 2 * _sums(code >= _PLACEHOLDERS, length) >= length
+                        key = _keys([code[i : i + count] for i in range(length)])
+                        wordy = 2 * _sums(slot, length) <= length
                         if leading is not None:  # the other windows are in the first reading
-                            found &= _sums(leading, length) > 0
+                            found = wordy & (_sums(leading, length) > 0)
+                        else:
+                            found = np.ones(count, bool)
+                            if not wordy.all():
+                                if exact is None:
+                                    exact = code.copy()
+                                    exact[slot] = [xxhash.xxh3_64_intdigest(filler(i)) for i in np.flatnonzero(slot).tolist()]
+                                few = np.flatnonzero(~wordy)
+                                key[few] = _keys([exact[few + i] for i in range(length)])
+                        bit = (key % np.uint64(BITMAP_BITS)).astype(np.int64)
                         if bitmap is not None:
                             found &= (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
                         for start in np.flatnonzero(found).tolist():
-                            fillers = [
-                                " ".join(t for t in tokens[place[i] : place[i + 1] if i + 1 < len(place) else None] if t.istitle())
-                                if code[i] == _NAME
-                                else tokens[place[i]]
-                                for i in range(start, start + length)
-                                if code[i] < _PLACEHOLDERS
-                            ]
+                            fillers = [filler(i) for i in range(start, start + length) if slot[i]] if wordy[start] else []
                             place_and_key = position[start], length, bit[start], key[start].astype(np.int64)
                             rows.append((id_, text_hash, *place_and_key, leading is None, fillers))
             found = pd.DataFrame(rows, columns=["id", "text_hash", "position", "length", "bit", "key", "sure", "fillers"])
