@@ -99,8 +99,6 @@ def shared_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]
 
 def _linked_pairs(ids_a: list[int], ids_b: list[int]) -> tuple[list[int], list[tuple[int, int]]]:
     """The pairs of a group, each packed into one number, and further occurrences of some."""
-    if len(ids_a) == len(ids_b) == 1:
-        return [ids_a[0] << 32 | ids_b[0]], []
     if len(ids_a) * len(ids_b) <= 16:
         return [a << 32 | b for a in ids_a for b in ids_b], []
     # Long periodic texts can have huge groups of few different ids.
@@ -138,6 +136,11 @@ class _Aligner:
                 from_a, from_b = cut_a, cut_b
                 cut_a, cut_b = next(groups)
                 end = ends_a[cut_a - 1]
+                if cut_a - from_a == cut_b - from_b == 1:  # most groups
+                    id_a, id_b = ids_a[from_a], ids_b[from_b]
+                    texts.append(f"{id_a}|{id_b}")
+                    pairs.append(id_a << 32 | id_b)
+                    continue
                 own_a, own_b = ids_a[from_a:cut_a], ids_b[from_b:cut_b]
                 texts.append(f"{','.join(map(name, own_a))}|{','.join(map(name, own_b))}")
                 linked, more = _linked_pairs(own_a, own_b)
