@@ -36,6 +36,11 @@ def trim_spaces(text: Column) -> Column:
     return F.btrim(text, F.lit(SPACE_CHARS))
 
 
+def trim_whitespace(text: Column) -> Column:
+    """The same as ``strip_whitespace`` for short values such as numbers, without a pattern."""
+    return F.btrim(text, F.lit(WHITESPACE_CHARS))
+
+
 def strip_whitespace(text: Column) -> Column:
     """Remove leading and trailing Unicode whitespace."""
     return F.regexp_replace(text, _EDGES, "")

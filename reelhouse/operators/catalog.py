@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import to_decimal, to_double, to_int_truncated
 from reelhouse.functions.ratings import min_age
+from reelhouse.functions.text import trim_whitespace
 
 
 def version_order() -> list[F.Column]:
@@ -42,12 +43,15 @@ def latest_with_version_count(records: DataFrame, key: str = "id") -> DataFrame:
 
 
 def with_features(catalog: DataFrame) -> DataFrame:
-    """Add ``score`` (double), ``year`` and ``minutes`` (truncated ints) and ``min_age``."""
+    """Add ``score`` (double), ``year`` and ``minutes`` (truncated ints) and ``min_age``.
+
+    Any white space around a number is ignored.
+    """
     return catalog.select(
         "*",
-        to_double(F.col("imdb_score")).alias("score"),
-        to_int_truncated(F.col("release_year")).alias("year"),
-        to_int_truncated(F.col("runtime")).alias("minutes"),
+        to_double(trim_whitespace(F.col("imdb_score"))).alias("score"),
+        to_int_truncated(trim_whitespace(F.col("release_year"))).alias("year"),
+        to_int_truncated(trim_whitespace(F.col("runtime"))).alias("minutes"),
         min_age(F.col("age_certification")).alias("min_age"),
     )
 

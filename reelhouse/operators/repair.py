@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import to_double, to_int_truncated
-from reelhouse.functions.text import strip_whitespace
+from reelhouse.functions.text import strip_whitespace, trim_whitespace
 from reelhouse.sources.csv_files import read_lines
 from reelhouse.sources.tables import CATALOG_COLUMNS
 
@@ -188,7 +188,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     return typed.select(
         "file_name",
         "record_no",
-        *[casts[c](F.col(c)).alias(c) if c in casts else F.col(c) for c in CATALOG_COLUMNS],
+        *[casts[c](trim_whitespace(F.col(c))).alias(c) if c in casts else F.col(c) for c in CATALOG_COLUMNS],
     )
 
 
