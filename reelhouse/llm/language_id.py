@@ -36,12 +36,13 @@ def fit_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """Language -> raw text, most frequent language first, from a bounded sample of rows with ``doc_id``, ``text`` and ``lang``.
 
     At most ``SAMPLE_DOCS`` documents of each language, chosen by hash, reach the driver,
-    each with at most ``SAMPLE_CHARS`` characters.
+    each with a piece of at most ``SAMPLE_CHARS`` characters from a place chosen by hash.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "start")
+    place = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1)
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "piece")
     sample = (
         labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-        .select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("start"))
+        .select("lang", "doc_id", F.substring("text", place.cast("int"), F.lit(SAMPLE_CHARS)).alias("piece"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SAMPLE_DOCS)
         .toPandas()
@@ -49,7 +50,7 @@ def fit_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     )
     frequent = labelled.where(F.col("lang").isNotNull()).groupBy("lang").count().orderBy(F.desc("count"), "lang")
     texts = {
-        row["lang"]: " ".join(map(letters_only, sample.loc[sample["lang"] == row["lang"], "start"])).encode()
+        row["lang"]: " ".join(map(letters_only, sample.loc[sample["lang"] == row["lang"], "piece"])).encode()
         for row in frequent.collect()
     }
     return {lang: text[-DICTIONARY_BYTES:] for lang, text in texts.items() if text}
@@ -67,7 +68,7 @@ def _predictor(dictionaries: dict[str, bytes]):
             found = []
             for text in texts:
                 plain = letters_only(text) if text else ""
-                if not plain or not compress:
+                if not compress or not any(map(str.isalpha, plain)):  # fractions and raised digits are no letters
                     found.append((UNKNOWN, 0.0, False))
                     continue
                 data = plain.encode()

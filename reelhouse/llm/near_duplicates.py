@@ -355,6 +355,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, mi
     stay = grouped.groupBy(group.alias("group")).agg(first.alias("row")).select(
         F.col("row.doc_id").alias("stay_id"), F.col("row.text_hash").alias("stay_hash")
     )
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("stay_id")) & (F.col("_text_hash") == F.col("stay_hash"))
-    return hashed.join(stay, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("stay_id")) & (F.col("text_hash") == F.col("stay_hash"))
+    return rows.join(stay, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
