@@ -317,6 +317,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         )
     )
     sharing = materialize(_with_host_counts(texts, _mark_near_copies, _TEXTS), "page-text")
-    cut = _with_host_counts(sharing, _cut_shared, "site long, text_key long, cut string")
+    cut = materialize(_with_host_counts(sharing, _cut_shared, "site long, text_key long, cut string"), "page-text")
     read = rows.mapInArrow(_read_pages(once=False), f"page_id long, url string, {added}")
     return read.join(cut, ["site", "text_key"], "left").select("page_id", "url", F.coalesce("cut", "text").alias("text"))
