@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import materialize
+
 MIN_CHARS = 40
 MIN_DOCS = 5
 SPACE = " \t\n\v\f\r"
@@ -57,7 +59,8 @@ def shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MI
         .agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("docs") >= min_docs)
     )
-    dropped = lines.join(shared, "key").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    # As a written table its size is known: a small one is broadcast, and no common line gathers in one task.
+    dropped = lines.join(materialize(shared, "shared-lines"), "key").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     # Repeated rows name the same positions more than once.
     return dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("positions"))
 
