@@ -2,22 +2,33 @@
 
 Jobs that write tables, checkpoints or streaming progress put them under the
 shared folder the cluster names in ``spark.checkpoint.dir``.  The setting is
-read from the session; it is never invented here, because a machine-local
-folder would not survive the loss of an executor on a real cluster.
+read from the session.  Only a local session, whose executor is the driver itself,
+gets a temporary folder when it names none; on a cluster a machine-local folder would
+not survive the loss of an executor.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without executors of their own."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (session conf or SparkContext)."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and is_local(spark):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelhouse-"))
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

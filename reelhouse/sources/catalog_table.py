@@ -56,10 +56,13 @@ class CurrentCatalogTable:
         """The table as of the last compaction: one stored row per id."""
         return self._stored(f"snapshots/generation={self.generation()}", self.schema)
 
+    def changes(self) -> DataFrame:
+        """The rows merged since the last compaction."""
+        return self._stored(f"changes/generation={self.generation()}", self.schema).select(*self.schema.fieldNames())
+
     def read(self) -> DataFrame:
         """The current table: one row per id, its newest version."""
-        changes = self._stored(f"changes/generation={self.generation()}", self.schema).select(*self.schema.fieldNames())
-        return latest_versions(self.snapshot().union(changes))
+        return latest_versions(self.snapshot().union(self.changes()))
 
     def compact(self) -> None:
         """Store the current table as a new snapshot, which readers use from then on."""

@@ -3,7 +3,8 @@
 ``start_catalog_upsert`` keeps the current catalog from a stream of loaded title
 records: every micro-batch is merged into a ``CurrentCatalogTable`` under its batch id.
 Late rows from older exports never win, repeated rows change nothing, and a replayed
-batch changes nothing.  Each run ends with a compaction to one stored row per id.
+batch changes nothing.  A run that leaves changes ends with a compaction to one stored row
+per id; a restart without new input writes nothing.
 
 ``start_daily_type_counts`` keeps distinct (id, source_file) counts per UTC export day
 and type: a streaming de-duplication on (id, source_file) feeds a streaming count in
@@ -34,7 +35,8 @@ def start_catalog_upsert(
     run_until_caught_up(
         records.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
     )
-    table.compact()
+    if not table.changes().isEmpty():
+        table.compact()
 
 
 def read_current_catalog(spark: SparkSession, table_dir: str) -> DataFrame:

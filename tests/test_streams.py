@@ -49,6 +49,15 @@ def test_upsert_stream_late_rows_and_restart(spark, sf001, split_dir, tmp_path):
     assert_same(catalog_stream.read_current_catalog(spark, table), sf001, catalog_history.CATALOG_UPSERT_LATEST_SQL)
 
 
+def test_upsert_restart_without_input_writes_nothing(spark, split_dir, tmp_path):
+    table, ck = tmp_path / "t", str(tmp_path / "ck")
+    stored = []
+    for _ in range(2):
+        catalog_stream.start_catalog_upsert(spark, split_dir, str(table), ck)
+        stored.append(sorted(path.relative_to(table) for path in table.rglob("*")))
+    assert stored[0] == stored[1]
+
+
 def test_daily_counts_stream(spark, sf001, split_dir, tmp_path):
     table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
     catalog_stream.start_daily_type_counts(spark, split_dir, table, ck, max_files_per_trigger=2)
