@@ -1,19 +1,22 @@
 """Finding credentials in texts through a trigram index.
 
-Each rule is a regular expression.  From its syntax the operator derives a Boolean query:
+Each rule is a regular expression.  From it the operator derives a Boolean query:
 alternatives, each a set of trigrams that any match must contain.  The index holds, for
 every trigram that some rule asks for, the documents whose lower-case text contains it.
 A rule reads only the documents in the intersection of its postings; a rule without
 mandatory trigrams, such as long runs of hex digits, reads every text.
 
 The main path uses DataFrame functions only.  Postings are grouped by document, so a
-frequent trigram is no hot key, and the queries are a table bounded by the rules.
+frequent trigram is no hot key.  Texts are never shuffled: the candidates go to the texts as
+a bitmap of hashed ids whose size ``SLOTS`` bounds.  Two ids that share a slot cost one more
+reading and change no result.
+
+An index written with ``trigram_index`` can serve later scans of the same documents.
 """
 
 from __future__ import annotations
 
-from re import _constants as syntax
-from re import _parser as parser
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -48,51 +51,88 @@ RULES = BASE_RULES + (
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
 MAX_ALTERNATIVES = 64
-
-
-def _literals(nodes, alternatives: set[tuple[frozenset[str], str]]) -> set[tuple[frozenset[str], str]]:
-    """Extend each alternative (finished fragments, open fragment) by a syntax tree."""
-    close = lambda alts: {(done | {open_}, "") for done, open_ in alts}
-    for kind, value in nodes:
-        if kind is syntax.LITERAL:
-            alternatives = {(done, open_ + chr(value).lower()) for done, open_ in alternatives}
-        elif kind is syntax.IN and len(value) <= 5 and all(item is syntax.LITERAL for item, _ in value):
-            # A few characters after a literal extend it; elsewhere they only end a fragment.
-            alternatives = {
-                (done, open_ + chr(c).lower()) if open_ else (done, "") for done, open_ in alternatives for _, c in value
-            }
-        elif kind is syntax.SUBPATTERN:
-            alternatives = _literals(value[-1], alternatives)
-        elif kind is syntax.BRANCH:
-            alternatives = set().union(*(_literals(branch, alternatives) for branch in value[1]))
-        elif kind is syntax.MAX_REPEAT and value[:2] == (0, 1):
-            alternatives = alternatives | _literals(value[2], alternatives)
-        elif kind is syntax.MAX_REPEAT and value[0] > 0:
-            alternatives = close(_literals(value[2], alternatives))
-        elif kind not in (syntax.AT, syntax.ASSERT, syntax.ASSERT_NOT):
-            alternatives = close(alternatives)
-        if len(alternatives) > MAX_ALTERNATIVES:
-            return {(frozenset(), "")}  # matches more texts, never fewer
-    return alternatives
+# Ids are hashed to this many slots.  The bitmap has one row for 64 slots, so at most 2^20 rows.
+SLOTS = 1 << 26
+
+# The parts of a pattern: a character class, the start of a group, a quantifier or one character.
+_PART = re.compile(
+    r"\[\^?\]?(?:\\.|[^\]\\])*\]|\(\?(?:<?[=!]|<\w+>|>|[a-z-]*[:)])|(?:[*+?]|\{\d+(?:,\d*)?\})[+?]?"
+    r"|\\[pP]\{\w+\}|\\x[0-9A-Fa-f]{2}|\\.|.",
+    re.DOTALL,
+)
+_QUANTIFIER = re.compile(r"[*+?]|\{\d")
+_FEW_CHARACTERS = re.compile(r"\[[^\^\\-]{1,5}\]")
+
+# What a match must contain: the finished fragments, and the one that the next character extends.
+Fragments = tuple[frozenset[str], str]
+
+
+def _closed(found: set[Fragments]) -> set[Fragments]:
+    return {(done | {last}, "") for done, last in found}
+
+
+def _after_part(part: str, rest: list[str], before: set[Fragments]) -> set[Fragments]:
+    """The fragments after one part, which for a group takes its content from ``rest``."""
+    if re.fullmatch(r"\(\?<?[=!]", part):
+        _after_group(rest, before)  # looks around, takes no characters
+        return before
+    if re.fullmatch(r"\(\?[a-z-]*\)", part):  # sets flags
+        return before
+    if part.startswith("("):
+        return _after_group(rest, before)
+    if _FEW_CHARACTERS.fullmatch(part):
+        # A few characters after a literal extend it; elsewhere they only end a fragment.
+        return {(done, last + c.lower()) if last else (done, "") for done, last in before for c in part[1:-1]}
+    if part in (".", "^", "$") or len(part) > 2 or re.fullmatch(r"\\\w", part):
+        return _closed(before)
+    return {(done, last + part[-1].lower()) for done, last in before}
+
+
+def _after_group(rest: list[str], before: set[Fragments]) -> set[Fragments]:
+    """The fragments after the branches of a group, read from the end of ``rest`` to its bracket."""
+    finished, now = set(), before
+    while rest and (part := rest.pop()) != ")":
+        if part == "|":
+            finished, now = finished | now, before
+            continue
+        after = _after_part(part, rest, now)
+        quantifier = rest.pop() if rest and _QUANTIFIER.match(rest[-1]) else ""
+        if quantifier.startswith("?"):
+            now = now | after
+        elif quantifier.startswith(("*", "{0")):
+            now = _closed(now)
+        else:
+            now = _closed(after) if quantifier else after
+        if len(now) > MAX_ALTERNATIVES:
+            now = {(frozenset(), "")}  # matches more texts, never fewer
+    return finished | now
 
 
 def trigram_query(pattern: str) -> set[frozenset[str]]:
-    """Trigram sets of which every match contains at least one; empty when a full scan is needed."""
-    found = _literals(parser.parse(pattern), {(frozenset(), "")})
+    """Trigram sets of which every match contains at least one; empty when a full scan is needed.
+
+    Patterns may not use comment mode or classes within classes.
+    """
+    found = _after_group(_PART.findall(pattern)[::-1], {(frozenset(), "")})
     sets = {
-        frozenset(part[i : i + 3] for part in done | {open_} for i in range(len(part) - 2)) for done, open_ in found
+        frozenset(part[i : i + 3] for part in done | {last} for i in range(len(part) - 2)) for done, last in found
     }
     return set() if frozenset() in sets else {s for s in sets if not any(other < s for other in sets)}
 
 
+def wanted_trigrams(rules: tuple[Rule, ...] = RULES) -> list[str]:
+    """Every trigram that some rule asks for."""
+    return sorted({trigram for rule in rules for query in trigram_query(rule.pattern) for trigram in query})
+
+
 def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """Postings ``trigram, doc_id`` for the given trigrams in lower case."""
     lowered = docs.select("doc_id", F.lower("text").alias("lowered"))
     held = F.array_compact(F.array(*[F.when(F.col("lowered").contains(t), F.lit(t)) for t in trigrams]))
-    return lowered.select("doc_id", F.explode(held).alias("trigram"))
+    return lowered.select("doc_id", F.explode(held.cast("array<string>")).alias("trigram"))
 
 
-def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def candidates(postings: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id, kinds``: the rules whose trigram query each document satisfies."""
     wanted = [
         (rule.kind, number, len(trigrams), trigram)
@@ -101,8 +141,7 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         for trigram in sorted(trigrams)
     ]
     schema = "kind string, alternative int, needed int, trigram string"
-    queries = docs.sparkSession.createDataFrame(wanted, schema)
-    postings = trigram_index(docs, sorted({w[3] for w in wanted}) or [""])
+    queries = postings.sparkSession.createDataFrame(wanted, schema)
     met = (
         postings.join(F.broadcast(queries), "trigram")  # bounded by the rules
         .groupBy("doc_id", "kind", "alternative", "needed")
@@ -112,6 +151,21 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return met.groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _slot(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(SLOTS))
+
+
+def candidate_bitmap(found: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``slots`` and for each rule ``likely_<kind>``, whose bits mark the slots of its candidates."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 64).cast("int"))
+    marks = [
+        F.bit_or(F.when(F.array_contains("kinds", rule.kind), bit).otherwise(F.lit(0))).alias(f"likely_{rule.kind}")
+        for rule in rules
+    ]
+    slots = F.shiftright("slot", 6).alias("slots")
+    return found.select(_slot("doc_id").alias("slot"), "kinds").groupBy(slots).agg(*marks)
+
+
 def _spans(rule: Rule, rank: int, text: Column, matches: Column, groups: Column) -> Column:
     """(start, rank, kind, end) of the matches, from the lengths of the text between them."""
     between = F.split(text, rule.pattern, -1)
@@ -142,20 +196,28 @@ def _spans(rule: Rule, rank: int, text: Column, matches: Column, groups: Column)
     return F.when(F.size(matches) > 0, found).otherwise(none)
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, postings: DataFrame | None = None) -> DataFrame:
     """The columns of ``docs`` and ``secrets``, the spans found in ``text``.
 
+    ``postings`` is an index of ``docs`` that holds at least the trigrams of ``rules``; without
+    it the operator indexes the texts itself.
+
     Spans are (start, rank, kind, end) in code points, end exclusive, by start and then by
     the order of the rules.  A column named ``secrets`` is replaced.  A null or empty text
     has no spans; rows that share a ``doc_id``, null included, are each read for every rule
     that any of them may match.  An empty table gives an empty result.
     """
-    rows = docs.drop("secrets").select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    likely = candidates(docs, rules).withColumnRenamed("doc_id", "likely_id")
-    read = rows.join(likely, F.col("row.doc_id").eqNullSafe(F.col("likely_id")), "left")
+    if postings is None:
+        postings = trigram_index(docs, wanted_trigrams(rules))
+    rows = docs.drop("secrets").select(
+        F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"), _slot("doc_id").alias("slot")
+    )
+    likely = F.broadcast(candidate_bitmap(candidates(postings, rules), rules))  # at most SLOTS / 64 rows
+    read = rows.join(likely, F.shiftright("slot", 6) == F.col("slots"), "left")
     matches = {}
     for rule in rules:
-        scan = F.array_contains("kinds", rule.kind) if trigram_query(rule.pattern) else F.lit(True)
+        marked = F.getbit(f"likely_{rule.kind}", (F.col("slot") % 64).cast("int")) == 1
+        scan = marked if trigram_query(rule.pattern) else F.lit(True)
         for group in {0, rule.group}:
             found = F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(group))
             matches[f"{rule.kind}_{group}"] = F.when(scan, found).otherwise(F.array().cast("array<string>"))
