@@ -82,7 +82,7 @@ def recommendation_changes(records: DataFrame, profiles: DataFrame, k: int = 10)
     sigs, signed = number_signatures(profile_signatures(profiles))
     lists = []
     for state, rank in ((before, "old_rank"), (records, "new_rank")):
-        index = index_titles(current_catalog(state), k)
+        index = index_titles(current_catalog(state))
         own = materialize(with_mean_minutes(index, sigs), "recommend-signature-means")
         lists.append(ranked_titles(index, own, k).select("sig_id", "id", F.col("rank").alias(rank)))
     changed = lists[0].join(lists[1], ["sig_id", "id"], "full").where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))

@@ -19,22 +19,13 @@ Qualifying titles are ranked by how many chosen genres they contain, then by sco
 
 1. profiles with the same effective answers (ages that allow the same certifications,
    the same choice sets) share a signature and are answered once;
-2. titles equal on every filtered column (a *cell*) pass or fail together for every
-   signature, so only a cell's best ``k`` by score and first ``k`` by id are kept for
-   ranking, and candidate counts add up cell sizes; the per-type mean runtimes come
-   from per-type totals of the cells;
-3. substring choices go through bridges between distinct choice sets and distinct list
-   texts, so signatures meet titles on equality keys (genre set and text, country set
-   and text, or release year); only signatures with no genre, country or decade choice
-   use a non-equi join, and there are few of those;
-4. titles are cut into slices in rank order, the first one small and each later one eight
-   times as large.  A signature meets slice after slice and leaves once its ``k`` titles
-   are found, since no later title can displace them.  So a popular choice joins some
-   multiple of ``k`` titles, not all that match.  As titles that contain more of the
-   chosen genres rank first, each number of genres is a list of its own in this search;
-5. a partial per-signature top-k runs before the shuffle, so each task ships at most
-   ``k`` rows per signature;
-6. answers are joined back to profile ids (AQE splits a signature shared by very many
+2. blocks of titles meet parts of the signatures as bitmaps (``matching``), so a popular
+   choice never becomes a row per matching title, and each block returns at most ``k``
+   titles per signature;
+3. large catalogs are cut into slices in rank order, the first one small and each later one
+   larger.  A signature meets slice after slice and leaves once ``k`` titles that contain all
+   of its genres are found, since no later title can displace them;
+4. answers are joined back to profile ids (AQE splits a signature shared by very many
    profiles).
 """
 
@@ -59,6 +50,7 @@ from reelhouse.operators.filters import (
     filter_runtime,
     filter_type,
 )
+from reelhouse.operators.matching import FILTER_COLUMNS, count_titles, first_titles
 from reelhouse.operators.ranking import top_k, top_k_per_group
 from reelhouse.session import materialize
 
@@ -165,22 +157,17 @@ def profile_signatures(profiles: DataFrame, span: int = 10) -> DataFrame:
     return one.select("profile_id", sig.alias("sig"))
 
 
-def _mean_minutes_by_type(cells: DataFrame, sigs: DataFrame) -> DataFrame:
+def _mean_minutes_by_type(totals: DataFrame, sigs: DataFrame) -> DataFrame:
     """Truncated mean runtime per chosen type (titles whose type contains it).
 
-    Cells (with their title counts ``n``) are first reduced to per-type-value totals, a
-    handful of rows, so the containment test runs over distinct type values only.
+    ``totals`` has one row per type value, so the containment test runs over distinct type
+    values only.
     """
     chosen = sigs.where(F.col("sig.duration").isNotNull()).select(F.col("sig.type").alias("choice")).distinct()
-    totals = (
-        cells.where(F.col("minutes").isNotNull() & F.col("type").isNotNull())
-        .groupBy("type")
-        .agg(F.sum(F.col("minutes") * F.col("n")).alias("_sum"), F.sum("n").alias("_n"))
-    )
     return (
         chosen.join(totals, F.col("type").contains(F.col("choice")), "left")
         .groupBy("choice")
-        .agg((F.sum("_sum") / F.sum("_n")).cast("int").alias("m"))
+        .agg((F.sum("minutes") / F.sum("n")).cast("int").alias("m"))
     )
 
 
@@ -188,27 +175,8 @@ def _sig(name: str) -> Column:
     return F.col(f"sig.{name}")
 
 
-def _base_predicate() -> Column:
-    """Age, type and duration filters of a signature against a catalog row."""
-    m = F.col("m")
-    duration_ok = (
-        _sig("duration").isNull()
-        | ((_sig("duration") == "shorter") & (F.col("minutes") < m - 1))
-        | ((_sig("duration") == "longer") & (F.col("minutes") > m + 1))
-    )
-    return (
-        (F.col("min_age") <= _sig("age"))
-        & (_sig("type").isNull() | F.col("type").contains(_sig("type")))
-        & duration_ok
-    )
-
-
-# Title columns every filter reads; titles equal on all of them are indistinguishable to
-# every profile (same pass or fail, same genre-match count).
-CELL_COLUMNS = ["type", "min_age", "year", "minutes", "production_countries", "genres"]
-
 # Titles in the first slice, and how many times as large the slices up to each later one are.
-FIRST_SLICE = 20_000
+FIRST_SLICE = 250_000
 SLICE_GROWTH = 8
 
 
@@ -216,20 +184,15 @@ SLICE_GROWTH = 8
 class TitleIndex:
     """The title side of the batch recommender, written once and reused.
 
-    ``titles`` keeps, per cell of equal filter columns, only the titles that can reach
-    a top-``k`` list: the cell's best ``k`` by score and its first ``k`` by id.  ``cells``
-    has one row per cell with its size ``n``, which is all candidate counting needs.
-    ``genre_texts`` and ``country_texts`` are the distinct list texts the choice bridges
-    are built from.  ``titles`` also has the slices ``score_slice`` and ``id_slice`` of each title
-    in the two ranking orders, from 0 to ``slices`` - 1.  A stream of profiles builds it once and answers every micro-batch
+    ``titles`` has the columns that filters and rankings read, and the slices ``score_slice``
+    and ``id_slice`` of each title in the two ranking orders, from 0 to ``slices`` - 1.
+    ``runtimes`` has the total ``minutes`` and the number ``n`` of titles with a runtime per
+    type value.  A stream of profiles builds the index once and answers every micro-batch
     against it.
     """
 
     titles: DataFrame
-    cells: DataFrame
-    genre_texts: DataFrame
-    country_texts: DataFrame
-    k: int
+    runtimes: DataFrame
     slices: int
 
 
@@ -242,52 +205,22 @@ def _in_slices(titles: DataFrame, first_slice: int) -> tuple[DataFrame, int]:
     partitions = math.ceil(titles.count() / first_slice)
     if partitions <= 1:
         return titles.select("*", F.lit(0).alias("score_slice"), F.lit(0).alias("id_slice")), 1
-    ends = [1]
-    while ends[-1] < partitions:
-        ends.append(ends[-1] * SLICE_GROWTH)
+    starts = [1]
+    while starts[-1] * SLICE_GROWTH < partitions:
+        starts.append(starts[-1] * SLICE_GROWTH)
     for name, order in (("score_slice", [F.col("score").desc_nulls_last(), F.col("id")]), ("id_slice", [F.col("id")])):
-        place = reduce(lambda n, end: n + F.when(F.spark_partition_id() >= end, 1).otherwise(0), ends, F.lit(0))
+        place = reduce(lambda n, start: n + F.when(F.spark_partition_id() >= start, 1).otherwise(0), starts, F.lit(0))
         titles = materialize(titles.repartitionByRange(partitions, *order).withColumn(name, place), "recommend-slices")
-    return titles, len(ends)
+    return titles, len(starts) + 1
 
 
-def index_titles(catalog: DataFrame, k: int = 10, first_slice: int = FIRST_SLICE) -> TitleIndex:
+def index_titles(catalog: DataFrame, *, first_slice: int = FIRST_SLICE) -> TitleIndex:
     """Write the title side of the batch recommender to the shared folder."""
-    titles = materialize(
-        catalog.select("id", "score", *CELL_COLUMNS),
-        "recommend-titles",
-    )
-    by_score = top_k_per_group(titles, CELL_COLUMNS, [F.col("score").desc_nulls_last(), F.col("id")], k, "_r")
-    by_id = top_k_per_group(titles, CELL_COLUMNS, [F.col("id")], k, "_r")
-    kept = materialize(
-        by_score.drop("_r").unionByName(by_id.drop("_r")).dropDuplicates(["id"]), "recommend-kept-titles"
-    )
-    cells = materialize(
-        titles.groupBy(*CELL_COLUMNS).agg(F.count(F.lit(1)).alias("n")), "recommend-cells"
-    )
-    genre_texts = cells.where(F.col("genres").isNotNull()).select(F.col("genres").alias("_text")).distinct()
-    country_texts = (
-        cells.where(F.col("production_countries").isNotNull())
-        .select(F.col("production_countries").alias("_text"))
-        .distinct()
-    )
-    sliced, slices = _in_slices(kept, first_slice)
-    return TitleIndex(sliced, cells, genre_texts, country_texts, k, slices)
-
-
-def _set_bridge(sigs: DataFrame, choices: str, texts: DataFrame) -> DataFrame:
-    """(choice set, list text, hits) for every chosen set and catalog text sharing a match.
-
-    ``hits`` is how many of the set's choices the text contains.  It is built from
-    distinct values only: chosen tokens against distinct texts (a small non-equi join
-    bounded by the vocabularies), then an equi-join back to the sets and a count, so no
-    profile is ever compared with every title.
-    """
-    sets = sigs.where(_sig(choices).isNotNull()).select(_sig(choices).alias("_set")).distinct()
-    set_tokens = sets.select("_set", F.explode("_set").alias("_tok"))
-    tokens = set_tokens.select("_tok").distinct()
-    token_texts = tokens.join(texts, F.col("_text").contains(F.col("_tok")))
-    return set_tokens.join(token_texts, "_tok").groupBy("_set", "_text").agg(F.count(F.lit(1)).alias("_hits"))
+    titles = materialize(catalog.select("id", "score", *FILTER_COLUMNS), "recommend-titles")
+    timed = titles.where(F.col("minutes").isNotNull() & F.col("type").isNotNull())
+    runtimes = timed.groupBy("type").agg(F.sum("minutes").alias("minutes"), F.count(F.lit(1)).alias("n"))
+    sliced, slices = _in_slices(titles, first_slice)
+    return TitleIndex(sliced, runtimes, slices)
 
 
 def number_signatures(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -306,7 +239,7 @@ def number_signatures(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def with_mean_minutes(index: TitleIndex, sigs: DataFrame) -> DataFrame:
     """Add ``m``, the mean runtime of a signature's type in the indexed catalog."""
-    means = _mean_minutes_by_type(index.cells, sigs)
+    means = _mean_minutes_by_type(index.runtimes, sigs)
     return sigs.join(means, _sig("type") == F.col("choice"), "left").drop("choice")
 
 
@@ -316,87 +249,9 @@ def prepare(index: TitleIndex, profiles: DataFrame, span: int = 10) -> tuple[Dat
     return materialize(with_mean_minutes(index, sigs), "recommend-signature-means"), signed
 
 
-def choice_bridges(index: TitleIndex, sigs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The genre and country bridges of the signatures, written to the shared folder."""
-    genre_bridge = _set_bridge(sigs, "genres", index.genre_texts).select(
-        F.col("_set").alias("_gset"), F.col("_text").alias("_gtext"), F.col("_hits").cast("int").alias("nb_genre")
-    )
-    country_bridge = _set_bridge(sigs, "countries", index.country_texts).select(
-        F.col("_set").alias("_cset"), F.col("_text").alias("_ctext")
-    )
-    return materialize(genre_bridge, "recommend-genre-bridge"), materialize(country_bridge, "recommend-country-bridge")
-
-
-def matched_pairs(sigs: DataFrame, titles: DataFrame, bridges: tuple[DataFrame, DataFrame], by_level: bool = False) -> DataFrame:
-    """(signature, title) pairs where the title passes every filter of the signature.
-
-    Substring choices are resolved through bridges of (choice set, list text) matches,
-    so every join below is on an equality key:
-
-    * signatures with genres join the genre bridge on their genre set, then the titles
-      on genre text (``nb_genre`` is the bridge's hit count); with countries too, the
-      pair must also appear in the country bridge;
-    * else with countries: the country bridge, then titles on country text;
-    * else with decades: titles on release year (signatures expanded to their years);
-    * else (age, type and duration only): a non-equi join with the few such
-      signatures, which AQE broadcasts when they are small.
-
-    Age, type, duration and decade tests are plain column comparisons on the joined rows.
-    ``titles`` are an index's titles, some of their slices, or its cells for counting.  With
-    ``by_level``, a signature only meets titles that contain ``level`` of its genres.
-    """
-    genre_bridge, country_bridge = bridges
-    has_genres = _sig("genres").isNotNull()
-    has_countries = _sig("countries").isNotNull()
-    has_years = _sig("years").isNotNull()
-    in_years = ~has_years | F.array_contains(_sig("years"), F.col("year"))
-    keep = _base_predicate() & in_years
-
-    by_genre = (
-        sigs.where(has_genres)
-        .join(genre_bridge, (_sig("genres") == F.col("_gset")) & (F.col("nb_genre") == F.col("level") if by_level else F.lit(True)))
-        .join(titles, F.col("genres") == F.col("_gtext"))
-        .where(keep)
-        .join(
-            country_bridge,
-            (_sig("countries") == F.col("_cset")) & (F.col("production_countries") == F.col("_ctext")),
-            "left",
-        )
-        .where(~has_countries | F.col("_cset").isNotNull())
-        .drop("_gset", "_gtext", "_cset", "_ctext")
-    )
-    by_country = (
-        sigs.where(~has_genres & has_countries)
-        .join(country_bridge, _sig("countries") == F.col("_cset"))
-        .join(titles, F.col("production_countries") == F.col("_ctext"))
-        .where(keep)
-        .drop("_cset", "_ctext")
-        .withColumn("nb_genre", F.lit(0))
-    )
-    by_year = (
-        sigs.where(~has_genres & ~has_countries & has_years)
-        .select("*", F.explode(_sig("years")).alias("_year"))
-        .join(titles, F.col("year") == F.col("_year"))
-        .where(_base_predicate())
-        .drop("_year")
-        .withColumn("nb_genre", F.lit(0))
-    )
-    plain = (
-        sigs.where(~has_genres & ~has_countries & ~has_years)
-        .join(titles, _base_predicate())
-        .withColumn("nb_genre", F.lit(0))
-    )
-    pairs = (
-        by_genre.unionByName(by_country)
-        .unionByName(by_year)
-        .unionByName(plain)
-    )
-    return pairs.withColumn("nb_genre", F.col("nb_genre").cast("int"))
-
-
 def recommend_batch(catalog: DataFrame, profiles: DataFrame, k: int = 10, span: int = 10) -> DataFrame:
     """Up to ``k`` titles per profile: ``profile_id, rank, id, nb_genre, imdb_score``."""
-    return recommend_indexed(index_titles(catalog, k), profiles, k, span)
+    return recommend_indexed(index_titles(catalog), profiles, k, span)
 
 
 def recommend_indexed(index: TitleIndex, profiles: DataFrame, k: int = 10, span: int = 10) -> DataFrame:
@@ -407,49 +262,34 @@ def recommend_indexed(index: TitleIndex, profiles: DataFrame, k: int = 10, span:
 
 
 def ranked_titles(index: TitleIndex, sigs: DataFrame, k: int = 10) -> DataFrame:
-    """Up to ``k`` titles per signature: ``sig_id, rank, id, nb_genre, imdb_score``."""
-    if k > index.k:
-        raise ValueError(f"the title index keeps {index.k} titles per cell; {k} were asked for")
-    bridges = choice_bridges(index, sigs)
-    by_score = _sig("genres").isNotNull() | _sig("popular")
-    order = ranking_order(F.col("_by_score"))
-    sigs = sigs.withColumn("_by_score", by_score)
-    if index.slices == 1:
-        found = matched_pairs(sigs, index.titles, bridges)
-    else:
-        found = _search_slices(index, sigs, bridges, order, k)
-    return top_k_per_group(found, ["sig_id"], order, k).select(
-        "sig_id", F.col("rank").cast("int").alias("rank"), "id", "nb_genre", F.col("score").alias("imdb_score")
-    )
+    """Up to ``k`` titles per signature: ``sig_id, rank, id, nb_genre, imdb_score``.
 
-
-def _search_slices(
-    index: TitleIndex, sigs: DataFrame, bridges: tuple[DataFrame, DataFrame], order: list[Column], k: int
-) -> DataFrame:
-    """Titles that hold every signature's first ``k``, found slice by slice.
-
-    A list is a signature with the number of its genres that titles must contain.  It
-    closes when ``k`` titles are found for it, and so do the signature's lists for fewer genres.
+    ``sigs`` are searched slice by slice, and leave once no later title can enter their list.
     """
-    levels = bridges[0].select("_gset", F.col("nb_genre").alias("level")).distinct()
-    waiting = sigs.join(levels, _sig("genres") == F.col("_gset"), "left").drop("_gset").fillna(0, ["level"])
-    waiting, found = materialize(waiting, "recommend-lists"), None
+    waiting = sigs.withColumn("_by_score", _sig("genres").isNotNull() | _sig("popular"))
+    found = None
     for place in range(index.slices):
-        pairs = [
-            matched_pairs(waiting.where(chosen), index.titles.where(F.col(column) == place), bridges, by_level=True)
-            for column, chosen in (("score_slice", F.col("_by_score")), ("id_slice", ~F.col("_by_score")))
+        best = [
+            first_titles(index.titles.where(F.col(column) == place), waiting.where(chosen), by_score, k).withColumn("_by_score", F.lit(by_score))
+            for column, chosen, by_score in (("score_slice", F.col("_by_score"), True), ("id_slice", ~F.col("_by_score"), False))
         ]
-        best = top_k_per_group(pairs[0].unionByName(pairs[1]), ["sig_id", "level"], order, k)
-        best = materialize(best.select("sig_id", "level", "_by_score", "id", "nb_genre", "score"), "recommend-found")
-        found = best if found is None else found.unionByName(best)
+        here = best[0].unionByName(best[1])
+        if index.slices > 1:
+            here = materialize(here, "recommend-found")
+        found = here if found is None else found.unionByName(here)
         if place < index.slices - 1:
-            full = found.groupBy("sig_id", "level").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
-            closed = full.groupBy("sig_id").agg(F.max("level").alias("_closed"))
-            waiting = waiting.join(closed, "sig_id", "left").where(F.col("_closed").isNull() | (F.col("level") > F.col("_closed")))
-            waiting = materialize(waiting.drop("_closed"), "recommend-lists")
+            full = found.groupBy("sig_id", "nb_genre").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
+            waiting = waiting.join(
+                full.select(F.col("sig_id").alias("_full"), "nb_genre"),
+                (F.col("sig_id") == F.col("_full")) & (F.col("nb_genre") == F.coalesce(F.array_size(_sig("genres")), F.lit(0))),
+                "left_anti",
+            )
+            waiting = materialize(waiting, "recommend-waiting")
             if waiting.isEmpty():
                 break
-    return found
+    return top_k_per_group(found, ["sig_id"], ranking_order(F.col("_by_score")), k).select(
+        "sig_id", F.col("rank").cast("int").alias("rank"), "id", "nb_genre", F.col("score").alias("imdb_score")
+    )
 
 
 def candidate_counts(catalog: DataFrame, profiles: DataFrame, span: int = 10) -> DataFrame:
@@ -461,7 +301,7 @@ def candidate_counts(catalog: DataFrame, profiles: DataFrame, span: int = 10) ->
 
 def count_matches(index: TitleIndex, sigs: DataFrame) -> DataFrame:
     """``sig_id`` and ``n_titles``, the titles passing all filters of each signature (0 when none)."""
-    found = matched_pairs(sigs, index.cells, choice_bridges(index, sigs)).groupBy("sig_id").agg(F.sum("n").alias("n_titles"))
+    found = count_titles(index.titles, sigs).groupBy("sig_id").agg(F.sum("n").alias("n_titles"))
     return sigs.select("sig_id").join(found, "sig_id", "left").fillna(0, ["n_titles"])
 
 
@@ -483,7 +323,6 @@ __all__ = [
     "recommend_batch",
     "candidate_counts",
     "profile_signatures",
-    "matched_pairs",
     "prepare",
     "index_titles",
     "number_signatures",

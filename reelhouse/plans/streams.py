@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.operators.matching import FILTER_COLUMNS
 from reelhouse.plans.common import load_catalog
 from reelhouse.session import new_run_dir
 from reelhouse.streaming import catalog_stream, export_stream, profile_stream
@@ -43,7 +44,7 @@ def recommend_profile_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to ten titles for each viewer profile arriving on a stream, once per profile."""
     run = new_run_dir(spark, "recommend_profile_stream")
     catalog_path = run + "/catalog"
-    load_catalog(spark, base_dir).write.parquet(catalog_path)
+    load_catalog(spark, base_dir).select("id", "score", *FILTER_COLUMNS).write.parquet(catalog_path)
     for _ in range(2):
         profile_stream.start_profile_answers(spark, base_dir, catalog_path, run + "/table", run + "/checkpoint")
     return profile_stream.read_answers(spark, run + "/table")

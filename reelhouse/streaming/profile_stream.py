@@ -1,7 +1,7 @@
 """Answering viewer profiles that arrive as a stream.
 
-The title side of the recommender (the catalog columns the filters need and the
-distinct list texts) is written once per run.  Profiles pass a streaming
+The title side of the recommender (the catalog columns that filters and rankings read) is
+written once per run.  Profiles pass a streaming
 de-duplication on ``profile_id`` (its state lives in the checkpoint, so a restarted
 query still answers each profile once); each micro-batch then prepares only its own
 profiles, is answered against that title index, and is appended to
@@ -44,7 +44,7 @@ def start_profile_answers(
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         if not index:
-            index.append(index_titles(spark.read.parquet(catalog_path), k))
+            index.append(index_titles(spark.read.parquet(catalog_path)))
         recommend_indexed(index[0], batch, k).write.mode("overwrite").parquet(batch_folder(f"{table_dir}/answers", batch_id))
 
     run_until_caught_up(profiles.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint_dir))
