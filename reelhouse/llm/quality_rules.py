@@ -2,8 +2,8 @@
 
 Two plain rules reject a document: fewer than 50 words, or more than half of its words
 inside three-word windows that the text repeats.  The others are judged by how they are
-written: every word contributes its last three characters, hashed into a fixed number of
-buckets, and the document's score is the mean log-likelihood ratio of those n-grams
+written: every token (a run of letters and digits, or of other signs) and every pair of
+neighbouring tokens is hashed into a fixed number of buckets, and the document's score is the mean log-likelihood ratio of those n-grams
 between two multinomials, one fitted on trusted documents and one on the whole corpus.  Text like the trusted documents scores near 0, in any language that they
 cover; markup debris, symbol noise or shouting scores far below.  One fixed threshold
 applies to every document.
@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
+TOKEN = r"[\p{L}\p{M}\p{N}_]+|[^\p{L}\p{M}\p{N}_\s]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 BUCKETS = 8192
 TRUSTED_SAMPLE = 20_000
-MIN_SCORE = -1.0
+MIN_SCORE = -0.5
 
 
 def _words(text: Column) -> Column:
@@ -57,9 +58,19 @@ def _covered_words(starts: Column) -> Column:
     return _total(F.transform(starts, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - p, F.lit(3)))))
 
 
-def _ending_buckets(words: Column, buckets: int) -> Column:
-    """Hashed n-grams of a document: the last three characters of each word."""
-    return F.transform(words, lambda w: F.pmod(F.hash(F.substring(w, -3, 3)), F.lit(buckets)))
+def _token_hashes(text: Column) -> Column:
+    """Hashes of the lower-cased tokens of a text: runs of letters and digits, and runs of other signs."""
+    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0))
+    return F.transform(tokens, lambda token: F.xxhash64(token))
+
+
+def _gram_buckets(hashes: Column, buckets: int) -> Column:
+    """Hashed n-grams of a document: every token, and every two tokens in a row.
+
+    ``hashes``, the hashes of the tokens, must be a plain column, or it is computed for each token.
+    """
+    pairs = F.transform(F.slice(hashes, 2, F.greatest(F.size(hashes), F.lit(1))), lambda h, i: F.xxhash64(F.get(hashes, i), h))
+    return F.transform(F.concat(hashes, pairs), lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
 
 
 def trusted_ids(labels: DataFrame, sample: int = TRUSTED_SAMPLE) -> DataFrame:
@@ -79,7 +90,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> D
     marked = docs.select("doc_id", "text").join(
         F.broadcast(trusted.select("doc_id", F.lit(1).alias("is_trusted"))), "doc_id", "left"
     )
-    grams = marked.select("is_trusted", F.explode(_ending_buckets(_words(F.col("text")), buckets)).alias("bucket"))
+    hashed = marked.select("is_trusted", _token_hashes(F.col("text")).alias("tokens"))
+    grams = hashed.select("is_trusted", F.explode(_gram_buckets(F.col("tokens"), buckets)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.count("is_trusted").alias("trusted"))
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     full = every.join(counts, "bucket", "left").na.fill(0, ["corpus", "trusted"])
@@ -119,9 +131,10 @@ def judge_quality(
         (F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
         lines.alias("lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
-        _ending_buckets(F.col("words"), buckets).alias("grams"),
+        _token_hashes(F.col("text")).alias("tokens"),
     )
-    measured = counted.withColumn("windows", F.sort_array(_windows(F.col("hashes")))).select(
+    grams = _gram_buckets(F.col("tokens"), buckets)
+    measured = counted.withColumns({"windows": F.sort_array(_windows(F.col("hashes"))), "grams": grams}).select(
         "row",
         "n_words",
         "word_chars",
@@ -129,10 +142,11 @@ def judge_quality(
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_starts(F.col("windows")).alias("starts"),
         F.aggregate("grams", F.lit(0.0), lambda total, g: total + F.get(F.col("ratios"), g)).alias("sum"),
+        F.size("grams").alias("n_grams"),
     ).withColumn("n_repeat_words", _covered_words(F.col("starts")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     scored = measured.withColumn("base_failed", failed).withColumn(
-        "score", F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).otherwise(0.0)
+        "score", F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_grams")).otherwise(0.0)
     )
     judged = scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
     # One generated row per row: a caller's filter on these columns stays above this step, where
