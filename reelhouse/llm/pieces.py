@@ -15,7 +15,7 @@ training jobs map token files into memory.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 MARKER = "▁"
-TABLE_WORDS = 400_000
+TABLE_WORDS = 100_000
 KEPT_CHARS = 64
 
 # A word with the white space before it.
@@ -72,6 +72,28 @@ class _WordTable(dict):
         return ids
 
 
+def _encoder(model: bytes, by_word: bool) -> Callable[[str | None], bytes]:
+    """A function from a text to its packed ids between the begin and end ids."""
+    whole = SentencePieceProcessor(model_proto=model)
+    begin, end = _pack([whole.bos_id()]), _pack([whole.eos_id()])
+    table = _WordTable(without_prefix(model)) if by_word else None
+
+    def encode(text: str | None) -> bytes:
+        if not text:
+            return begin + end
+        if table is None:
+            return begin + _pack(whole.encode(text)) + end
+        # The marker character itself reads as a space.
+        words = _MARKED_WORD.finditer(" " + text.replace(MARKER, " "))
+        return b"".join([begin, *(table[word.group()] for word in words), end])
+
+    return encode
+
+
+def _decode(processor: SentencePieceProcessor, packed: bytes | None) -> str | None:
+    return None if packed is None else processor.decode(np.frombuffer(packed, dtype="<u4").tolist())
+
+
 def encode_texts(text: Column, model: bytes) -> Column:
     """The ids of each text between the begin and end ids, packed.
 
@@ -81,20 +103,9 @@ def encode_texts(text: Column, model: bytes) -> Column:
     by_word = words_are_independent(model)
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        whole = SentencePieceProcessor(model_proto=model)
-        begin, end = _pack([whole.bos_id()]), _pack([whole.eos_id()])
-        table = _WordTable(without_prefix(model))
-
-        def ids(text: str | None) -> bytes:
-            if not text:
-                return b""
-            if not by_word:
-                return _pack(whole.encode(text))
-            # The marker character itself reads as a space.
-            return b"".join(map(table.__getitem__, _MARKED_WORD.findall(" " + text.replace(MARKER, " "))))
-
+        ids = _encoder(model, by_word)
         for texts in batches:
-            yield pd.Series([begin + ids(text) + end for text in texts], dtype=object)
+            yield pd.Series([ids(text) for text in texts], dtype=object)
 
     return F.pandas_udf(encode, "binary")(text)
 
@@ -105,7 +116,7 @@ def decode_texts(ids: Column, model: bytes) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         processor = SentencePieceProcessor(model_proto=model)
         for packed in batches:
-            yield pd.Series([None if p is None else processor.decode(np.frombuffer(p, dtype="<u4").tolist()) for p in packed], dtype=object)
+            yield pd.Series([_decode(processor, p) for p in packed], dtype=object)
 
     return F.pandas_udf(decode, "string")(ids)
 
@@ -114,8 +125,16 @@ def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
     """The columns of ``docs`` with ``piece_ids``, the packed ids of ``text``, and ``decoded``.
 
     Columns of these names are replaced.  Repeated rows give equal results, and an empty
-    table an empty one.
+    table an empty one.  Both steps share one Python process per task, which halves the
+    memory that they need beside the JVM.
     """
-    return docs.withColumn("piece_ids", encode_texts(F.col("text"), model)).withColumn(
-        "decoded", decode_texts(F.col("piece_ids"), model)
-    )
+    by_word = words_are_independent(model)
+
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encode, processor = _encoder(model, by_word), SentencePieceProcessor(model_proto=model)
+        for texts in batches:
+            packed = [encode(text) for text in texts]
+            yield pd.DataFrame({"piece_ids": packed, "decoded": [_decode(processor, p) for p in packed]}, dtype=object)
+
+    coded = docs.withColumn("_coded", F.pandas_udf(code, "piece_ids binary, decoded string")(F.col("text")))
+    return coded.withColumns({name: F.col("_coded")[name] for name in ("piece_ids", "decoded")}).drop("_coded")

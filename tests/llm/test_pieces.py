@@ -58,3 +58,9 @@ def test_documents_come_back_from_their_ids(spark, sf0001):
     rows = queries.piece_round_trips(spark, sf0001)
     texts = queries.read_table(spark, sf0001, "documents").selectExpr("doc_id", "sha2(text, 256) AS given")
     assert rows.join(texts, "doc_id").where("given = decoded_sha256").count() == texts.count()
+
+
+def test_round_trip_needs_one_python_step(spark, model):
+    docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
+    plan = pieces.round_trip(docs, model)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
