@@ -45,7 +45,7 @@ def answers_to_relax(catalog: DataFrame, profiles: DataFrame, enough: int = 10)
     A set of answers without one of them is itself a set of answers, often one that several
     viewers arrive at.  All of them are counted in one further pass, each once.
     """
-    index = index_titles(catalog)
+    index = index_titles(catalog, ranked=False)
     sigs, signed = prepare(index, profiles)
     short = sigs.join(count_matches(index, sigs), "sig_id").where(F.col("n_titles") < enough)
     given = [

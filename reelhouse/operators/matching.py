@@ -5,7 +5,8 @@ with the product of titles and viewers.  Here no pair becomes a row.  Titles are
 blocks and signatures (sets of answers) into parts, and every block meets every part in one
 Spark task.  There each single answer is a bitmap over the block's titles: one test per
 distinct column value, then one bit per title.  A signature is a few bitwise operations on
-such bitmaps, and only its count or its first titles leave the task.
+such bitmaps, and only its count or its first titles leave the task.  Choices that several
+signatures share are combined once.
 
 A block holds at most about ``BLOCK_TITLES`` titles and a part ``PART_SIGNATURES`` signatures,
 which bounds the memory of a task at any catalog size.
@@ -49,6 +50,8 @@ def title_bitmaps(titles: pa.Table) -> Callable[[str, str, object], np.ndarray]:
 
     @lru_cache(maxsize=KEPT_BITMAPS)
     def passing(column: str, test: str, value: object) -> np.ndarray:
+        if test == "contains any":
+            return reduce(np.bitwise_or, (passing(column, "contains", text) for text in value))
         passes = TESTS[test](encoded[column].dictionary, value).to_numpy(zero_copy_only=False)
         # The code -1 of a null reads the last element.
         bits = np.append(passes.astype(bool), False)[codes[column]]
@@ -57,11 +60,8 @@ def title_bitmaps(titles: pa.Table) -> Callable[[str, str, object], np.ndarray]:
     return passing
 
 
-def matches_by_genres(passing: Callable[[str, str, object], np.ndarray], sig: dict, mean: int | None) -> list[np.ndarray]:
-    """Titles passing every filter: element ``n`` marks those with at least ``n`` of the genres.
-
-    A signature with genres needs at least one of them; one without has only element 0.
-    """
+def matches(passing: Callable[[str, str, object], np.ndarray], sig: dict, mean: int | None) -> np.ndarray:
+    """Titles passing every filter but the one on genres."""
     found = passing("min_age", "up to", sig["age"])
     if sig["type"] is not None:
         found = found & passing("type", "contains", sig["type"])
@@ -70,8 +70,16 @@ def matches_by_genres(passing: Callable[[str, str, object], np.ndarray], sig: di
     if sig["years"] is not None:
         found = found & passing("year", "in", tuple(sig["years"]))
     if sig["countries"] is not None:
-        found = found & reduce(np.bitwise_or, (passing("production_countries", "contains", c) for c in sig["countries"]))
-    levels = [found]
+        found = found & passing("production_countries", "contains any", tuple(sig["countries"]))
+    return found
+
+
+def matches_by_genres(passing: Callable[[str, str, object], np.ndarray], sig: dict, mean: int | None) -> list[np.ndarray]:
+    """Titles passing every other filter: element ``n`` marks those with at least ``n`` of the genres.
+
+    A signature with genres needs at least one of them; one without has only element 0.
+    """
+    levels = [matches(passing, sig, mean)]
     for genre in sig["genres"] or []:
         has = passing("genres", "contains", genre)
         more = [low & has for low in levels]
@@ -115,7 +123,9 @@ def count_titles(titles: DataFrame, sigs: DataFrame) -> DataFrame:
     def count(titles: pa.Table, sigs: pa.Table) -> pa.Table:
         ids, counts, passing = [], [], title_bitmaps(titles)
         for sig_id, sig, mean in _each(sigs):
-            found = matches_by_genres(passing, sig, mean)[1 if sig["genres"] else 0]
+            found = matches(passing, sig, mean)
+            if sig["genres"]:
+                found = found & passing("genres", "contains any", tuple(sig["genres"]))
             ids.append(sig_id)
             counts.append(int(np.bitwise_count(found).sum()))
         return pa.table({"sig_id": pa.array(ids, pa.int64()), "n": pa.array(counts, pa.int64())})

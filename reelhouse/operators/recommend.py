@@ -196,6 +196,10 @@ class TitleIndex:
     slices: int
 
 
+def _in_one_slice(titles: DataFrame) -> DataFrame:
+    return titles.select("*", F.lit(0).alias("score_slice"), F.lit(0).alias("id_slice"))
+
+
 def _in_slices(titles: DataFrame, first_slice: int) -> tuple[DataFrame, int]:
     """Add each title's slice in the order by score and by id; also the number of slices.
 
@@ -204,7 +208,7 @@ def _in_slices(titles: DataFrame, first_slice: int) -> tuple[DataFrame, int]:
     """
     partitions = math.ceil(titles.count() / first_slice)
     if partitions <= 1:
-        return titles.select("*", F.lit(0).alias("score_slice"), F.lit(0).alias("id_slice")), 1
+        return _in_one_slice(titles), 1
     starts = [1]
     while starts[-1] * SLICE_GROWTH < partitions:
         starts.append(starts[-1] * SLICE_GROWTH)
@@ -214,12 +218,15 @@ def _in_slices(titles: DataFrame, first_slice: int) -> tuple[DataFrame, int]:
     return titles, len(starts) + 1
 
 
-def index_titles(catalog: DataFrame, *, first_slice: int = FIRST_SLICE) -> TitleIndex:
-    """Write the title side of the batch recommender to the shared folder."""
+def index_titles(catalog: DataFrame, *, first_slice: int = FIRST_SLICE, ranked: bool = True) -> TitleIndex:
+    """Write the title side of the batch recommender to the shared folder.
+
+    Counting needs no order: with ``ranked`` false all titles stay in one slice, unsorted.
+    """
     titles = materialize(catalog.select("id", "score", *FILTER_COLUMNS), "recommend-titles")
     timed = titles.where(F.col("minutes").isNotNull() & F.col("type").isNotNull())
     runtimes = timed.groupBy("type").agg(F.sum("minutes").alias("minutes"), F.count(F.lit(1)).alias("n"))
-    sliced, slices = _in_slices(titles, first_slice)
+    sliced, slices = _in_slices(titles, first_slice) if ranked else (_in_one_slice(titles), 1)
     return TitleIndex(sliced, runtimes, slices)
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from reelhouse.operators import matching
+from reelhouse.operators.advice import answers_to_relax
 from reelhouse.operators.recommend import (
     Preferences,
     candidate_counts,
@@ -53,6 +56,22 @@ def test_popular_answers_return_few_rows_and_equal_filtering(spark, titles, monk
     assert found == sorted(wanted)
 
 
+@pytest.fixture
+def no_ranking(monkeypatch):
+    def ranked(*_):
+        raise AssertionError("counting must not sort the catalog into slices")
+
+    monkeypatch.setattr("reelhouse.operators.recommend._in_slices", ranked)
+
+
+def test_advice_counts_an_unsorted_catalog(spark, titles, no_ranking):
+    viewer = Preferences(age=30, type="MOVIE", genres=("war", "none"), countries=("GB",))
+    found = {row["answer"]: (row["n_now"], row["n_without"]) for row in answers_to_relax(titles, preferences_frame(spark, [(1, viewer)])).collect()}
+    wider = {"type": replace(viewer, type=""), "countries": replace(viewer, countries=()), "genres": replace(viewer, genres=())}
+    assert found == {answer: (0, candidates(titles, without).count()) for answer, without in wider.items()}
+    assert found["countries"][1] > 0
+
+
 def test_empty_tables(spark, titles):
     profiles = preferences_frame(spark, list(enumerate(VIEWERS)))
     assert {row["n_candidates"] for row in candidate_counts(titles.limit(0), profiles).collect()} == {0}
