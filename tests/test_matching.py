@@ -72,6 +72,11 @@ def test_advice_counts_an_unsorted_catalog(spark, titles, no_ranking):
     assert found["countries"][1] > 0
 
 
+def test_candidates_are_counted_in_an_unsorted_catalog(spark, titles, no_ranking):
+    counts = candidate_counts(titles, preferences_frame(spark, [(1, VIEWERS[3])])).collect()
+    assert [row["n_candidates"] for row in counts] == [candidates(titles, VIEWERS[3]).count()]
+
+
 def test_empty_tables(spark, titles):
     profiles = preferences_frame(spark, list(enumerate(VIEWERS)))
     assert {row["n_candidates"] for row in candidate_counts(titles.limit(0), profiles).collect()} == {0}
