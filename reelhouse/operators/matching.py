@@ -3,7 +3,8 @@
 Popular answers match a good part of a large catalog, so a table of all matching pairs grows
 with the product of titles and viewers.  Here no pair becomes a row.  Titles are dealt into
 blocks and signatures (sets of answers) into parts, and every block meets every part in one
-Spark task.  There each single answer is a bitmap over the block's titles: one test per
+Spark task.  A block travels as one packed value, so that its titles are sorted and encoded once,
+not once for each part.  There each single answer is a bitmap over the block's titles: one test per
 distinct column value, then one bit per title.  A signature is a few bitwise operations on
 such bitmaps, and only its count or its first titles leave the task.  Choices that several
 signatures share are combined once.
@@ -15,7 +16,7 @@ which bounds the memory of a task at any catalog size.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -27,6 +28,13 @@ from pyspark.sql import functions as F
 # Title columns that the filters read.
 FILTER_COLUMNS = ["type", "min_age", "year", "minutes", "production_countries", "genres"]
 
+NO_TITLES = pa.schema(
+    {
+        "id": pa.string(), "score": pa.float64(), "type": pa.string(), "min_age": pa.int32(), "year": pa.int32(),
+        "minutes": pa.int32(), "production_countries": pa.string(), "genres": pa.string(),
+    }
+).empty_table()
+
 BLOCK_TITLES = 500_000
 PART_SIGNATURES = 100_000
 # Fewer signatures than this are not worth another copy of the titles.
@@ -96,17 +104,39 @@ def first_places(bitmap: np.ndarray, k: int) -> np.ndarray:
     return (words[row] * 64 + bit)[:k]
 
 
-def _meet(titles: DataFrame, sigs: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """The rows of ``answer(titles, signatures)`` for every block of titles and part of signatures."""
+def pack_titles(titles: pa.Table) -> bytes:
+    """A block of titles in compressed Arrow format, each distinct filter value stored once."""
+    for name in FILTER_COLUMNS:
+        titles = titles.set_column(titles.column_names.index(name), name, titles[name].combine_chunks().dictionary_encode())
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, titles.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(titles.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _meet(
+    titles: DataFrame, sigs: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str, order: Sequence[tuple[str, str]] = ()
+) -> DataFrame:
+    """The rows of ``answer(titles, signatures)`` for every block of titles, in ``order``, and part of signatures."""
     n_sigs, cores = sigs.count(), titles.sparkSession.sparkContext.defaultParallelism
     blocks = max(1, math.ceil(titles.count() / BLOCK_TITLES))
     parts = max(1, math.ceil(n_sigs / PART_SIGNATURES), min(n_sigs // SMALL_PART, math.ceil(2 * cores / blocks)))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
-    left = titles.select("*", dealt("id", blocks).alias("_block"), every(parts).alias("_part"))
+
+    def pack(block: pa.Table) -> pa.Table:
+        rows = block.drop_columns(["_block"])
+        packed = pack_titles(rows.sort_by(list(order)) if order else rows)
+        return pa.table({"_block": block["_block"].slice(0, 1), "titles": pa.array([packed], pa.binary())})
+
+    def unpack(block: pa.Table, sigs: pa.Table) -> pa.Table:
+        return answer(pa.ipc.open_stream(block["titles"][0].as_buffer()).read_all() if block.num_rows else NO_TITLES, sigs)
+
+    packed = titles.withColumn("_block", dealt("id", blocks)).groupBy("_block").applyInArrow(pack, "_block int, titles binary")
+    left = packed.select("_block", "titles", every(parts).alias("_part"))
     right = sigs.select("sig_id", "sig", "m", every(blocks).alias("_block"), dealt("sig_id", parts).alias("_part"))
     keys = ["_block", "_part"]
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(answer, schema)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(unpack, schema)
 
 
 def _each(sigs: pa.Table) -> Iterator[tuple[int, dict, int | None]]:
@@ -142,7 +172,6 @@ def first_titles(titles: DataFrame, sigs: DataFrame, by_score: bool, k: int) ->
     order = [("score", "descending")] * by_score + [("id", "ascending")]
 
     def first(titles: pa.Table, sigs: pa.Table) -> pa.Table:
-        titles = titles.sort_by(order)
         ids, genres, places, passing = [], [], [np.empty(0, dtype=np.int64)], title_bitmaps(titles)
         for sig_id, sig, mean in _each(sigs):
             levels, wanted = matches_by_genres(passing, sig, mean), k
@@ -157,4 +186,4 @@ def first_titles(titles: DataFrame, sigs: DataFrame, by_score: bool, k: int) ->
         chosen = titles.select(["id", "score"]).take(pa.array(np.concatenate(places)))
         return pa.table({"sig_id": pa.array(ids, pa.int64()), "nb_genre": pa.array(genres, pa.int32()), "id": chosen["id"], "score": chosen["score"]})
 
-    return _meet(titles.select("id", "score", *FILTER_COLUMNS), sigs, first, "sig_id long, nb_genre int, id string, score double")
+    return _meet(titles.select("id", "score", *FILTER_COLUMNS), sigs, first, "sig_id long, nb_genre int, id string, score double", order)

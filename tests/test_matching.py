@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 
 from reelhouse.operators import matching
@@ -77,6 +78,14 @@ def test_candidates_are_counted_in_an_unsorted_catalog(spark, titles, no_ranking
     assert [row["n_candidates"] for row in counts] == [candidates(titles, VIEWERS[3]).count()]
 
 
+def test_packed_titles_keep_their_order_and_matches(titles):
+    block = titles.select("id", "score", *matching.FILTER_COLUMNS).toArrow().sort_by([("score", "descending"), ("id", "ascending")])
+    packed = pa.ipc.open_stream(matching.pack_titles(block)).read_all()
+    assert packed["id"].to_pylist() == block["id"].to_pylist()
+    for test in [("genres", "contains", "war"), ("year", "in", (1990, 2001)), ("minutes", "shorter", 90), ("min_age", "up to", 13)]:
+        assert (matching.title_bitmaps(packed)(*test) == matching.title_bitmaps(block)(*test)).all()
+
+
 def test_empty_tables(spark, titles):
     profiles = preferences_frame(spark, list(enumerate(VIEWERS)))
     assert {row["n_candidates"] for row in candidate_counts(titles.limit(0), profiles).collect()} == {0}
