@@ -86,6 +86,12 @@ def test_packed_titles_keep_their_order_and_matches(titles):
         assert (matching.title_bitmaps(packed)(*test) == matching.title_bitmaps(block)(*test)).all()
 
 
+def test_copies_of_packed_titles_are_small(titles):
+    block = titles.select("id", "score", *matching.FILTER_COLUMNS).toArrow()
+    many = pa.concat_tables([block] * 20)
+    assert len(matching.pack_titles(many)) < many.nbytes / 5
+
+
 def test_empty_tables(spark, titles):
     profiles = preferences_frame(spark, list(enumerate(VIEWERS)))
     assert {row["n_candidates"] for row in candidate_counts(titles.limit(0), profiles).collect()} == {0}
